@@ -5,6 +5,11 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from stockflow.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 
 def valid_sku(sku: Column) -> Column:
@@ -23,7 +28,7 @@ def _fold(value):
     return unicodedata.normalize("NFC", value).casefold().strip()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_batch(skus: pd.Series) -> pd.Series:
     return skus.map(_fold)
 

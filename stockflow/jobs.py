@@ -225,7 +225,8 @@ def log_pushes(spark, data_dir, logged_at: dt.datetime | None = None, state_dir:
     t = Tables(spark, data_dir)
     _, confirmed = _confirmed(t)
     b = settle.next_batch_id(t.sync_batches)
-    rows = settle.log_pushes(confirmed, b, logged_at or _now())
+    logged_at = logged_at or settle.receipts_landed_at(t.push_receipts, t.sync_batches) or _now()
+    rows = settle.log_pushes(confirmed, b, logged_at)
     return _store(spark, state_dir, "log_pushes").write(rows, "push_audit", b, mode="append")
 
 

@@ -165,3 +165,83 @@ def sku_variants(listings: DataFrame) -> DataFrame:
         F.count_distinct("channel").alias("n_channels"),
     )
     return out.where(F.col("n_variants") >= 2)
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -------------
+
+# Valid listings of enabled channels, one row per listing (copies collapsed), and each
+# channel and SKU resolved by the channel's duplicate policy.
+RESOLVED_CTE = """
+enabled AS (SELECT channel, pos, dup_policy FROM sync_channels WHERE enabled),
+listing AS (
+  SELECT DISTINCT l.channel, l.sku, l.stock, l.reserved, l.product_ref, l.variant_ref, l.seq
+  FROM channel_listings l JOIN enabled e ON l.channel = e.channel
+  WHERE l.sku IS NOT NULL AND l.sku <> ''),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY channel, sku ORDER BY seq) AS rn,
+         count(*) OVER (PARTITION BY channel, sku) AS n
+  FROM listing),
+resolved AS (
+  SELECT r.channel, r.sku, r.n AS n_listings,
+         (r.n > 1 AND e.dup_policy = 'reject') AS ambiguous,
+         CASE WHEN NOT (r.n > 1 AND e.dup_policy = 'reject') THEN r.stock END AS stock,
+         CASE WHEN NOT (r.n > 1 AND e.dup_policy = 'reject') THEN r.reserved END AS reserved,
+         CASE WHEN NOT (r.n > 1 AND e.dup_policy = 'reject') THEN r.product_ref END AS product_ref,
+         CASE WHEN NOT (r.n > 1 AND e.dup_policy = 'reject') THEN r.variant_ref END AS variant_ref,
+         CASE WHEN NOT (r.n > 1 AND e.dup_policy = 'reject') THEN r.seq END AS seq
+  FROM ranked r JOIN enabled e ON r.channel = e.channel
+  WHERE r.rn = 1)
+"""
+
+RESOLVE_DUPLICATES_SQL = "WITH " + RESOLVED_CTE + "SELECT * FROM resolved"
+
+SKU_UNIVERSE_SQL = "WITH " + RESOLVED_CTE + """
+SELECT sku, count(DISTINCT channel) AS n_channels, count(*) AS n_listings
+FROM listing GROUP BY sku
+"""
+
+AVAILABILITY_SQL = "WITH " + RESOLVED_CTE + """
+SELECT DISTINCT l.channel, e.pos, l.sku FROM listing l JOIN enabled e ON l.channel = e.channel
+"""
+
+LOOKUP_LISTINGS_SQL = "WITH " + RESOLVED_CTE + """
+SELECT r.sku, r.channel, r.ambiguous, r.stock, r.reserved, r.product_ref, r.variant_ref
+FROM resolved r WHERE r.sku IN (SELECT sku FROM stock_overrides)
+"""
+
+LISTING_GAPS_SQL = """
+SELECT sku, count(DISTINCT seq) AS n_source_listings
+FROM channel_listings
+WHERE channel = 'LAZADA' AND sku IS NOT NULL AND sku <> ''
+  AND sku NOT IN (SELECT sku FROM channel_listings
+                  WHERE channel = 'SHOPEE' AND sku IS NOT NULL AND sku <> '')
+GROUP BY sku
+"""
+
+STALE_SKUS_SQL = """
+SELECT sku, stock, batch_id FROM stock_master
+WHERE sku NOT IN (SELECT sku FROM channel_listings
+                  WHERE channel = 'OPENCART' AND sku IS NOT NULL AND sku <> '')
+"""
+
+CLEANUP_MASTER_SQL = """
+SELECT sku, stock, batch_id FROM stock_master
+WHERE sku IN (SELECT sku FROM channel_listings
+              WHERE channel = 'OPENCART' AND sku IS NOT NULL AND sku <> '')
+"""
+
+VALIDATE_LISTINGS_SQL = """
+WITH l AS (
+  SELECT channel, seq, count(*) AS copies, any_value(sku) AS sku, any_value(stock) AS stock
+  FROM channel_listings GROUP BY channel, seq),
+r AS (
+  SELECT l.*, 'null_sku' AS reason FROM l WHERE sku IS NULL
+  UNION ALL SELECT l.*, 'empty_sku' FROM l WHERE sku = ''
+  UNION ALL SELECT l.*, 'blank_sku' FROM l WHERE sku <> '' AND regexp_full_match(sku, '[ \\t\\n\\r\\f\\v]+')
+  UNION ALL SELECT l.*, 'negative_stock' FROM l WHERE stock < 0
+  UNION ALL SELECT l.*, 'repeated_row' FROM l WHERE copies > 1
+  UNION ALL SELECT l.*, 'unknown_channel' FROM l WHERE channel NOT IN (SELECT channel FROM sync_channels)
+  UNION ALL SELECT l.*, 'disabled_channel' FROM l
+    WHERE channel IN (SELECT channel FROM sync_channels WHERE NOT enabled))
+SELECT channel, seq, reason, sku, stock FROM r
+"""

@@ -91,3 +91,24 @@ def counts_as_of(
     source = F.when(~known, "unknown").when(F.col("r_stock").isNotNull(), "journal").otherwise("master")
     stock = F.when(known & F.col("r_stock").isNotNull(), F.col("r_stock")).otherwise(F.col("stock"))
     return j.select("sku", stock.cast("long").alias("stock"), source.alias("source"))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------
+
+# Step-by-step recursion over each SKU's batches, as a check of the closed form.
+REPLAY_MOVEMENTS_SQL = """
+WITH RECURSIVE
+m AS (SELECT DISTINCT * FROM stock_movements WHERE batch_id IN (SELECT batch_id FROM sync_batches)),
+nets AS (
+  SELECT m.sku, m.batch_id, CAST(sum(m.delta) AS BIGINT) AS net_delta
+  FROM m JOIN stock_master s ON m.sku = s.sku AND m.batch_id > s.batch_id
+  GROUP BY m.sku, m.batch_id),
+steps AS (SELECT *, row_number() OVER (PARTITION BY sku ORDER BY batch_id) AS i FROM nets),
+walk AS (
+  SELECT s.sku, s.batch_id, s.net_delta, s.i, CAST(greatest(0, ms.stock + s.net_delta) AS BIGINT) AS stock
+  FROM steps s JOIN stock_master ms ON s.sku = ms.sku WHERE s.i = 1
+  UNION ALL
+  SELECT s.sku, s.batch_id, s.net_delta, s.i, CAST(greatest(0, w.stock + s.net_delta) AS BIGINT)
+  FROM walk w JOIN steps s ON s.sku = w.sku AND s.i = w.i + 1)
+SELECT sku, batch_id, net_delta, stock FROM walk
+"""

@@ -153,3 +153,70 @@ def approx_distinct_skus(listings: DataFrame, lg_k: int = 16) -> DataFrame:
     return per.unionByName(overall).select(
         "channel", F.hll_sketch_estimate("s").cast("double").alias("est_skus")
     )
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------
+
+DAILY_CHANNEL_SALES_SQL = """
+WITH m AS (SELECT DISTINCT * FROM stock_movements)
+SELECT CAST(timezone('UTC', b.started_at) AS DATE) AS day, m.channel,
+       CAST(coalesce(sum(-m.delta) FILTER (WHERE m.delta < 0), 0) AS BIGINT) AS units_sold,
+       CAST(coalesce(sum(m.delta) FILTER (WHERE m.delta > 0), 0) AS BIGINT) AS units_restocked,
+       count(*) AS movements, count(DISTINCT m.sku) AS skus
+FROM m JOIN sync_batches b ON m.batch_id = b.batch_id
+GROUP BY 1, 2
+"""
+
+TOP_MOVING_SKUS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM stock_movements WHERE batch_id IN (SELECT batch_id FROM sync_batches)),
+s AS (SELECT sku, CAST(sum(-delta) AS BIGINT) AS units_sold FROM m WHERE delta < 0 GROUP BY sku)
+SELECT CAST(row_number() OVER (ORDER BY units_sold DESC, sku COLLATE "binary" ASC) AS INTEGER) AS rank,
+       sku, units_sold
+FROM s WHERE units_sold > 0
+ORDER BY units_sold DESC, sku ASC LIMIT 20
+"""
+
+PUSH_ERROR_RATES_SQL = """
+WITH a AS (SELECT DISTINCT * FROM push_audit),
+g AS (SELECT channel, error_code, count(*) AS pushes, count(DISTINCT sku) AS skus FROM a GROUP BY 1, 2)
+SELECT channel, error_code, pushes, skus,
+       pushes / sum(pushes) OVER (PARTITION BY channel) AS share
+FROM g
+"""
+
+UNCONFIRMED_PUSHES_SQL = """
+WITH a AS (SELECT DISTINCT * FROM push_audit
+           WHERE error_code = '0' AND regexp_replace(coalesce(error_text, ''), '\\s', '', 'g') <> '')
+SELECT channel, batch_id, count(*) AS rows, count(DISTINCT sku) AS skus FROM a GROUP BY 1, 2
+"""
+
+PUSH_DELAY_STATS_SQL = """
+WITH a AS (SELECT DISTINCT a.* FROM push_audit a WHERE batch_id IN (SELECT batch_id FROM sync_batches)),
+d AS (SELECT a.channel,
+             (epoch_us(a.logged_at) - epoch_us(b.started_at)) / 1e6 AS delay
+      FROM a JOIN sync_batches b ON a.batch_id = b.batch_id),
+r AS (SELECT channel, delay, row_number() OVER (PARTITION BY channel ORDER BY delay) AS rn,
+             count(*) OVER (PARTITION BY channel) AS n FROM d)
+SELECT channel, any_value(n) AS pushes, min(delay) AS min_delay,
+       min(delay) FILTER (WHERE rn >= greatest(1, ceil(0.5 * n))) AS p50_delay,
+       min(delay) FILTER (WHERE rn >= greatest(1, ceil(0.95 * n))) AS p95_delay,
+       max(delay) AS max_delay
+FROM r GROUP BY channel
+"""
+
+UNCOMMITTED_BATCHES_SQL = """
+WITH ids AS (
+  SELECT batch_id, 1 AS m, 0 AS a, 0 AS r FROM stock_movements
+  UNION ALL SELECT batch_id, 0, 1, 0 FROM push_audit
+  UNION ALL SELECT batch_id, 0, 0, 1 FROM push_receipts)
+SELECT batch_id, CAST(sum(m) AS BIGINT) AS movements, CAST(sum(a) AS BIGINT) AS audits,
+       CAST(sum(r) AS BIGINT) AS receipts
+FROM ids WHERE batch_id <> -1 AND batch_id NOT IN (SELECT batch_id FROM sync_batches)
+GROUP BY batch_id
+"""
+
+DETECT_COUNT_RESETS_SQL = """
+SELECT DISTINCT batch_id, channel, sku, baseline_stock, observed_stock, delta
+FROM stock_movements
+WHERE abs(delta) > 100 AND (observed_stock >= 2 * baseline_stock OR observed_stock * 2 <= baseline_stock)
+"""

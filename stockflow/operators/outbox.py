@@ -14,6 +14,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
+
 OUTBOX_COLUMNS = ["batch_id", "channel", "sku", "method", "endpoint", "body"]
 
 # Endpoints and methods of each channel's stock update call.

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.operators.catalog import enabled_listings, resolve_duplicates
+from stockflow.operators.catalog import RESOLVED_CTE, enabled_listings, resolve_duplicates
 from stockflow.tables import ChannelSet
 
 
@@ -249,3 +249,113 @@ def channel_coverage(listings: DataFrame, deltas: DataFrame, channels: ChannelSe
     return out.select(
         "channel", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]
     )
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------
+
+DELTAS_CTE = RESOLVED_CTE + """,
+base AS (
+  SELECT channel, sku, count(DISTINCT stock) AS n_counts, min(stock) AS b_stock,
+         bool_or(unreliable) AS flagged
+  FROM stock_baseline GROUP BY channel, sku),
+deltas AS (
+  SELECT r.channel, r.sku,
+         CASE WHEN r.ambiguous THEN 'ambiguous' WHEN b.sku IS NULL THEN 'no_baseline'
+              WHEN b.n_counts > 1 THEN 'conflict' WHEN b.flagged THEN 'unreliable' ELSE 'ok' END AS status,
+         r.stock AS observed_stock,
+         CASE WHEN b.n_counts = 1 THEN b.b_stock END AS baseline_stock,
+         r.ambiguous, r.reserved, r.product_ref, r.variant_ref
+  FROM resolved r LEFT JOIN base b ON r.channel = b.channel AND r.sku = b.sku),
+delta AS (
+  SELECT *, CAST(CASE WHEN status = 'ok' THEN observed_stock - baseline_stock ELSE 0 END AS BIGINT) AS delta,
+         CAST(CASE WHEN status = 'unreliable' THEN observed_stock - baseline_stock END AS BIGINT) AS suppressed_delta
+  FROM deltas)
+"""
+
+STOCK_DELTAS_SQL = "WITH " + DELTAS_CTE + """
+SELECT channel, sku, status, observed_stock, baseline_stock, delta, suppressed_delta FROM delta
+"""
+
+NET_DELTA_SQL = "WITH " + DELTAS_CTE + """
+SELECT sku, CAST(sum(delta) AS BIGINT) AS net_delta, count(*) FILTER (WHERE delta <> 0) AS n_moved
+FROM delta GROUP BY sku
+"""
+
+# Seed without prune: master count, else the default channel's unambiguous count.
+SEED_CTE = DELTAS_CTE + """,
+universe AS (SELECT sku, count(*) AS n_channels, CAST(sum(delta) AS BIGINT) AS net FROM delta GROUP BY sku),
+oc AS (SELECT sku, stock FROM resolved WHERE channel = 'OPENCART' AND NOT ambiguous),
+seeded AS (
+  SELECT u.sku, u.n_channels, u.net,
+         CASE WHEN m.sku IS NOT NULL THEN 'master' WHEN oc.sku IS NOT NULL THEN 'default' ELSE 'none' END AS seed_source,
+         CASE WHEN m.sku IS NOT NULL THEN m.stock ELSE oc.stock END AS base
+  FROM universe u LEFT JOIN stock_master m ON u.sku = m.sku LEFT JOIN oc ON u.sku = oc.sku)
+"""
+
+SEED_MASTER_SQL = "WITH " + SEED_CTE + "SELECT sku, seed_source, base FROM seeded"
+
+UNSEEDED_SKUS_SQL = "WITH " + SEED_CTE + """
+SELECT sku, n_channels, net AS journal_delta FROM seeded WHERE seed_source = 'none'
+"""
+
+# Targets with the prune: master rows whose SKU OPENCART no longer lists are ignored.
+TARGETS_CTE = DELTAS_CTE + """,
+universe AS (SELECT sku, CAST(sum(delta) AS BIGINT) AS net FROM delta GROUP BY sku),
+oc AS (SELECT sku, stock FROM resolved WHERE channel = 'OPENCART' AND NOT ambiguous),
+pruned AS (
+  SELECT * FROM stock_master
+  WHERE sku IN (SELECT sku FROM channel_listings WHERE channel = 'OPENCART' AND sku IS NOT NULL AND sku <> '')),
+targets AS (
+  SELECT u.sku, coalesce(p.stock, oc.stock) AS base, u.net AS net_delta,
+         CAST(greatest(coalesce(p.stock, oc.stock) + u.net, 0) AS BIGINT) AS target
+  FROM universe u LEFT JOIN pruned p ON u.sku = p.sku LEFT JOIN oc ON u.sku = oc.sku
+  WHERE coalesce(p.stock, oc.stock) IS NOT NULL),
+pushes AS (
+  SELECT d.channel, d.sku, d.observed_stock, t.target, d.reserved, d.product_ref, d.variant_ref
+  FROM delta d JOIN targets t ON d.sku = t.sku
+  WHERE NOT d.ambiguous AND d.observed_stock <> t.target)
+"""
+
+PLAN_PUSHES_SQL = "WITH " + TARGETS_CTE + "SELECT * FROM pushes"
+
+JOURNAL_MOVEMENTS_SQL = "WITH " + DELTAS_CTE + """
+SELECT (SELECT coalesce(max(batch_id), 0) + 1 FROM sync_batches) AS batch_id,
+       channel, sku, baseline_stock, observed_stock, delta
+FROM delta WHERE delta <> 0
+"""
+
+SUPPRESSED_DELTAS_SQL = "WITH " + DELTAS_CTE + """
+SELECT channel, sku, baseline_stock, observed_stock, suppressed_delta
+FROM delta WHERE status = 'unreliable' AND suppressed_delta <> 0
+"""
+
+RETURNING_SKUS_SQL = "WITH " + DELTAS_CTE + """
+SELECT sku, observed_stock, baseline_stock, delta FROM delta
+WHERE channel = 'OPENCART' AND NOT ambiguous AND status = 'ok' AND delta <> 0
+  AND sku NOT IN (SELECT sku FROM stock_master)
+"""
+
+ORPHAN_BASELINES_SQL = "WITH " + RESOLVED_CTE + """
+SELECT DISTINCT b.channel, b.sku, b.stock, b.batch_id, b.unreliable
+FROM stock_baseline b
+WHERE b.channel IN (SELECT channel FROM enabled)
+  AND NOT EXISTS (SELECT 1 FROM listing l WHERE l.channel = b.channel AND l.sku = b.sku)
+"""
+
+CHANNEL_COVERAGE_SQL = "WITH " + DELTAS_CTE + """,
+lst AS (SELECT channel, count(DISTINCT seq) AS listings FROM listing GROUP BY channel),
+st AS (
+  SELECT channel, count(*) AS skus,
+         count(*) FILTER (WHERE status = 'ambiguous') AS ambiguous,
+         count(*) FILTER (WHERE status = 'no_baseline') AS no_baseline,
+         count(*) FILTER (WHERE status = 'conflict') AS conflict,
+         count(*) FILTER (WHERE status = 'unreliable') AS unreliable,
+         count(*) FILTER (WHERE status = 'ok') AS ok,
+         count(*) FILTER (WHERE delta <> 0) AS moved
+  FROM delta GROUP BY channel)
+SELECT e.channel, coalesce(lst.listings, 0) AS listings, coalesce(st.skus, 0) AS skus,
+       coalesce(st.ambiguous, 0) AS ambiguous, coalesce(st.no_baseline, 0) AS no_baseline,
+       coalesce(st.conflict, 0) AS conflict, coalesce(st.unreliable, 0) AS unreliable,
+       coalesce(st.ok, 0) AS ok, coalesce(st.moved, 0) AS moved
+FROM enabled e LEFT JOIN lst ON e.channel = lst.channel LEFT JOIN st ON e.channel = st.channel
+"""

@@ -71,3 +71,39 @@ def format_report(rows: DataFrame, labels=("NO OC", "NO LZ", "NO SH")) -> DataFr
         fixed_width(F.col("lazada"), 5, labels[1]).alias("lz_text"),
         fixed_width(F.col("shopee"), 5, labels[2]).alias("sh_text"),
     )
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------
+
+COMBINATIONS_CTE = """
+b AS (SELECT DISTINCT channel, sku, stock FROM stock_baseline),
+combos AS (
+  SELECT o.sku, o.stock AS opencart, l.stock AS lazada, s.stock AS shopee
+  FROM (SELECT sku, stock FROM b WHERE channel = 'OPENCART') o
+  LEFT JOIN (SELECT sku, stock FROM b WHERE channel = 'LAZADA') l ON o.sku = l.sku
+  LEFT JOIN (SELECT sku, stock FROM b WHERE channel = 'SHOPEE') s ON o.sku = s.sku)
+"""
+
+DISCREPANCIES_SQL = "WITH " + COMBINATIONS_CTE + """
+SELECT * FROM combos
+WHERE lazada IS NULL OR shopee IS NULL OR lazada <> opencart OR shopee <> opencart
+"""
+
+LISTED_DISCREPANCIES_SQL = "WITH " + COMBINATIONS_CTE + """
+SELECT * FROM combos
+WHERE (lazada IS NOT NULL AND lazada <> opencart) OR (shopee IS NOT NULL AND shopee <> opencart)
+   OR (lazada IS NOT NULL AND shopee IS NOT NULL AND lazada <> shopee)
+"""
+
+MISSING_IN_CHANNEL_SQL = "WITH " + COMBINATIONS_CTE + """
+SELECT * FROM combos WHERE lazada IS NOT NULL AND shopee IS NULL
+"""
+
+FORMAT_REPORT_SQL = "WITH " + COMBINATIONS_CTE + """
+SELECT rpad(sku, 30, ' ') AS sku_text,
+       rpad(coalesce(CAST(opencart AS VARCHAR), 'NO OC'), 5, ' ') AS oc_text,
+       rpad(coalesce(CAST(lazada AS VARCHAR), 'NO LZ'), 5, ' ') AS lz_text,
+       rpad(coalesce(CAST(shopee AS VARCHAR), 'NO SH'), 5, ' ') AS sh_text
+FROM combos
+WHERE lazada IS NULL OR shopee IS NULL OR lazada <> opencart OR shopee <> opencart
+"""

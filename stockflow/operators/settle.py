@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.operators.reconcile import TARGETS_CTE
+
 
 def next_batch_id(batches: DataFrame) -> int:
     """Largest committed batch id plus one; ids of runs that never committed are skipped."""
@@ -49,6 +51,12 @@ def open_receipts(receipts: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def receipts_landed_at(receipts: DataFrame, batches: DataFrame) -> dt.datetime | None:
+    """When the last receipt of the run in progress came back (one scalar)."""
+    pending = receipts.join(batches.select("batch_id"), "batch_id", "left_anti")
+    return pending.agg(F.max("received_at").alias("t")).first()["t"]
+
+
 def confirm_pushes(pushes: DataFrame, pending: DataFrame) -> DataFrame:
     """Assign each planned write its outcome from its receipt and read-back."""
     r = pending.withColumn("has_receipt", F.lit(True))
@@ -143,3 +151,67 @@ def upsert_master(master: DataFrame, target_frame: DataFrame, batch_id: int) ->
         F.when(has_t, F.col("t")).otherwise(F.col("stock")).cast("long").alias("stock"),
         F.when(has_t, F.lit(batch_id)).otherwise(F.col("batch_id")).cast("long").alias("batch_id"),
     )
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------
+
+CONFIRM_CTE = TARGETS_CTE + """,
+receipt AS (
+  SELECT DISTINCT * FROM push_receipts WHERE batch_id NOT IN (SELECT batch_id FROM sync_batches)),
+per_pair AS (
+  SELECT channel, sku,
+         count(DISTINCT (error_code, error_text, readback_stock, readback_failed)) AS versions,
+         bool_or(readback_failed) AS rb_failed,
+         any_value(error_code) AS error_code, any_value(error_text) AS error_text,
+         any_value(readback_stock) AS readback_stock,
+         max(received_at) AS received_at
+  FROM receipt GROUP BY channel, sku),
+confirmed AS (
+  SELECT p.channel, p.sku, p.observed_stock, p.target,
+         CASE WHEN r.sku IS NULL OR r.rb_failed OR r.versions > 1 THEN 'unknown'
+              WHEN r.readback_stock IS NOT NULL AND r.readback_stock <> p.target THEN 'unconfirmed'
+              WHEN r.error_code = '0' THEN 'applied' ELSE 'rejected' END AS outcome,
+         r.error_code, r.error_text, r.readback_stock
+  FROM pushes p LEFT JOIN per_pair r ON p.channel = r.channel AND p.sku = r.sku),
+confirmed_out AS (
+  SELECT channel, sku, observed_stock, target, outcome,
+         CASE WHEN outcome <> 'unknown' THEN error_code END AS error_code,
+         CASE WHEN outcome <> 'unknown' THEN error_text END AS error_text,
+         CASE WHEN outcome <> 'unknown' THEN readback_stock END AS readback_stock
+  FROM confirmed)
+"""
+
+CONFIRM_PUSHES_SQL = "WITH " + CONFIRM_CTE + "SELECT * FROM confirmed_out"
+
+UPSERT_BASELINE_SQL = "WITH " + CONFIRM_CTE + """,
+refreshed AS (
+  SELECT d.channel, d.sku, d.observed_stock, t.target, coalesce(b.flagged, false) AS flagged
+  FROM delta d JOIN targets t ON d.sku = t.sku
+  LEFT JOIN base b ON d.channel = b.channel AND d.sku = b.sku
+  WHERE NOT d.ambiguous),
+new_rows AS (
+  SELECT r.channel, r.sku,
+         CASE WHEN r.observed_stock = r.target THEN r.observed_stock
+              WHEN c.outcome IN ('applied', 'unconfirmed') THEN r.target ELSE r.observed_stock END AS stock,
+         (SELECT coalesce(max(batch_id), 0) + 1 FROM sync_batches) AS batch_id,
+         CASE WHEN r.observed_stock = r.target THEN r.flagged
+              WHEN c.outcome IN ('applied', 'rejected') THEN false
+              WHEN c.outcome = 'unconfirmed' THEN true ELSE r.flagged END AS unreliable
+  FROM refreshed r LEFT JOIN confirmed_out c ON r.channel = c.channel AND r.sku = c.sku)
+SELECT * FROM new_rows
+UNION ALL
+SELECT DISTINCT channel, sku, stock, batch_id, unreliable FROM stock_baseline s
+WHERE NOT EXISTS (SELECT 1 FROM refreshed r WHERE r.channel = s.channel AND r.sku = s.sku)
+"""
+
+# logged_at: when the last receipt of the run came back.
+LOG_PUSHES_SQL = "WITH " + CONFIRM_CTE + """
+SELECT (SELECT coalesce(max(batch_id), 0) + 1 FROM sync_batches) AS batch_id,
+       (SELECT max(received_at) FROM receipt) AS logged_at,
+       channel, sku, observed_stock AS previous_stock, target AS target_stock,
+       CASE WHEN outcome = 'rejected' THEN error_code ELSE '0' END AS error_code,
+       CASE WHEN outcome = 'unconfirmed'
+            THEN printf('read-back mismatch: channel reports %d, expected %d', readback_stock, target)
+            ELSE error_text END AS error_text
+FROM confirmed_out WHERE outcome IN ('applied', 'rejected', 'unconfirmed')
+"""

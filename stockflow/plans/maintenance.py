@@ -150,3 +150,36 @@ def cross_list(
     )
     store.write(rows, "outbox_new_listings", batch_id)
     return req
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------
+
+BOOTSTRAP_STATE_SQL = """
+WITH l AS (
+  SELECT DISTINCT * FROM channel_listings
+  WHERE channel = 'OPENCART' AND sku IS NOT NULL AND NOT regexp_full_match(sku, '[ \\t\\n\\r\\f\\v]*'))
+SELECT sku, arg_max(stock, seq) AS stock, CAST(-1 AS BIGINT) AS batch_id FROM l GROUP BY sku
+"""
+
+APPLY_OVERRIDES_SQL = """
+WITH o AS (
+  SELECT sku, min(stock) AS stock FROM stock_overrides GROUP BY sku HAVING count(DISTINCT stock) = 1),
+b AS (SELECT coalesce(max(batch_id), 0) + 1 AS b FROM sync_batches)
+SELECT m.sku, coalesce(o.stock, m.stock) AS stock,
+       CASE WHEN o.sku IS NOT NULL THEN (SELECT b FROM b) ELSE m.batch_id END AS batch_id
+FROM stock_master m LEFT JOIN o ON m.sku = o.sku
+"""
+
+CROSS_LIST_SQL = """
+WITH lz AS (
+  SELECT sku, count(DISTINCT seq) AS n, min(stock) AS stock FROM (
+    SELECT DISTINCT * FROM channel_listings WHERE channel = 'LAZADA' AND sku IS NOT NULL AND sku <> '')
+  GROUP BY sku),
+gaps AS (
+  SELECT * FROM lz WHERE n = 1 AND sku NOT IN (
+    SELECT sku FROM channel_listings WHERE channel = 'SHOPEE' AND sku IS NOT NULL AND sku <> ''))
+SELECT g.sku, d.name, coalesce(d.description, '') AS description, d.price, g.stock,
+       list_transform(coalesce(d.images, []), lambda u: CASE WHEN starts_with(u, '//') THEN 'https:' || u ELSE u END) AS images,
+       CAST(5067 AS BIGINT) AS category_id, 0.2 AS weight, '/api/v1/item/add' AS endpoint
+FROM gaps g JOIN listing_details d ON g.sku = d.sku
+"""

@@ -106,3 +106,17 @@ def sync_inventory(
     record = settle.record_batch(spark, batches, run_time, engine_version)
     store.write(record, "sync_batches", b)
     return new_master
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------
+
+PREVIEW_SYNC_SQL = "WITH " + reconcile.TARGETS_CTE + "SELECT sku, base, net_delta, target FROM targets"
+
+# The new master: the pruned master with every targeted SKU set to its target.
+SYNC_INVENTORY_SQL = "WITH " + reconcile.TARGETS_CTE + """,
+b AS (SELECT coalesce(max(batch_id), 0) + 1 AS b FROM sync_batches)
+SELECT coalesce(t.sku, p.sku) AS sku,
+       CASE WHEN t.sku IS NOT NULL THEN t.target ELSE p.stock END AS stock,
+       CASE WHEN t.sku IS NOT NULL THEN (SELECT b FROM b) ELSE p.batch_id END AS batch_id
+FROM pruned p FULL OUTER JOIN targets t ON p.sku = t.sku
+"""
