@@ -411,3 +411,26 @@ def cross_list(spark, data_dir, state_dir: str | None = None):
     return maintenance.cross_list(
         t.channel_listings, t.channels, t.listing_details, _store(spark, state_dir, "cross_list"), b
     )
+
+
+# ---- streams -------------------------------------------------------------------------
+
+def stream_movement_totals(spark, data_dir, state_dir: str | None = None, max_files: int | None = None):
+    """Running per-channel and per-SKU change totals over journal rows as they land."""
+    from stockflow.streaming import journal as sj
+
+    return sj.stream_movement_totals(spark, data_dir, state_dir or new_work_dir(spark, "movement_totals"), max_files)
+
+
+def stream_push_failures(spark, data_dir, state_dir: str | None = None, max_files: int | None = None):
+    """Writes and failed writes per channel and hour over audit rows as they land."""
+    from stockflow.streaming import journal as sj
+
+    return sj.stream_push_failures(spark, data_dir, state_dir or new_work_dir(spark, "push_failures"), max_files)
+
+
+def stream_page_landing(spark, data_dir, state_dir: str | None = None, max_files: int | None = None):
+    """When each run's catalogue became whole, tracked as pages land."""
+    from stockflow.streaming import pages as sp
+
+    return sp.stream_page_landing(spark, data_dir, state_dir or new_work_dir(spark, "page_landing"), max_files)

@@ -22,15 +22,16 @@ def _header(name: str) -> Column:
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
-    """Small per-row facts of catalogue (products and index) pages; bodies are dropped.
+    """Small per-row facts of landed pages; bodies are dropped.
 
-    expected: page count this page announces; more_false: SHOPEE index says no more
-    pages; bad: the page holds a count the reader cannot parse; rows: listings it yields.
+    catalog: the row is a catalogue page (products; SHOPEE index), the only kind that
+    counts for completeness. expected: page count the page announces; more_false: a
+    SHOPEE index page saying there are no more; bad: the page holds a count the reader
+    cannot parse; n_rows: listings it yields. Facts are null for failed copies.
     """
     ch = F.col("channel")
-    rows = classify(pages.where(
-        ((ch == "SHOPEE") & (F.col("kind") == "index")) | ((ch != "SHOPEE") & (F.col("kind") == "products"))
-    ))
+    rows = classify(pages)
+    catalog = ((ch == "SHOPEE") & (F.col("kind") == "index")) | ((ch != "SHOPEE") & (F.col("kind") == "products"))
     body = F.col("body")
     oc = opencart.items(body)
     lz = lazada.parsed(body)
@@ -59,20 +60,20 @@ def page_facts(pages: DataFrame) -> DataFrame:
         .when(ch == "SHOPEE", F.size(sh["items"]))
         .otherwise(F.size(F.flatten(F.transform(tk["data"]["products"], lambda p: p["skus"]))))
     )
-    good = ~F.col("failed")
+    use = catalog & ~F.col("failed")
     return rows.select(
-        "run_id", "channel", "kind", "page", "landed_at", "failed",
-        F.when(good, expected).cast("long").alias("expected"),
-        (good & (ch == "SHOPEE") & (sh["more"] == F.lit(False))).alias("more_false"),
-        F.when(good, F.coalesce(bad, F.lit(False))).alias("bad"),
-        F.when(good, F.coalesce(n_rows, F.lit(0))).alias("n_rows"),
+        "run_id", "channel", "kind", "page", "landed_at", "failed", catalog.alias("catalog"),
+        F.when(use, expected).cast("long").alias("expected"),
+        F.coalesce(use & (ch == "SHOPEE") & (sh["more"] == F.lit(False)), F.lit(False)).alias("more_false"),
+        F.when(use, F.coalesce(bad, F.lit(False))).alias("bad"),
+        F.when(use, F.coalesce(n_rows, F.lit(0))).cast("long").alias("n_rows"),
     )
 
 
 def snapshot_status(facts: DataFrame) -> DataFrame:
     """Completeness per (run_id, channel) from page facts (see :func:`page_facts`)."""
     good = ~F.col("failed")
-    per_page = facts.groupBy("run_id", "channel", "page").agg(
+    per_page = facts.where("catalog").groupBy("run_id", "channel", "page").agg(
         F.bool_or(good).alias("good"),
         F.max(F.col("expected")).alias("expected"),
         F.bool_or("more_false").alias("more_false"),
@@ -113,7 +114,8 @@ def check_snapshot(pages: DataFrame) -> DataFrame:
     Runs and channels that landed only other kinds of pages (SHOPEE details, TIKTOK
     warehouses) still get a row.
     """
-    status = snapshot_status(page_facts(pages))
+    facts = page_facts(pages)
+    status = snapshot_status(facts)
     keys = pages.select("run_id", "channel").distinct()
     j = keys.join(status, ["run_id", "channel"], "left")
     return j.select(
