@@ -434,3 +434,10 @@ def stream_page_landing(spark, data_dir, state_dir: str | None = None, max_files
     from stockflow.streaming import pages as sp
 
     return sp.stream_page_landing(spark, data_dir, state_dir or new_work_dir(spark, "page_landing"), max_files)
+
+
+def stream_sync(spark, data_dir, state_dir: str | None = None, send=None, max_files: int | None = None):
+    """Apply the sync to each whole catalogue run as it lands, in run order."""
+    from stockflow.streaming import sync as ss
+
+    return ss.stream_sync(spark, data_dir, state_dir or new_work_dir(spark, "stream_sync"), send, max_files)

@@ -63,3 +63,31 @@ def test_page_landing_matches_prefix_checks(spark, odd):
                 when = t
                 break
         assert r.complete_at == when, key
+
+
+def test_stream_sync_equals_runs_applied_in_order(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from stockflow.plans import sync
+    from stockflow.plans.state import StateStore
+    from stockflow.sources.snapshots import all_listings
+    from stockflow.tables import Tables
+
+    state = tempfile.mkdtemp(prefix="stockflow-sync-")
+    streamed = Counter(tuple(r) for r in jobs.stream_sync(spark, sf001, state).collect())
+    # the same snapshots applied as plain batch runs, one after another
+    t = Tables(spark, sf001)
+    store = StateStore(spark, tempfile.mkdtemp(prefix="stockflow-batch-"))
+    master, baseline, batches = t.stock_master, t.stock_baseline, t.sync_batches
+    no_receipts = spark.createDataFrame([], TABLES["push_receipts"])
+    runs = sorted(r.run_id for r in t.catalog_pages.select("run_id").distinct().collect())
+    for run in runs:
+        lst = all_listings(t.catalog_pages.where(F.col("run_id") == run)).drop("run_id", "bad_count")
+        b = int(batches.agg(F.max("batch_id")).first()[0]) + 1
+        master = sync.sync_inventory(spark, lst, master, baseline, batches, t.channels, store, receipts=no_receipts)
+        baseline = store.read("stock_baseline", b)
+        batches = batches.unionByName(store.read("sync_batches", b))
+    assert streamed == Counter(tuple(r) for r in master.collect())
+    # a restart finds every run applied and changes nothing
+    again = Counter(tuple(r) for r in jobs.stream_sync(spark, sf001, state).collect())
+    assert again == streamed
