@@ -441,3 +441,34 @@ def stream_sync(spark, data_dir, state_dir: str | None = None, send=None, max_fi
     from stockflow.streaming import sync as ss
 
     return ss.stream_sync(spark, data_dir, state_dir or new_work_dir(spark, "stream_sync"), send, max_files)
+
+
+def predict_unreliable_pairs(spark, data_dir, strength: float = 10.0):
+    """Chance per channel and SKU that the next write fails its read-back."""
+    from stockflow.operators import risk
+
+    t = Tables(spark, data_dir)
+    return risk.predict_unreliable_pairs(t.stock_baseline, t.push_audit, t.stock_movements, strength)
+
+
+def deliver_outbox(spark, data_dir, send, state_dir: str | None = None, partitions: int = 8,
+                   retries: int = 3, pause: float = 1.0, prepare=None):
+    """Deliver the next run's outbox with ``send`` and save one receipt per row.
+
+    Rows that already have a saved receipt (from an earlier, interrupted delivery into
+    the same ``state_dir``) are not sent again. ``prepare`` may add columns the sender
+    needs (for example endpoint credentials by channel) to the rows before sending.
+    """
+    t = Tables(spark, data_dir)
+    b = settle.next_batch_id(t.sync_batches)
+    store = _store(spark, state_dir, "deliver_outbox")
+    box = store.write_once(outbox.build_outbox(_checked_plan(t).pushes, b, latest_warehouse(spark, data_dir)), "outbox", b)
+    todo = box
+    if store.exists("push_receipts", b):
+        todo = box.join(store.read("push_receipts", b, schema=outbox.RECEIPT_SCHEMA).select("channel", "sku"),
+                        ["channel", "sku"], "left_anti")
+    if prepare is not None:
+        todo = prepare(todo)
+    sent = outbox.deliver_outbox(todo, send, partitions, retries, pause)
+    store.write(sent, "push_receipts", b, mode="append")
+    return store.read("push_receipts", b, schema=outbox.RECEIPT_SCHEMA)

@@ -126,7 +126,13 @@ Sender = Callable[[dict], dict]
 
 
 class Throttled(Exception):
-    """Raised by a sender when the channel asks the caller to slow down."""
+    """Raised by a sender when the channel asks the caller to slow down.
+
+    Any exception with a true ``throttled`` attribute is treated the same way, so
+    senders need not import this class.
+    """
+
+    throttled = True
 
 
 def _deliver_partition(send: Sender, retries: int, pause: float):
@@ -140,15 +146,15 @@ def _deliver_partition(send: Sender, retries: int, pause: float):
                     try:
                         result = send(row)
                         break
-                    except Throttled as exc:
+                    except Exception as exc:  # a failure of one row must not stop the others
+                        if not getattr(exc, "throttled", False):
+                            result = {"error_code": "communication_error", "error_text": str(exc),
+                                      "readback_failed": True}
+                            break
                         if attempts > retries:
                             result = {"error_code": "throttled", "error_text": str(exc)}
                             break
                         time.sleep(pause)
-                    except Exception as exc:  # a failure of one row must not stop the others
-                        result = {"error_code": "communication_error", "error_text": str(exc),
-                                  "readback_failed": True}
-                        break
                 out.append({
                     "batch_id": row["batch_id"], "channel": row["channel"], "sku": row["sku"],
                     "error_code": str(result.get("error_code", "0")),
