@@ -20,25 +20,29 @@ def enabled_listings(listings: DataFrame, channels: ChannelSet) -> DataFrame:
     return listings.where(channels.enabled_filter() & valid_sku(F.col("sku")))
 
 
-def resolve_duplicates(listings: DataFrame, channels: ChannelSet) -> DataFrame:
+def resolve_duplicates(listings: DataFrame, channels: ChannelSet, count_listings: bool = True) -> DataFrame:
     """One row per enabled channel and valid SKU, applying the channel's duplicate policy.
 
     ``first`` keeps the listing with the smallest seq; ``reject`` marks a repeated pair
     ambiguous and blanks its listing columns. Grouping is map-side combined, so a code
     repeated on thousands of listings (a placeholder SKU) costs one partial row per task.
+
+    Distinct listings have distinct seq, so a pair is repeated exactly when its smallest
+    and largest seq differ; that needs one shuffle. The exact ``n_listings`` (a distinct
+    count, a second shuffle) is computed only when ``count_listings`` is set.
     """
     first = F.min_by(F.struct(*_LISTING_FIELDS), F.col("seq"))
-    grouped = (
-        enabled_listings(listings, channels)
-        .groupBy("channel", "sku")
-        .agg(F.count_distinct("seq").alias("n_listings"), first.alias("first"))
-    )
-    ambiguous = (F.col("n_listings") > 1) & ~channels.policy_is_first()
-    out = grouped.select(
-        "channel", "sku", "n_listings", ambiguous.alias("ambiguous"),
+    aggs = [first.alias("first"), F.max("seq").alias("last_seq")]
+    if count_listings:
+        aggs.append(F.count_distinct("seq").alias("n_listings"))
+    grouped = enabled_listings(listings, channels).groupBy("channel", "sku").agg(*aggs)
+    repeated = F.col("first.seq") != F.col("last_seq")
+    ambiguous = repeated & ~channels.policy_is_first()
+    extra = ["n_listings"] if count_listings else []
+    return grouped.select(
+        "channel", "sku", *extra, ambiguous.alias("ambiguous"),
         *[F.when(~ambiguous, F.col(f"first.{c}")).alias(c) for c in _LISTING_FIELDS],
     )
-    return out
 
 
 def sku_universe(listings: DataFrame, channels: ChannelSet) -> DataFrame:

@@ -162,7 +162,7 @@ class Plan:
         self.channels = channels
         self.default_channel = default_channel
         self.prune_channel = prune_channel
-        self.resolved = resolve_duplicates(listings, channels)
+        self.resolved = resolve_duplicates(listings, channels, count_listings=False)
         self.deltas = stock_deltas(self.resolved, baseline)
         self.totals = sku_totals(self.deltas, default_channel, prune_channel)
         self.seeded = seed(
