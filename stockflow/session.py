@@ -7,13 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the operators rely on. UTC makes day and hour buckets independent of the host;
-# adaptive execution coalesces small shuffle partitions and splits skewed join partitions.
+# adaptive execution coalesces small shuffle partitions and splits skewed join partitions;
+# streaming state (remembered rows, per-run page facts) lives in RocksDB on local disk,
+# checkpointed to the shared folder, instead of in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

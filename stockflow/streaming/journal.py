@@ -19,7 +19,8 @@ def movement_totals(rows: DataFrame) -> DataFrame:
     """Per channel and SKU: net change, units sold and restocked, rows.
 
     Exact repeats count once however far apart they arrive, so every distinct row is
-    remembered in state; a RocksDB state store keeps that on disk.
+    remembered in state (no watermark can bound it); the RocksDB state store of
+    ``stockflow.session.RECOMMENDED_CONF`` keeps that on disk rather than in memory.
     """
     d = F.col("delta")
     return rows.dropDuplicates().groupBy("channel", "sku").agg(

@@ -2,7 +2,9 @@
 
 Each landed page is reduced to a few facts (see ``page_facts``); a stateful operator
 keyed by (run_id, channel) keeps those facts, never the bodies, and evaluates when the
-snapshot became whole. A key holds at most one fact row per landed page of one run.
+snapshot became whole. A key holds one fact row per landed catalogue page of one run;
+other pages (per-item detail records, the bulk of a SHOPEE run) only move the earliest
+landing time, so they are not kept.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ LANDING_SCHEMA = T.StructType([
 STATE_SCHEMA = T.StructType([
     T.StructField("facts", T.StringType()),
     T.StructField("emitted", T.BooleanType()),
+    T.StructField("first_t", T.LongType()),
 ])
 
 
@@ -103,22 +106,27 @@ def _to_ts(us):
 def _track(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     run_id, channel = key
     if state.exists:
-        facts_json, emitted = state.get
+        facts_json, emitted, first_t = state.get
         facts = json.loads(facts_json)
+        first_t = None if first_t is None or pd.isna(first_t) else int(first_t)
     else:
-        facts, emitted = [], False
+        facts, emitted, first_t = [], False, None
     for pdf in batches:
         t = pdf["landed_at"].astype("datetime64[us]").astype("int64")
+        if len(t):
+            first_t = int(t.min()) if first_t is None else min(first_t, int(t.min()))
         for j, r in enumerate(pdf.itertuples(index=False)):
+            if not r.catalog:
+                continue
             facts.append([
                 int(r.page), int(t.iloc[j]), bool(r.failed), bool(r.catalog),
                 None if pd.isna(r.expected) else int(r.expected), bool(r.more_false),
                 None if r.bad is None or pd.isna(r.bad) else bool(r.bad),
                 0 if pd.isna(r.n_rows) else int(r.n_rows),
             ])
-    expected, ok, complete, complete_at, first_t = evaluate(channel, facts)
+    expected, ok, complete, complete_at, _first_catalog_t = evaluate(channel, facts)
     newly = complete_at is not None and not emitted
-    state.update((json.dumps(facts), emitted or newly))
+    state.update((json.dumps(facts), emitted or newly, first_t))
     yield pd.DataFrame([{
         "run_id": run_id, "channel": channel,
         "pages_expected": expected, "pages_ok": ok, "complete": bool(complete),
