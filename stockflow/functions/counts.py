@@ -15,6 +15,12 @@ def whole_number(raw: Column) -> Column:
     return F.when(raw.rlike(_WHOLE), F.trim(raw).try_cast("long"))
 
 
-def is_bad_count(raw: Column) -> Column:
-    """True where a count is present but is not a whole number, or is missing."""
-    return whole_number(raw).isNull()
+def coerce_stock(raw: Column) -> tuple[Column, Column]:
+    """A stock count sent as a JSON number or as text: (count, bad).
+
+    count is the whole number as a long; bad is true where the value is missing or is
+    not a whole number (then count is null), so the row can be quarantined instead of
+    stopping the read.
+    """
+    count = whole_number(raw)
+    return count, count.isNull()

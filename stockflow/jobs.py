@@ -364,7 +364,7 @@ def restore_to_batch(spark, data_dir, batch_id: int | None = None, state_dir: st
     counts = history.counts_as_of(t.stock_master, t.stock_movements, t.sync_batches, batch_id)
     restored = counts.where(F.col("source") == "journal").select("sku", "stock")
     store = _store(spark, state_dir, "restore_to_batch")
-    return maintenance.apply_overrides(
+    return maintenance.override_stock(
         spark, restored, t.stock_master, t.channel_listings, t.sync_batches, t.channels, store
     )
 
@@ -399,7 +399,7 @@ def bootstrap_state(spark, data_dir, channel: str = DEFAULT, state_dir: str | No
 
 def apply_overrides(spark, data_dir, state_dir: str | None = None):
     t = Tables(spark, data_dir)
-    return maintenance.apply_overrides(
+    return maintenance.override_stock(
         spark, t.stock_overrides, t.stock_master, t.channel_listings, t.sync_batches, t.channels,
         _store(spark, state_dir, "apply_overrides"), warehouse_id=latest_warehouse(spark, data_dir),
     )

@@ -15,7 +15,7 @@ from stockflow.tables import ChannelSet
 _LISTING_FIELDS = ["stock", "reserved", "product_ref", "variant_ref", "seq"]
 
 
-def enabled_listings(listings: DataFrame, channels: ChannelSet) -> DataFrame:
+def valid_listings(listings: DataFrame, channels: ChannelSet) -> DataFrame:
     """Valid listings of enabled channels. Both filters reach the Parquet scan."""
     return listings.where(channels.enabled_filter() & valid_sku(F.col("sku")))
 
@@ -35,7 +35,7 @@ def resolve_duplicates(listings: DataFrame, channels: ChannelSet, count_listings
     aggs = [first.alias("first"), F.max("seq").alias("last_seq")]
     if count_listings:
         aggs.append(F.count_distinct("seq").alias("n_listings"))
-    grouped = enabled_listings(listings, channels).groupBy("channel", "sku").agg(*aggs)
+    grouped = valid_listings(listings, channels).groupBy("channel", "sku").agg(*aggs)
     repeated = F.col("first.seq") != F.col("last_seq")
     ambiguous = repeated & ~channels.policy_is_first()
     extra = ["n_listings"] if count_listings else []
@@ -48,7 +48,7 @@ def resolve_duplicates(listings: DataFrame, channels: ChannelSet, count_listings
 def sku_universe(listings: DataFrame, channels: ChannelSet) -> DataFrame:
     """Every distinct valid SKU on an enabled channel, with how widely it is listed."""
     per_pair = (
-        enabled_listings(listings, channels)
+        valid_listings(listings, channels)
         .groupBy("sku", "channel")
         .agg(F.count_distinct("seq").alias("n"))
     )
@@ -60,7 +60,7 @@ def sku_universe(listings: DataFrame, channels: ChannelSet) -> DataFrame:
 def availability(listings: DataFrame, channels: ChannelSet) -> DataFrame:
     """Channel and SKU pairs that each enabled channel lists, ambiguous pairs included."""
     return (
-        enabled_listings(listings, channels)
+        valid_listings(listings, channels)
         .select("channel", "sku")
         .distinct()
         .select("channel", channels.pos_column().alias("pos"), "sku")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.operators.catalog import RESOLVED_CTE, enabled_listings, resolve_duplicates
+from stockflow.operators.catalog import RESOLVED_CTE, valid_listings, resolve_duplicates
 from stockflow.tables import ChannelSet
 
 
@@ -103,7 +103,7 @@ def seed(totals: DataFrame, master: DataFrame, default_enabled: bool, pruned: bo
     return j.withColumn("seed_source", source).withColumn("base", base.cast("long"))
 
 
-def floor_target(base: Column, net: Column) -> Column:
+def target_stock(base: Column, net: Column) -> Column:
     """max(0, base + net) applied once after summing; null base stays null.
 
     (Spark's greatest skips nulls, so the null guard matters.)
@@ -114,7 +114,7 @@ def floor_target(base: Column, net: Column) -> Column:
 def targets(seeded: DataFrame) -> DataFrame:
     """SKUs that have a base, with their target count."""
     return seeded.where(F.col("base").isNotNull()).select(
-        "sku", "base", "net_delta", floor_target(F.col("base"), F.col("net_delta")).alias("target")
+        "sku", "base", "net_delta", target_stock(F.col("base"), F.col("net_delta")).alias("target")
     )
 
 
@@ -220,7 +220,7 @@ def returning_skus(deltas: DataFrame, master: DataFrame, default_channel: str) -
 
 def orphan_baselines(baseline: DataFrame, listings: DataFrame, channels: ChannelSet) -> DataFrame:
     """Stored counts for pairs the (enabled) channel no longer lists."""
-    listed = enabled_listings(listings, channels).select("channel", "sku").distinct()
+    listed = valid_listings(listings, channels).select("channel", "sku").distinct()
     return (
         baseline.where(channels.enabled_filter())
         .select("channel", "sku", "stock", "batch_id", "unreliable")
@@ -232,7 +232,7 @@ def orphan_baselines(baseline: DataFrame, listings: DataFrame, channels: Channel
 def channel_coverage(listings: DataFrame, deltas: DataFrame, channels: ChannelSet) -> DataFrame:
     """Per enabled channel: listings, SKUs, and how many pairs fall in each status."""
     n_listings = (
-        enabled_listings(listings, channels)
+        valid_listings(listings, channels)
         .groupBy("channel")
         .agg(F.count_distinct("seq").alias("listings"))
     )

@@ -103,6 +103,21 @@ def log_pushes(confirmed: DataFrame, batch_id: int, logged_at: dt.datetime) -> D
     )
 
 
+def flag_unreliable(in_sync: Column, outcome: Column, was_flagged: Column) -> Column:
+    """The unreliable flag a refreshed pair keeps after the run.
+
+    Set by a read-back that differs from what was written; cleared by a write that came
+    back without one (applied or rejected); otherwise (already in sync, or outcome
+    unknown) the old flag stays, false for a new pair.
+    """
+    return (
+        F.when(in_sync, was_flagged)
+        .when(outcome.isin("applied", "rejected"), F.lit(False))
+        .when(outcome == "unconfirmed", F.lit(True))
+        .otherwise(was_flagged)
+    )
+
+
 def upsert_baseline(
     deltas: DataFrame,
     target_frame: DataFrame,
@@ -120,12 +135,7 @@ def upsert_baseline(
     obs, tgt, o = F.col("observed_stock"), F.col("target"), F.col("outcome")
     in_sync = obs == tgt
     stock = F.when(in_sync, obs).when(o.isin("applied", "unconfirmed"), tgt).otherwise(obs)
-    flag = (
-        F.when(in_sync, F.col("was_flagged"))
-        .when(o.isin("applied", "rejected"), F.lit(False))
-        .when(o == "unconfirmed", F.lit(True))
-        .otherwise(F.col("was_flagged"))
-    )
+    flag = flag_unreliable(in_sync, o, F.col("was_flagged"))
     new_rows = j.select(
         "channel", "sku", stock.cast("long").alias("stock"),
         F.lit(batch_id).cast("long").alias("batch_id"), flag.alias("unreliable"),

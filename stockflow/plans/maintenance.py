@@ -69,7 +69,7 @@ def override_targets(overrides: DataFrame, master: DataFrame) -> tuple[DataFrame
     return accepted, rejected
 
 
-def apply_overrides(
+def override_stock(
     spark: SparkSession,
     overrides: DataFrame,
     master: DataFrame,
@@ -134,21 +134,25 @@ def cross_list_requests(
     )
 
 
-def cross_list(
-    listings: DataFrame, channels: ChannelSet, details: DataFrame, store: StateStore, batch_id: int,
-    source: str = "LAZADA", destination: str = "SHOPEE",
-) -> DataFrame:
-    """Write new-listing requests to the outbox; they are not sent by default."""
-    req = store.write(cross_list_requests(listings, channels, details, source, destination), "listing_requests", batch_id)
+def outbox_new_listings(requests: DataFrame, batch_id: int, destination: str = "SHOPEE") -> DataFrame:
+    """Outbox rows (POST with a JSON body) that create the requested listings."""
     body = F.to_json(F.struct(
         "name", "description", F.col("sku").alias("item_sku"), "price", "stock", "images",
         "category_id", "weight",
     ))
-    rows = req.select(
+    return requests.select(
         F.lit(batch_id).cast("long").alias("batch_id"), F.lit(destination).alias("channel"), "sku",
         F.lit("POST").alias("method"), "endpoint", body.alias("body"),
     )
-    store.write(rows, "outbox_new_listings", batch_id)
+
+
+def cross_list(
+    listings: DataFrame, channels: ChannelSet, details: DataFrame, store: StateStore, batch_id: int,
+    source: str = "LAZADA", destination: str = "SHOPEE",
+) -> DataFrame:
+    """Write new-listing requests to the outbox; they are not sent by default."""
+    req = store.write(cross_list_requests(listings, channels, details, source, destination), "listing_requests", batch_id)
+    store.write(outbox_new_listings(req, batch_id, destination), "outbox_new_listings", batch_id)
     return req
 
 

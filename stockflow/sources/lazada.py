@@ -17,7 +17,7 @@ def parsed(body: Column) -> Column:
     return F.from_json(body, BODY)
 
 
-def sellable(quantity: Column, available: Column) -> tuple[Column, Column, Column]:
+def sellable_stock(quantity: Column, available: Column) -> tuple[Column, Column, Column]:
     """(stock, reserved, bad): stock is Available when present, else quantity.
 
     Units held by open orders are quantity - Available (0 when Available is absent).
@@ -38,7 +38,7 @@ def read_lazada(pages: DataFrame) -> DataFrame:
         "run_id", "page", F.posexplode(parsed(F.col("body"))["data"]["products"]).alias("item_pos", "p")
     )
     skus = prods.select("run_id", "page", "item_pos", "p.item_id", F.posexplode("p.skus").alias("sku_pos", "s"))
-    stock, reserved, bad = sellable(F.col("s.quantity"), F.col("s.Available"))
+    stock, reserved, bad = sellable_stock(F.col("s.quantity"), F.col("s.Available"))
     return skus.select(
         "run_id", "page", "item_pos", "sku_pos",
         F.col("s.SellerSku").alias("sku"), stock.alias("stock"), reserved.alias("reserved"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions import whole_number
+from stockflow.functions import coerce_stock
 from stockflow.sources.pages import latest_good
 
 BODY = "array<struct<product_id:string,model:string,quantity:string>>"
@@ -17,9 +17,9 @@ def read_opencart(pages: DataFrame) -> DataFrame:
     """One listing per array element; counts sent as numbers or numeric text."""
     good = latest_good(pages, "OPENCART", "products")
     rows = good.select("run_id", "page", F.posexplode(items(F.col("body"))).alias("item_pos", "p"))
-    stock = whole_number(F.col("p.quantity"))
+    stock, bad = coerce_stock(F.col("p.quantity"))
     return rows.select(
         "run_id", "page", "item_pos",
         F.col("p.model").alias("sku"), stock.alias("stock"),
-        F.col("p.product_id").alias("product_ref"), stock.isNull().alias("bad_count"),
+        F.col("p.product_id").alias("product_ref"), bad.alias("bad_count"),
     )

@@ -5,10 +5,10 @@ is the ``detail`` page whose number is that position. Items with two or more
 variations are replaced by their variations.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions import whole_number
+from stockflow.functions import coerce_stock
 from stockflow.sources.pages import classify, latest_good
 
 INDEX = "struct<error:string,msg:string,more:boolean,items:array<struct<item_id:string>>>"
@@ -50,30 +50,38 @@ def join_item_details(pages: DataFrame) -> DataFrame:
     return j.select("run_id", "item_pos", "item_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def read_shopee(pages: DataFrame) -> DataFrame:
-    """One listing per item, or per variation of items with two or more variations."""
-    items = index_items(pages)
-    details = latest_good(pages, "SHOPEE", "detail").select(
-        "run_id", F.col("page").alias("item_pos"), F.from_json("body", DETAIL)["item"].alias("d")
-    )
-    j = items.join(details, ["run_id", "item_pos"]).where(F.col("d").isNotNull())
-    vars_ = F.col("d.variations")
+def expand_variants(item: Column) -> Column:
+    """The listings of one detail record, as an array of (sku, stock, variant_ref).
+
+    An item with two or more variations is replaced by its variations; with zero or one,
+    the item's own SKU and stock are used. Reserved stock is not read.
+    """
+    variations = item["variations"]
     as_rows = F.transform(
-        vars_, lambda v: F.struct(
+        variations, lambda v: F.struct(
             v["variation_sku"].alias("sku"), v["stock"].alias("stock"), v["variation_id"].alias("variant_ref")
         )
     )
     parent = F.array(F.struct(
-        F.col("d.item_sku").alias("sku"), F.col("d.stock").alias("stock"),
+        item["item_sku"].alias("sku"), item["stock"].alias("stock"),
         F.lit(None).cast("string").alias("variant_ref"),
     ))
-    listing = F.when(F.coalesce(F.size(vars_), F.lit(0)) >= 2, as_rows).otherwise(parent)
+    return F.when(F.coalesce(F.size(variations), F.lit(0)) >= 2, as_rows).otherwise(parent)
+
+
+def read_shopee(pages: DataFrame) -> DataFrame:
+    """One listing per item, or per variation of items with two or more variations."""
+    items = index_items(pages)
+    details = latest_good(pages, "SHOPEE", "detail").select(
+        "run_id", F.col("page").alias("item_pos"), F.from_json("body", DETAIL)["item"].alias("d")
+    )
+    j = items.join(details, ["run_id", "item_pos"]).where(F.col("d").isNotNull())
     rows = j.select(
         "run_id", "item_pos", F.coalesce(F.col("d.item_id"), F.col("item_id")).alias("product_ref"),
-        F.posexplode(listing).alias("sub_pos", "v"),
+        F.posexplode(expand_variants(F.col("d"))).alias("sub_pos", "v"),
     )
-    stock = whole_number(F.col("v.stock"))
+    stock, bad = coerce_stock(F.col("v.stock"))
     return rows.select(
         "run_id", "item_pos", "sub_pos", F.col("v.sku").alias("sku"), stock.alias("stock"),
-        "product_ref", F.col("v.variant_ref").alias("variant_ref"), stock.isNull().alias("bad_count"),
+        "product_ref", F.col("v.variant_ref").alias("variant_ref"), bad.alias("bad_count"),
     )

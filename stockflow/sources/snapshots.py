@@ -39,7 +39,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
     wc = F.from_json(body, woocommerce.BODY)
     sh = F.from_json(body, shopee.INDEX)
     lz_skus = F.flatten(F.transform(lz["data"]["products"], lambda p: p["skus"]))
-    lz_bad = F.exists(lz_skus, lambda s: lazada.sellable(s["quantity"], s["Available"])[2])
+    lz_bad = F.exists(lz_skus, lambda s: lazada.sellable_stock(s["quantity"], s["Available"])[2])
     wc_used = F.filter(wc, lambda p: valid_sku(p["sku"]) & p["stock_quantity"].isNotNull())
     expected = (
         F.when(ch == "LAZADA", F.ceil(whole_number(lz["data"]["total_products"]) / LAZADA_PAGE_SIZE))

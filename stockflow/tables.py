@@ -22,6 +22,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def read_state(spark: SparkSession, data_dir: str, name: str, keys: DataFrame | None = None) -> DataFrame:
+    """A stored state table, whole or only the rows of the given keys.
+
+    ``keys`` holds the key columns to fetch (``sku`` for master, ``channel`` and ``sku``
+    for baseline), matched exactly. The lookup is a semi join, so it stays distributed
+    however many keys are asked for, and the table's own filters still reach the scan.
+    """
+    table = read_table(spark, data_dir, name)
+    if keys is None:
+        return table
+    return table.join(keys, keys.columns, "left_semi")
+
+
 class Tables:
     """Lazy access to the tables of one data directory."""
 

@@ -12,6 +12,7 @@ import pytest
 from stockflow import jobs
 from stockflow.operators.stats import nearest_rank_quantiles
 from stockflow.plans.state import StateStore
+from stockflow.tables import read_state
 from tests.builders import CHANNELS, T0, write_tables
 from tests.compare import duck
 
@@ -258,3 +259,17 @@ def test_restore_replays_to_the_batch(spark):
     assert got == {"X": (0, 5), "Y": (50, 4), "Z": (3, 5)}
     box = {(r["channel"], r["sku"]) for r in StateStore(spark, state).read("outbox", 5).collect()}
     assert box == {("OPENCART", "X"), ("OPENCART", "Z")}
+
+
+def test_read_state_by_key_is_exact(spark):
+    d = write_tables(
+        spark,
+        stock_master=[("A", 1, 1), ("a", 2, 1), (" A", 3, 1), ("B", 4, 2)],
+        stock_baseline=[("LAZADA", "A", 1, 1, False), ("SHOPEE", "A", 5, 1, True), ("LAZADA", "B", 4, 2, False)],
+    )
+    assert read_state(spark, d, "stock_master").count() == 4
+    wanted = spark.createDataFrame([("A",), ("C",), ("A",)], "sku string")
+    assert {tuple(r) for r in read_state(spark, d, "stock_master", wanted).collect()} == {("A", 1, 1)}
+    pairs = spark.createDataFrame([("SHOPEE", "A"), ("SHOPEE", "B")], "channel string, sku string")
+    got = {tuple(r) for r in read_state(spark, d, "stock_baseline", pairs).collect()}
+    assert got == {("SHOPEE", "A", 5, 1, True)}
