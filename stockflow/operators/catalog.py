@@ -113,9 +113,16 @@ def stale_skus(master: DataFrame, listings: DataFrame, channels: ChannelSet, cha
     )
 
 
-def prune_master(master: DataFrame, listings: DataFrame, channels: ChannelSet, channel: str) -> DataFrame:
-    """Master without the SKUs that the prune channel no longer lists."""
-    require_listed(listings, channels, channel)
+def prune_master(
+    master: DataFrame, listings: DataFrame, channels: ChannelSet, channel: str, checked: bool = False
+) -> DataFrame:
+    """Master without the SKUs that the prune channel no longer lists.
+
+    Refuses an unusable prune channel (see :func:`require_listed`) unless the caller
+    has ``checked`` it already.
+    """
+    if not checked:
+        require_listed(listings, channels, channel)
     return master.join(listed_skus(listings, channel), "sku", "left_semi").select(
         "sku", "stock", "batch_id"
     )

@@ -10,7 +10,7 @@ equi-joins on those keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.operators.catalog import RESOLVED_CTE, valid_listings, resolve_duplicates
@@ -66,24 +66,46 @@ def stock_deltas(resolved: DataFrame, baseline: DataFrame) -> DataFrame:
 DELTA_COLUMNS = ["channel", "sku", "status", "observed_stock", "baseline_stock", "delta", "suppressed_delta"]
 
 
-def sku_totals(deltas: DataFrame, default_channel: str, prune_channel: str | None) -> DataFrame:
-    """Per SKU: net change, channels moved, and the default channel's resolved count.
+def _total_columns(default_channel: str, prune_channel: str | None) -> dict[str, Column]:
+    """Per-SKU totals by name: net change, pairs moved, pairs, the default channel's count.
 
-    The default channel's count is a conditional aggregate here rather than a second
-    join, so the seed costs nothing extra. After duplicate resolution a SKU has at most
-    one row per channel, so this grouping has no skew.
+    Bare aggregates (``delta`` is a long, so its sum is one), usable with ``agg`` or
+    ``over``. The default channel's count is a conditional aggregate rather than a
+    second join, so the seed costs nothing extra.
     """
     on_default = (F.col("channel") == default_channel) & ~F.col("ambiguous")
-    aggs = [
-        F.sum("delta").cast("long").alias("net_delta"),
-        F.count_if(F.col("delta") != 0).alias("n_moved"),
-        F.count("*").alias("n_channels"),
-        F.max(F.when(on_default, F.col("observed_stock"))).alias("default_stock"),
-        F.bool_or(on_default).alias("on_default"),
-    ]
+    cols = {
+        "net_delta": F.sum("delta"),
+        "n_moved": F.count_if(F.col("delta") != 0),
+        "n_channels": F.count("*"),
+        "default_stock": F.max(F.when(on_default, F.col("observed_stock"))),
+        "on_default": F.max(on_default),
+    }
     if prune_channel is not None:
-        aggs.append(F.bool_or(F.col("channel") == prune_channel).alias("on_prune"))
-    return deltas.groupBy("sku").agg(*aggs)
+        cols["on_prune"] = F.max(F.col("channel") == prune_channel)
+    return cols
+
+
+def sku_totals(deltas: DataFrame, default_channel: str, prune_channel: str | None) -> DataFrame:
+    """One row per SKU with its totals (see :func:`_total_columns`).
+
+    After duplicate resolution a SKU has at most one row per channel, so this grouping
+    has no skew, and it combines map-side.
+    """
+    cols = _total_columns(default_channel, prune_channel)
+    return deltas.groupBy("sku").agg(*[c.alias(n) for n, c in cols.items()])
+
+
+def pairs_with_totals(deltas: DataFrame, default_channel: str, prune_channel: str | None) -> DataFrame:
+    """Every pair with its SKU's totals attached, as window aggregates over the SKU.
+
+    A run needs the per-pair rows together with their SKU's target. Aggregating and
+    joining back would compute the pairs twice and shuffle them by SKU anyway; one
+    window over ``sku`` (at most one row per channel in each) does both in one shuffle.
+    """
+    w = Window.partitionBy("sku")
+    cols = _total_columns(default_channel, prune_channel)
+    return deltas.select("*", *[c.over(w).alias(n) for n, c in cols.items()])
 
 
 def seed(totals: DataFrame, master: DataFrame, default_enabled: bool, pruned: bool) -> DataFrame:
@@ -162,6 +184,7 @@ class Plan:
         self.channels = channels
         self.default_channel = default_channel
         self.prune_channel = prune_channel
+        self.master = master
         self.resolved = resolve_duplicates(listings, channels, count_listings=False)
         self.deltas = stock_deltas(self.resolved, baseline)
         self.totals = sku_totals(self.deltas, default_channel, prune_channel)
@@ -171,6 +194,17 @@ class Plan:
         self.targets = targets(self.seeded)
         self.pushes = plan_pushes(self.deltas, self.targets)
 
+    @property
+    def pairs(self) -> DataFrame:
+        """Every pair of :attr:`deltas` with its SKU's base and target (null when the
+        SKU has none), from one window over each SKU's pairs."""
+        with_totals = pairs_with_totals(self.deltas, self.default_channel, self.prune_channel)
+        seeded = seed(
+            with_totals, self.master, self.channels.is_enabled(self.default_channel),
+            self.prune_channel is not None,
+        )
+        return seeded.withColumn("target", target_stock(F.col("base"), F.col("net_delta")))
+
     def movements(self, batch_id: Column) -> DataFrame:
         return journal_movements(self.deltas, batch_id)
 

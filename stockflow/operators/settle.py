@@ -26,11 +26,16 @@ def next_batch_id(batches: DataFrame) -> int:
 
 
 def record_batch(
-    spark: SparkSession, batches: DataFrame, started_at: dt.datetime, engine_version: str
+    spark: SparkSession, batches: DataFrame, started_at: dt.datetime, engine_version: str,
+    batch_id: int | None = None,
 ) -> DataFrame:
-    """The batch record that opens a run. Append it only after the run's other writes."""
+    """The batch record that opens a run. Append it only after the run's other writes.
+
+    ``batch_id`` is the id the run already took from :func:`next_batch_id`, if any.
+    """
+    b = next_batch_id(batches) if batch_id is None else batch_id
     return spark.createDataFrame(
-        [(next_batch_id(batches), started_at, engine_version)],
+        [(b, started_at, engine_version)],
         "batch_id long, started_at timestamp, engine_version string",
     )
 

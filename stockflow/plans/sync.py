@@ -78,12 +78,11 @@ def sync_inventory(
         return store.read("stock_master", b)
 
     plan = Plan(listings, master, baseline, channels, default_channel, prune_channel)
-    pairs = plan.deltas.join(plan.targets.select("sku", "base", "target"), "sku", "left")
-    saved_plan = store.write_once(pairs.select(*PLAN_COLUMNS), "plan", b)
+    saved_plan = store.write_once(plan.pairs.select(*PLAN_COLUMNS), "plan", b)
     saved = saved_plan.drop("base", "target")
 
     store.write_once(reconcile.journal_movements(saved, F.lit(b)), "stock_movements", b)
-    pruned = catalog.prune_master(master, listings, channels, prune_channel)
+    pruned = catalog.prune_master(master, listings, channels, prune_channel, checked=True)
     targets = saved_plan.where(F.col("target").isNotNull()).select("sku", "target").distinct()
     new_master = store.write_once(settle.upsert_master(pruned, targets, b), "stock_master", b)
 
@@ -103,7 +102,7 @@ def sync_inventory(
     confirmed = settle.confirm_pushes(pushes, pending)
     store.write_once(settle.upsert_baseline(saved, targets, confirmed, baseline, b), "stock_baseline", b)
     store.write_once(settle.log_pushes(confirmed, b, run_time), "push_audit", b)
-    record = settle.record_batch(spark, batches, run_time, engine_version)
+    record = settle.record_batch(spark, batches, run_time, engine_version, batch_id=b)
     store.write(record, "sync_batches", b)
     return new_master
 
