@@ -339,6 +339,18 @@ def forecast_daily_demand(spark, data_dir, horizon_days: int = 7):
     return forecast.forecast_daily_demand(t.stock_movements, t.sync_batches, horizon_days)
 
 
+def stockout_risk(spark, data_dir, horizon_days: int = 7):
+    """Master SKUs whose forecast demand over the horizon exceeds their agreed count."""
+    t = Tables(spark, data_dir)
+    return forecast.stockout_risk(t.stock_movements, t.sync_batches, t.stock_master, horizon_days)
+
+
+def run_summary(spark, data_dir):
+    """One row per committed run: rows journalled, units moved, writes and their failures."""
+    t = Tables(spark, data_dir)
+    return journal.run_summary(t.stock_movements, t.push_audit, t.sync_batches)
+
+
 # ---- history -------------------------------------------------------------------------
 
 def replay_movements(spark, data_dir):

@@ -30,27 +30,64 @@ def run_weights(batches: DataFrame, alpha: float) -> DataFrame:
     ).where(F.col("prev").isNotNull())
 
 
-def forecast_daily_demand(
-    movements: DataFrame, batches: DataFrame, horizon_days: int = 7, alpha: float = 0.3
-) -> DataFrame:
-    """Forecast units sold per SKU for each of the next ``horizon_days`` days."""
+def daily_demand(movements: DataFrame, batches: DataFrame, alpha: float = 0.3):
+    """(rates, last_day): forecast units sold per day for each SKU that sold, and the day
+    of the latest committed run. Both are None when fewer than two runs committed."""
     weights = run_weights(batches, alpha)
     # one row per run: the normaliser and the last run day are two scalars
     summary = weights.agg(F.sum("weight").alias("w"), F.max("day").alias("last_day")).first()
     if summary["w"] is None:
-        return movements.sparkSession.createDataFrame([], "sku string, day date, forecast_units double")
+        return None, None
     sales = (
         committed(movements.distinct(), batches)
         .where(F.col("delta") < 0)
         .groupBy("sku", "batch_id")
         .agg(F.sum(-F.col("delta")).alias("units"))
     )
-    rated = sales.join(weights, "batch_id").groupBy("sku").agg(
-        F.sum(F.col("weight") * F.col("units") / F.col("days")).alias("wsum")
+    rates = sales.join(weights, "batch_id").groupBy("sku").agg(
+        (F.sum(F.col("weight") * F.col("units") / F.col("days")) / F.lit(float(summary["w"]))).alias("daily_units")
     )
+    return rates, summary["last_day"]
+
+
+def forecast_daily_demand(
+    movements: DataFrame, batches: DataFrame, horizon_days: int = 7, alpha: float = 0.3
+) -> DataFrame:
+    """Forecast units sold per SKU for each of the next ``horizon_days`` days."""
+    rates, last_day = daily_demand(movements, batches, alpha)
+    if rates is None:
+        return movements.sparkSession.createDataFrame([], "sku string, day date, forecast_units double")
     steps = F.sequence(F.lit(1), F.lit(horizon_days))
-    return rated.select("sku", F.explode(steps).alias("step"), "wsum").select(
+    return rates.select("sku", F.explode(steps).alias("step"), "daily_units").select(
         "sku",
-        F.date_add(F.lit(summary["last_day"]), F.col("step")).alias("day"),
-        (F.col("wsum") / F.lit(float(summary["w"]))).alias("forecast_units"),
+        F.date_add(F.lit(last_day), F.col("step")).alias("day"),
+        F.col("daily_units").alias("forecast_units"),
+    )
+
+
+def stockout_risk(
+    movements: DataFrame, batches: DataFrame, master: DataFrame, horizon_days: int = 7, alpha: float = 0.3
+) -> DataFrame:
+    """Agreed counts against forecast demand, for restocking before a channel sells out.
+
+    One row per master SKU with forecast demand: its count, daily demand, days of cover
+    (count over daily demand; 0 when nothing is left) and whether demand over the next
+    ``horizon_days`` exceeds what is left.
+    """
+    rates, _last = daily_demand(movements, batches, alpha)
+    schema = ("sku string, stock bigint, daily_units double, days_of_cover double, "
+              "horizon_units double, at_risk boolean")
+    if rates is None:
+        return movements.sparkSession.createDataFrame([], schema)
+    left = F.greatest(F.col("stock"), F.lit(0))
+    need = F.col("daily_units") * F.lit(float(horizon_days))
+    return (
+        master.select("sku", "stock")
+        .join(rates.where(F.col("daily_units") > 0), "sku")
+        .select(
+            "sku", "stock", "daily_units",
+            (left / F.col("daily_units")).alias("days_of_cover"),
+            need.alias("horizon_units"),
+            (need > left).alias("at_risk"),
+        )
     )

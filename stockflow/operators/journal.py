@@ -155,6 +155,39 @@ def approx_distinct_skus(listings: DataFrame, lg_k: int = 16) -> DataFrame:
     )
 
 
+def run_summary(movements: DataFrame, audit: DataFrame, batches: DataFrame) -> DataFrame:
+    """One row per committed run: what it journalled and what it wrote.
+
+    Journal and audit rows (exact repeats once) are aggregated per batch, map-side
+    first, before they meet the run table, so best-selling SKUs never reach a join.
+    Runs that moved or wrote nothing show zeros.
+    """
+    d = F.col("delta")
+    moved = movements.distinct().groupBy("batch_id").agg(
+        F.count("*").alias("movements"),
+        F.count_distinct("sku").alias("skus_moved"),
+        F.sum(sold(d)).alias("units_sold"),
+        F.sum(restocked(d)).alias("units_restocked"),
+    )
+    code = F.col("error_code")
+    wrote = audit.distinct().groupBy("batch_id").agg(
+        F.count("*").alias("writes"),
+        F.count_if(code != "0").alias("failed_writes"),
+        F.count_if((code == "0") & _has_text(F.col("error_text"))).alias("unconfirmed_writes"),
+    )
+    counts = ["movements", "skus_moved", "units_sold", "units_restocked", "writes", "failed_writes",
+              "unconfirmed_writes"]
+    j = (
+        batches.select("batch_id", "started_at", "engine_version")
+        .join(moved, "batch_id", "left")
+        .join(wrote, "batch_id", "left")
+    )
+    return j.select(
+        "batch_id", "started_at", "engine_version",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+    )
+
+
 # ---- reference SQL (DuckDB) ------------------------------------------------------------
 
 DAILY_CHANNEL_SALES_SQL = """
@@ -204,6 +237,30 @@ SELECT channel, any_value(n) AS pushes, min(delay) AS min_delay,
 FROM r GROUP BY channel
 """
 
+RUN_SUMMARY_SQL = """
+WITH m AS (SELECT DISTINCT * FROM stock_movements),
+a AS (SELECT DISTINCT * FROM push_audit),
+mv AS (
+  SELECT batch_id, count(*) AS movements, count(DISTINCT sku) AS skus_moved,
+         CAST(coalesce(sum(-delta) FILTER (WHERE delta < 0), 0) AS BIGINT) AS units_sold,
+         CAST(coalesce(sum(delta) FILTER (WHERE delta > 0), 0) AS BIGINT) AS units_restocked
+  FROM m GROUP BY batch_id),
+wr AS (
+  SELECT batch_id, count(*) AS writes, count(*) FILTER (WHERE error_code <> '0') AS failed_writes,
+         count(*) FILTER (WHERE error_code = '0'
+                          AND regexp_replace(coalesce(error_text, ''), '\\s', '', 'g') <> '') AS unconfirmed_writes
+  FROM a GROUP BY batch_id)
+SELECT b.batch_id, b.started_at, b.engine_version,
+       CAST(coalesce(mv.movements, 0) AS BIGINT) AS movements,
+       CAST(coalesce(mv.skus_moved, 0) AS BIGINT) AS skus_moved,
+       CAST(coalesce(mv.units_sold, 0) AS BIGINT) AS units_sold,
+       CAST(coalesce(mv.units_restocked, 0) AS BIGINT) AS units_restocked,
+       CAST(coalesce(wr.writes, 0) AS BIGINT) AS writes,
+       CAST(coalesce(wr.failed_writes, 0) AS BIGINT) AS failed_writes,
+       CAST(coalesce(wr.unconfirmed_writes, 0) AS BIGINT) AS unconfirmed_writes
+FROM sync_batches b LEFT JOIN mv ON b.batch_id = mv.batch_id LEFT JOIN wr ON b.batch_id = wr.batch_id
+"""
+
 UNCOMMITTED_BATCHES_SQL = """
 WITH ids AS (
   SELECT batch_id, 1 AS m, 0 AS a, 0 AS r FROM stock_movements

@@ -124,9 +124,8 @@ def test_sku_variants_match_python_folding(spark, data_dir):
 
 # ---- forecasting ----------------------------------------------------------------------
 
-def test_forecast_matches_pandas(spark, data_dir):
-    con = duck(data_dir)
-    alpha, horizon = 0.3, 7
+def demand_rates(con, alpha):
+    """Daily demand per SKU by the forecast's rule, in pandas; (rates, run table)."""
     b = con.sql("SELECT batch_id, started_at FROM sync_batches").df().sort_values(["started_at", "batch_id"])
     b["prev"] = b["started_at"].shift(1)
     b["age"] = range(len(b) - 1, -1, -1)
@@ -141,7 +140,12 @@ def test_forecast_matches_pandas(spark, data_dir):
     sales = m.assign(units=-m["delta"]).groupby(["sku", "batch_id"], as_index=False)["units"].sum()
     j = sales.merge(b, on="batch_id")
     j["part"] = j["weight"] * j["units"] / j["days"]
-    rate = j.groupby("sku")["part"].sum() / b["weight"].sum()
+    return j.groupby("sku")["part"].sum() / b["weight"].sum(), b
+
+
+def test_forecast_matches_pandas(spark, data_dir):
+    horizon = 7
+    rate, b = demand_rates(duck(data_dir), 0.3)
     last_day = b["started_at"].max().date()
     got = jobs.forecast_daily_demand(spark, data_dir, horizon).toPandas()
     assert len(got) == len(rate) * horizon
@@ -151,6 +155,22 @@ def test_forecast_matches_pandas(spark, data_dir):
         assert r.forecast_units == pytest.approx(rate[r.sku], rel=1e-9)
 
 
+def test_stockout_risk_matches_pandas(spark, data_dir):
+    con = duck(data_dir)
+    rate, _b = demand_rates(con, 0.3)
+    master = dict(con.sql("SELECT sku, stock FROM stock_master").fetchall())
+    got = {r["sku"]: r for r in jobs.stockout_risk(spark, data_dir, 7).collect()}
+    want = {sku: r for sku, r in rate.items() if sku in master and r > 0}
+    assert set(got) == set(want)
+    for sku, r in want.items():
+        left = max(master[sku], 0)
+        g = got[sku]
+        assert g["stock"] == master[sku]
+        assert g["daily_units"] == pytest.approx(r, rel=1e-9)
+        assert g["days_of_cover"] == pytest.approx(left / r, rel=1e-9)
+        assert g["at_risk"] == (r * 7 > left)
+
+
 # ---- whole runs -----------------------------------------------------------------------
 
 # (sku, master, baseline [(channel, stock, flagged)], listings [(channel, stock)])

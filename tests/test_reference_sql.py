@@ -42,6 +42,7 @@ CASES = {
     "push_delay_stats": (jobs.push_delay_stats, journal.PUSH_DELAY_STATS_SQL),
     "uncommitted_batches": (jobs.uncommitted_batches, journal.UNCOMMITTED_BATCHES_SQL),
     "detect_count_resets": (jobs.detect_count_resets, journal.DETECT_COUNT_RESETS_SQL),
+    "run_summary": (jobs.run_summary, journal.RUN_SUMMARY_SQL),
     "replay_movements": (jobs.replay_movements, history.REPLAY_MOVEMENTS_SQL),
     "bootstrap_state": (jobs.bootstrap_state, maintenance.BOOTSTRAP_STATE_SQL),
     "apply_overrides": (jobs.apply_overrides, maintenance.APPLY_OVERRIDES_SQL),
