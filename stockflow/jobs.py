@@ -85,7 +85,9 @@ def join_item_details(spark, data_dir):
 def load_snapshots(spark, data_dir, state_dir: str | None = None):
     """Listings of every whole (run, channel) snapshot; incomplete ones are quarantined."""
     store = _store(spark, state_dir, "load_snapshots")
-    snap, quarantine = snapshots.load_snapshots(Tables(spark, data_dir).catalog_pages)
+    # parse the pages once; both outputs are split from the saved copy
+    landed = store.write(snapshots.landed_listings(Tables(spark, data_dir).catalog_pages), "landed_listings")
+    snap, quarantine = snapshots.split_snapshots(landed)
     store.write(quarantine, "quarantined_listings")
     return store.write(snap, "snapshot_listings")
 

@@ -163,16 +163,27 @@ def all_listings(pages: DataFrame) -> DataFrame:
     return out
 
 
-def load_snapshots(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(snapshot, quarantine): listings of whole runs per channel, and the rest.
+def landed_listings(pages: DataFrame) -> DataFrame:
+    """Every reader's listings with whether their (run_id, channel) catalogue is whole.
 
-    The snapshot holds listings of (run_id, channel) pairs whose catalogue is complete;
-    the quarantine holds the listings of incomplete pairs with the reason.
+    Parsing the page bodies is the costly part; callers that need both the snapshot and
+    the quarantine should save this once and split the saved copy.
     """
-    listings = all_listings(pages)
     status = check_snapshot(pages).select("run_id", "channel", "complete")
-    j = listings.join(status, ["run_id", "channel"], "left")
-    ok = F.coalesce(F.col("complete"), F.lit(False))
-    snapshot = j.where(ok).select(*LISTING_COLUMNS[:-1])
-    quarantine = j.where(~ok).select(*LISTING_COLUMNS, F.lit("incomplete_snapshot").alias("reason"))
+    j = all_listings(pages).join(status, ["run_id", "channel"], "left")
+    return j.select(*LISTING_COLUMNS, F.coalesce(F.col("complete"), F.lit(False)).alias("complete"))
+
+
+def split_snapshots(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(snapshot, quarantine) from :func:`landed_listings`: listings of whole catalogues,
+    and the listings of incomplete ones with the reason."""
+    snapshot = landed.where(F.col("complete")).select(*LISTING_COLUMNS[:-1])
+    quarantine = landed.where(~F.col("complete")).select(
+        *LISTING_COLUMNS, F.lit("incomplete_snapshot").alias("reason")
+    )
     return snapshot, quarantine
+
+
+def load_snapshots(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(snapshot, quarantine): listings of whole runs per channel, and the rest."""
+    return split_snapshots(landed_listings(pages))

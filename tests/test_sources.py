@@ -30,3 +30,29 @@ def test_reader_matches_python_reference(spark, landed, name):
     assert got == want, (
         f"{name}: unexpected {list((got - want).items())[:3]} missing {list((want - got).items())[:3]}"
     )
+
+
+def test_load_snapshots_splits_reader_rows_by_completeness(spark, landed):
+    import tempfile
+
+    data_dir, _pages = landed
+    complete = {(r["run_id"], r["channel"]): r["complete"] for r in jobs.check_snapshot(spark, data_dir).collect()}
+    readers = {
+        "OPENCART": jobs.read_opencart, "LAZADA": jobs.read_lazada, "SHOPEE": jobs.read_shopee,
+        "TIKTOK": jobs.read_tiktok, "WOOCOMMERCE": jobs.read_woocommerce,
+    }
+    want_ok, want_bad = Counter(), Counter()
+    for channel, read in readers.items():
+        for r in read(spark, data_dir).collect():
+            row = (r["run_id"], channel, r["sku"], r["stock"], r["product_ref"])
+            (want_ok if complete.get((r["run_id"], channel)) else want_bad)[row] += 1
+    state = tempfile.mkdtemp(prefix="stockflow-snap-")
+    snap = jobs.load_snapshots(spark, data_dir, state_dir=state)
+    got_ok = Counter((r["run_id"], r["channel"], r["sku"], r["stock"], r["product_ref"]) for r in snap.collect())
+    quarantined = spark.read.parquet(f"{state}/quarantined_listings").collect()
+    got_bad = Counter((r["run_id"], r["channel"], r["sku"], r["stock"], r["product_ref"]) for r in quarantined)
+    assert got_ok == want_ok
+    assert got_bad == want_bad
+    assert all(r["reason"] == "incomplete_snapshot" for r in quarantined)
+    keys = Counter((r["run_id"], r["channel"], r["seq"]) for r in snap.collect())
+    assert all(n == 1 for n in keys.values())  # seq orders listings uniquely within a run
