@@ -112,7 +112,7 @@ def availability(spark, data_dir):
 def lookup_listings(spark, data_dir):
     """Listings of the SKUs named in the override requests, on every enabled channel."""
     t = Tables(spark, data_dir)
-    resolved = catalog.resolve_duplicates(t.channel_listings, t.channels)
+    resolved = catalog.resolve_duplicates(t.channel_listings, t.channels, count_listings=False)
     return catalog.lookup_listings(resolved, t.stock_overrides)
 
 

@@ -93,7 +93,7 @@ def override_stock(
     # accepted SKUs are all known to master, so the upsert adds no row
     new_master = settle.upsert_master(master, accepted, b)
     saved = store.write(new_master, "stock_master", b)
-    resolved = resolve_duplicates(listings, channels).where(~F.col("ambiguous"))
+    resolved = resolve_duplicates(listings, channels, count_listings=False).where(~F.col("ambiguous"))
     pushes = resolved.join(accepted, "sku").select(
         "channel", "sku", F.col("stock").alias("observed_stock"), "target",
         "reserved", "product_ref", "variant_ref",
@@ -120,7 +120,8 @@ def cross_list_requests(
     skipped. Image URLs starting with '//' get an 'https:' prefix.
     """
     gaps = catalog.listing_gaps(listings, source, destination).select("sku")
-    src = resolve_duplicates(listings.where(F.col("channel") == source), channels).where(~F.col("ambiguous"))
+    on_source = listings.where(F.col("channel") == source)
+    src = resolve_duplicates(on_source, channels, count_listings=False).where(~F.col("ambiguous"))
     j = gaps.join(src.select("sku", "stock"), "sku").join(details, "sku")
     images = F.transform(
         F.coalesce(F.col("images"), F.array().cast("array<string>")),
