@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators.journal import restocked, sold
-from stockflow.streaming.source import EpochWriter, latest_epoch, stream_table
+from stockflow.streaming.source import EpochWriter, latest_per_key, stream_table
 
 MOVEMENT_TOTALS_SCHEMA = (
     "channel string, sku string, net_delta bigint, units_sold bigint, units_restocked bigint, "
@@ -46,24 +46,30 @@ def push_failures(rows: DataFrame) -> DataFrame:
     )
 
 
-def _run_complete(spark, agg: DataFrame, state_dir: str, name: str, schema: str) -> DataFrame:
+def _run_updates(spark, agg: DataFrame, state_dir: str, name: str, keys: list[str], schema: str) -> DataFrame:
+    """Run ``agg`` over everything available now, writing only the keys each trigger
+    changed (update mode), and return the current value of every key."""
     out = f"{state_dir}/{name}"
     q = (
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode("update")
         .foreachBatch(EpochWriter(out))
         .option("checkpointLocation", f"{state_dir}/{name}_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return latest_epoch(spark, out, schema)
+    return latest_per_key(spark, out, keys, schema)
 
 
 def stream_movement_totals(spark: SparkSession, data_dir: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     rows = stream_table(spark, data_dir, "stock_movements", max_files)
-    return _run_complete(spark, movement_totals(rows), state_dir, "movement_totals", MOVEMENT_TOTALS_SCHEMA)
+    return _run_updates(
+        spark, movement_totals(rows), state_dir, "movement_totals", ["channel", "sku"], MOVEMENT_TOTALS_SCHEMA
+    )
 
 
 def stream_push_failures(spark: SparkSession, data_dir: str, state_dir: str, max_files: int | None = None) -> DataFrame:
     rows = stream_table(spark, data_dir, "push_audit", max_files)
-    return _run_complete(spark, push_failures(rows), state_dir, "push_failures", PUSH_FAILURES_SCHEMA)
+    return _run_updates(
+        spark, push_failures(rows), state_dir, "push_failures", ["channel", "hour"], PUSH_FAILURES_SCHEMA
+    )

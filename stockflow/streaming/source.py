@@ -42,10 +42,17 @@ class EpochWriter:
         df.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch_id}")
 
 
-def latest_epoch(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Rows of the newest epoch of a complete-mode result (empty when none ran)."""
+def latest_per_key(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
+    """The current result of an update-mode aggregation written by :class:`EpochWriter`.
+
+    Each epoch holds only the keys it changed, each with its full running value, so a
+    key's current row is the one from its newest epoch. ``schema`` lists the columns,
+    epoch included; the result is empty when no epoch ran.
+    """
     if not _is_dir(spark, root):
         return spark.createDataFrame([], schema).drop("epoch")
     df = spark.read.parquet(root)  # the epoch column comes from the folder names
-    top = df.agg(F.max("epoch").alias("e")).first()["e"]
-    return df.where(F.col("epoch") == top).drop("epoch")
+    values = [c for c in df.columns if c not in keys and c != "epoch"]
+    return df.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("v")).select(
+        *keys, *[F.col(f"v.{c}").alias(c) for c in values]
+    )
