@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions import utc_day
 from stockflow.operators.journal import committed
 
 
@@ -24,7 +25,7 @@ def run_weights(batches: DataFrame, alpha: float) -> DataFrame:
     span = (F.unix_seconds("started_at") - F.unix_seconds("prev")) / F.lit(86400.0)
     return b.select(
         "batch_id",
-        F.to_date("started_at").alias("day"),
+        utc_day(F.col("started_at")).alias("day"),
         F.greatest(span, F.lit(1.0)).alias("days"),
         F.pow(F.lit(1.0 - alpha), F.col("age")).alias("weight"),
     ).where(F.col("prev").isNotNull())

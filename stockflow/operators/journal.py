@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions import utc_day
 from stockflow.operators.stats import nearest_rank_quantiles
 
 
@@ -28,7 +29,7 @@ def restocked(delta):
 def daily_channel_sales(movements: DataFrame, batches: DataFrame) -> DataFrame:
     """Units sold and restocked per channel and UTC day of the batch start."""
     rows = movements.distinct().join(
-        batches.select("batch_id", F.to_date("started_at").alias("day")), "batch_id"
+        batches.select("batch_id", utc_day(F.col("started_at")).alias("day")), "batch_id"
     )
     d = F.col("delta")
     return rows.groupBy("day", "channel").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.functions import utc_hour
 from stockflow.operators.journal import restocked, sold
 from stockflow.streaming.source import EpochWriter, latest_per_key, stream_table
 
@@ -39,7 +40,7 @@ def push_failures(rows: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.coalesce(F.col("error_text"), F.lit("")), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
     code = F.col("error_code")
-    return rows.groupBy("channel", F.date_trunc("hour", "logged_at").alias("hour")).agg(
+    return rows.groupBy("channel", utc_hour(F.col("logged_at")).alias("hour")).agg(
         F.count("*").alias("pushes"),
         F.count_if(code != "0").alias("failures"),
         F.count_if((code == "0") & (text != "")).alias("unconfirmed"),

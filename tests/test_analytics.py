@@ -293,3 +293,23 @@ def test_read_state_by_key_is_exact(spark):
     pairs = spark.createDataFrame([("SHOPEE", "A"), ("SHOPEE", "B")], "channel string, sku string")
     got = {tuple(r) for r in read_state(spark, d, "stock_baseline", pairs).collect()}
     assert got == {("SHOPEE", "A", 5, 1, True)}
+
+
+def test_utc_buckets_ignore_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from stockflow.functions import utc_day, utc_hour
+
+    micros = [0, 1, 3_599_999_999, 3_600_000_000, 86_399_999_999, 86_400_000_000, 1_767_225_599_000_000, -1]
+    df = spark.createDataFrame([(m,) for m in micros], "m long").select("m", F.timestamp_micros("m").alias("ts"))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")  # a zone with a half-hour offset
+        rows = df.select(
+            "m", utc_day(F.col("ts")).alias("d"), F.unix_micros(utc_hour(F.col("ts"))).alias("h")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    for r in rows:
+        assert r["d"] == (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=r["m"])).date()
+        assert r["h"] == (r["m"] // 3_600_000_000) * 3_600_000_000
