@@ -465,6 +465,15 @@ def predict_unreliable_pairs(spark, data_dir, strength: float = 10.0):
     return risk.predict_unreliable_pairs(t.stock_baseline, t.push_audit, t.stock_movements, strength)
 
 
+def flag_streaks(spark, data_dir):
+    """Pairs flagged unreliable now: since when, for how many runs, and what they hide."""
+    from stockflow.operators import risk
+
+    t = Tables(spark, data_dir)
+    deltas = _plan(t).deltas
+    return risk.flag_streaks(t.stock_baseline, t.push_audit, t.sync_batches, deltas)
+
+
 def deliver_outbox(spark, data_dir, send, state_dir: str | None = None, partitions: int = 8,
                    retries: int = 3, pause: float = 1.0, prepare=None):
     """Deliver the next run's outbox with ``send`` and save one receipt per row.

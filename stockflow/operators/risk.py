@@ -10,7 +10,7 @@ channel's rate, and pairs with a long history on their own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -52,3 +52,61 @@ def predict_unreliable_pairs(
         "channel", "sku", "writes", "unconfirmed", "flagged", "movements",
         F.coalesce(F.col("channel_rate"), F.lit(0.0)).alias("channel_rate"), score.alias("score"),
     )
+
+
+def flag_streaks(baseline: DataFrame, audit: DataFrame, batches: DataFrame, deltas: DataFrame) -> DataFrame:
+    """How long each currently flagged pair has stayed flagged, and what the flag hides.
+
+    A read-back mismatch (a write logged with success code '0' and a note) sets a pair's
+    flag; a later write that comes back without one clears it. For every pair flagged in
+    the baseline: ``flagged_since`` is the batch of its last unconfirmed write (null when
+    the audit holds none), ``runs_flagged`` the committed runs from that batch on,
+    ``streak`` its unconfirmed writes since the last clearing write, and
+    ``suppressed_delta`` the change its flag hides in the current snapshot (null when
+    the pair is not listed or unambiguous counts are missing).
+
+    The audit is reduced to one row per pair and batch first (map-side), so a
+    best-selling SKU contributes one row per run, never its raw write count.
+    """
+    per_batch = (
+        audit.distinct()
+        .groupBy("channel", "sku", "batch_id")
+        .agg(F.max(_unconfirmed(F.col("error_code"), F.col("error_text"))).alias("unconfirmed"))
+    )
+    history = per_batch.groupBy("channel", "sku").agg(
+        F.max(F.when(F.col("unconfirmed"), F.col("batch_id"))).alias("flagged_since"),
+        F.max(F.when(~F.col("unconfirmed"), F.col("batch_id"))).alias("last_cleared"),
+    )
+    streaks = (
+        per_batch.join(history, ["channel", "sku"])
+        .where(F.col("unconfirmed") & (F.col("batch_id") > F.coalesce(F.col("last_cleared"), F.lit(-(2**62)))))
+        .groupBy("channel", "sku")
+        .agg(F.count("*").alias("streak"))
+    )
+    flagged = baseline.where(F.col("unreliable")).select("channel", "sku").distinct()
+    pairs = flagged.join(history, ["channel", "sku"], "left")
+    # committed runs from each start batch on: a running count down the run table (one
+    # row per committed run, plus one per distinct start), newest first; a start sorts
+    # after a committed run of the same id, so that run counts
+    starts = pairs.where(F.col("flagged_since").isNotNull()).select(
+        F.col("flagged_since").alias("b"), F.lit(0).alias("run")
+    ).distinct()
+    marks = batches.select(F.col("batch_id").alias("b"), F.lit(1).alias("run")).unionByName(starts)
+    w = Window.orderBy(F.col("b").desc(), F.col("run").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    runs = (
+        marks.withColumn("runs_flagged", F.sum("run").over(w))
+        .where(F.col("run") == 0)
+        .select(F.col("b").alias("flagged_since"), "runs_flagged")
+    )
+    hidden = deltas.where(F.col("status") == "unreliable").select("channel", "sku", "suppressed_delta")
+    return (
+        pairs.join(runs, "flagged_since", "left")
+        .join(streaks, ["channel", "sku"], "left")
+        .join(hidden, ["channel", "sku"], "left")
+        .select(
+            "channel", "sku", "flagged_since",
+            F.coalesce(F.col("runs_flagged"), F.lit(0)).cast("long").alias("runs_flagged"),
+            F.coalesce(F.col("streak"), F.lit(0)).cast("long").alias("streak"),
+            "suppressed_delta",
+        )
+    )

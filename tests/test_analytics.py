@@ -313,3 +313,34 @@ def test_utc_buckets_ignore_session_time_zone(spark):
     for r in rows:
         assert r["d"] == (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=r["m"])).date()
         assert r["h"] == (r["m"] // 3_600_000_000) * 3_600_000_000
+
+
+def test_flag_streaks_match_python(spark, data_dir):
+    con = duck(data_dir)
+    per_batch = defaultdict(bool)
+    for ch, sku, b, code, text in con.sql(
+        "SELECT DISTINCT channel, sku, batch_id, error_code, error_text FROM push_audit"
+    ).fetchall():
+        key = (ch, sku, b)
+        per_batch[key] = per_batch[key] or (code == "0" and (text or "").strip() != "")
+    history = defaultdict(list)
+    for (ch, sku, b), unconfirmed in per_batch.items():
+        history[(ch, sku)].append((b, unconfirmed))
+    runs = [b for (b,) in con.sql("SELECT batch_id FROM sync_batches").fetchall()]
+    hidden = {
+        (r["channel"], r["sku"]): r["suppressed_delta"]
+        for r in jobs.stock_deltas(spark, data_dir).collect() if r["status"] == "unreliable"
+    }
+    want = {}
+    for ch, sku in con.sql("SELECT DISTINCT channel, sku FROM stock_baseline WHERE unreliable").fetchall():
+        h = history.get((ch, sku), [])
+        since = max((b for b, u in h if u), default=None)
+        cleared = max((b for b, u in h if not u), default=None)
+        streak = sum(1 for b, u in h if u and (cleared is None or b > cleared))
+        n_runs = 0 if since is None else sum(1 for b in runs if b >= since)
+        want[(ch, sku)] = (since, n_runs, streak, hidden.get((ch, sku)))
+    got = {
+        (r["channel"], r["sku"]): (r["flagged_since"], r["runs_flagged"], r["streak"], r["suppressed_delta"])
+        for r in jobs.flag_streaks(spark, data_dir).collect()
+    }
+    assert got == want
