@@ -290,6 +290,12 @@ def missing_in_channel(spark, data_dir):
     return reports.missing_in_channel(Tables(spark, data_dir).stock_baseline)
 
 
+def channel_drift(spark, data_dir):
+    """Per channel and day: stored counts that differ from the agreed counts, and by how much."""
+    t = Tables(spark, data_dir)
+    return reports.channel_drift(t.stock_baseline, t.stock_master, t.sync_batches)
+
+
 def format_report(spark, data_dir):
     return reports.format_report(reports.discrepancies(Tables(spark, data_dir).stock_baseline))
 

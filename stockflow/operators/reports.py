@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions import fixed_width
+from stockflow.functions import fixed_width, utc_day
 
 
 def count_combinations(
@@ -63,6 +63,32 @@ def missing_in_channel(baseline: DataFrame, anchor="OPENCART", first="LAZADA", s
     return _named(r.where(F.col("b").isNotNull() & F.col("c").isNull()))
 
 
+def channel_drift(baseline: DataFrame, master: DataFrame, batches: DataFrame) -> DataFrame:
+    """How far each channel's last known counts sit from the agreed counts.
+
+    Per channel and UTC day of the run that last wrote the pair's count (null for a
+    bootstrap copy or a run that never committed): pairs with one stored count whose SKU
+    has a master count, how many differ from master, and by how many units (absolute and
+    net, channel minus master). Pairs stored with conflicting counts are left out; SKU text
+    is exact. Each pair is reduced to one row before it meets master, and a SKU has at
+    most one row per channel, so the join has no hot key.
+    """
+    pairs = (
+        baseline.groupBy("channel", "sku")
+        .agg(F.min("stock").alias("stock"), F.max("stock").alias("s_max"), F.max("batch_id").alias("batch_id"))
+        .where(F.col("stock") == F.col("s_max"))
+    )
+    days = batches.select("batch_id", utc_day(F.col("started_at")).alias("day"))
+    j = pairs.join(master.select("sku", F.col("stock").alias("m_stock")), "sku").join(days, "batch_id", "left")
+    diff = F.col("stock") - F.col("m_stock")
+    return j.groupBy("channel", "day").agg(
+        F.count("*").alias("pairs"),
+        F.count_if(diff != 0).alias("drifted_pairs"),
+        F.sum(F.abs(diff)).cast("long").alias("drift_units"),
+        F.sum(diff).cast("long").alias("net_drift"),
+    )
+
+
 def format_report(rows: DataFrame, labels=("NO OC", "NO LZ", "NO SH")) -> DataFrame:
     """Fixed-width text: SKU in 30 characters, each count in 5."""
     return rows.select(
@@ -75,6 +101,18 @@ def format_report(rows: DataFrame, labels=("NO OC", "NO LZ", "NO SH")) -> DataFr
 
 # ---- reference SQL (DuckDB) ------------------------------------------------------------
 
+CHANNEL_DRIFT_SQL = """
+WITH p AS (
+  SELECT channel, sku, min(stock) AS stock, max(batch_id) AS batch_id
+  FROM stock_baseline GROUP BY channel, sku HAVING min(stock) = max(stock)),
+j AS (
+  SELECT p.channel, CAST(timezone('UTC', s.started_at) AS DATE) AS day, p.stock - m.stock AS diff
+  FROM p JOIN stock_master m ON p.sku = m.sku LEFT JOIN sync_batches s ON p.batch_id = s.batch_id)
+SELECT channel, day, count(*) AS pairs, count(*) FILTER (WHERE diff <> 0) AS drifted_pairs,
+       CAST(sum(abs(diff)) AS BIGINT) AS drift_units, CAST(sum(diff) AS BIGINT) AS net_drift
+FROM j GROUP BY channel, day
+"""
+
 COMBINATIONS_CTE = """
 b AS (SELECT DISTINCT channel, sku, stock FROM stock_baseline),
 combos AS (

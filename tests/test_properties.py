@@ -110,7 +110,7 @@ COMPUTING = [
     "push_error_rates", "unconfirmed_pushes", "push_delay_stats", "uncommitted_batches", "detect_count_resets",
     "heavy_hitter_skus", "approx_delta_quantiles", "approx_distinct_skus", "replay_movements",
     "journal_vs_master", "forecast_daily_demand", "predict_unreliable_pairs", "sku_variants",
-    "run_summary", "stockout_risk", "flag_streaks",
+    "run_summary", "stockout_risk", "flag_streaks", "channel_drift",
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"]
 

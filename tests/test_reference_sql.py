@@ -35,6 +35,7 @@ CASES = {
     "listed_discrepancies": (jobs.listed_discrepancies, reports.LISTED_DISCREPANCIES_SQL),
     "missing_in_channel": (jobs.missing_in_channel, reports.MISSING_IN_CHANNEL_SQL),
     "format_report": (jobs.format_report, reports.FORMAT_REPORT_SQL),
+    "channel_drift": (jobs.channel_drift, reports.CHANNEL_DRIFT_SQL),
     "daily_channel_sales": (jobs.daily_channel_sales, journal.DAILY_CHANNEL_SALES_SQL),
     "top_moving_skus": (jobs.top_moving_skus, journal.TOP_MOVING_SKUS_SQL),
     "push_error_rates": (jobs.push_error_rates, journal.PUSH_ERROR_RATES_SQL),
