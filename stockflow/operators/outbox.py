@@ -164,6 +164,8 @@ def _deliver_partition(send: Sender, retries: int, pause: float):
                     "received_at": pd.Timestamp.now(tz="UTC").tz_localize(None),
                     "attempts": attempts,
                 })
+            if not out:
+                continue
             frame = pd.DataFrame(out, columns=[f.split()[0] for f in RECEIPT_SCHEMA.split(", ")])
             frame["readback_stock"] = frame["readback_stock"].astype("Int64")
             yield frame
