@@ -92,9 +92,9 @@ def test_risk_scores_match_pandas(spark, sf001):
     ok["unc"] = ok.error_text.fillna("").str.strip() != ""
     per = ok.groupby(["channel", "sku"]).agg(writes=("unc", "size"), unconfirmed=("unc", "sum")).reset_index()
     rate = per.groupby("channel").apply(lambda g: g.unconfirmed.sum() / g.writes.sum(), include_groups=False)
-    pairs = per.merge(base, on=["channel", "sku"], how="outer").fillna({"writes": 0, "unconfirmed": 0, "flagged": False})
+    pairs = per.merge(base, on=["channel", "sku"], how="outer").fillna({"writes": 0, "unconfirmed": 0})
     for r in pairs.itertuples():
-        f = int(bool(r.flagged))
+        f = int(r.flagged is True or r.flagged == 1)  # missing (NaN) means not flagged
         want = (r.unconfirmed + f + 10 * rate.get(r.channel, 0.0)) / (r.writes + f + 10)
         assert abs(got[(r.channel, r.sku)] - want) < 1e-9
     assert len(got) == len(pairs)
