@@ -118,8 +118,12 @@ def check_snapshot(pages: DataFrame) -> DataFrame:
     status = snapshot_status(facts)
     keys = pages.select("run_id", "channel").distinct()
     j = keys.join(status, ["run_id", "channel"], "left")
+    # a channel that landed no catalogue page still expects one (SHOPEE's count stays open)
+    expected = F.when(F.col("channel") == "SHOPEE", F.col("pages_expected")).otherwise(
+        F.coalesce(F.col("pages_expected"), F.lit(1).cast("long"))
+    )
     return j.select(
-        "run_id", "channel", "pages_expected",
+        "run_id", "channel", expected.alias("pages_expected"),
         F.coalesce(F.col("pages_ok"), F.lit(0)).cast("long").alias("pages_ok"),
         F.coalesce(F.col("complete"), F.lit(False)).alias("complete"),
     )

@@ -95,6 +95,8 @@ def evaluate(channel: str, facts: list[list]) -> tuple:
         )
         if complete and complete_at is None:
             complete_at = t
+    if expected is None and channel != "SHOPEE":
+        expected = 1  # no catalogue page landed yet: one is still expected
     first_t = rows[0][1] if rows else None
     return expected, ok, complete, complete_at, first_t
 

@@ -56,3 +56,17 @@ def test_load_snapshots_splits_reader_rows_by_completeness(spark, landed):
     assert all(r["reason"] == "incomplete_snapshot" for r in quarantined)
     keys = Counter((r["run_id"], r["channel"], r["seq"]) for r in snap.collect())
     assert all(n == 1 for n in keys.values())  # seq orders listings uniquely within a run
+
+
+def test_channel_without_catalogue_pages_expects_one(spark):
+    from tests.builders import page, write_tables
+
+    # made-up landed pages: TIKTOK landed only its warehouse list, SHOPEE only a detail record
+    pages = [
+        page(1, "TIKTOK", "warehouses", 1, {"data": {"warehouse_list": [{"warehouse_id": "W1", "warehouse_type": 1}]}}),
+        page(1, "SHOPEE", "detail", 1, {"item": {"item_id": 5, "item_sku": "A", "stock": 3}}),
+        page(1, "OPENCART", "products", 1, [{"product_id": 1, "model": "A", "quantity": 3}]),
+    ]
+    d = write_tables(spark, catalog_pages=pages)
+    got = {r["channel"]: (r["pages_expected"], r["pages_ok"], r["complete"]) for r in jobs.check_snapshot(spark, d).collect()}
+    assert got == {"TIKTOK": (1, 0, False), "SHOPEE": (None, 0, False), "OPENCART": (1, 1, True)}
