@@ -7,6 +7,7 @@ two is high enough is reported as a secret.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,14 +105,19 @@ def train_markov_ratio(labelled: DataFrame, token: str = "token", secret: str =
     cells = rows.select(F.explode(character_pairs(F.col(token))).alias("cell"), F.col(secret).alias("secret")).groupBy("cell").agg(
         F.count_if("secret").alias("yes"), F.count_if(~F.col("secret")).alias("no")
     )
-    # smoothing spreads over the 65 characters that a token can hold
-    row = F.floor(F.col("cell") / 128)
-    totals = cells.groupBy(row.alias("row")).agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
-    ratio = F.log((F.col("yes") + smoothing) / (F.col("all_yes") + 65 * smoothing)) - F.log((F.col("no") + smoothing) / (F.col("all_no") + 65 * smoothing))
-    table_ = [0.0] * (128 * 128)
-    for r in cells.withColumn("row", row).join(totals, "row").select("cell", ratio.alias("ratio")).collect():
-        table_[r["cell"]] = r["ratio"]
-    return table_
+    counts = {r["cell"]: (r["yes"], r["no"]) for r in cells.collect()}
+    after, characters = [[0] * 128, [0] * 128], [[0] * 128, [0] * 128]
+    for cell, both in counts.items():
+        for label in (0, 1):
+            after[label][cell // 128] += both[label]
+            characters[label][cell % 128] += both[label]
+
+    def log_p(cell: int, label: int) -> float:
+        # a rare transition falls back on how frequent its second character is, out of the 65 of a token
+        share = (characters[label][cell % 128] + smoothing) / (sum(characters[label]) + 65 * smoothing)
+        return math.log((counts.get(cell, (0, 0))[label] + share) / (after[label][cell // 128] + 1))
+
+    return [log_p(cell, 0) - log_p(cell, 1) for cell in range(128 * 128)]
 
 
 def secret_spans(text: Column, ratios: list[float], least: float = 12.0) -> Column:
