@@ -31,7 +31,7 @@ def _store(spark: SparkSession, state_dir: str | None, label: str) -> StateStore
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _plan(t: Tables, default: str = DEFAULT, prune: str | None = None) -> Plan:
@@ -406,7 +406,8 @@ def sync_inventory(spark, data_dir, state_dir: str | None = None, run_time: dt.d
 def cleanup_master(spark, data_dir, channel: str = DEFAULT, state_dir: str | None = None):
     t = Tables(spark, data_dir)
     return maintenance.cleanup_master(
-        t.stock_master, t.channel_listings, t.channels, _store(spark, state_dir, "cleanup_master"), channel
+        spark, t.stock_master, t.channel_listings, t.sync_batches, t.channels,
+        _store(spark, state_dir, "cleanup_master"), channel, started_at=_now(),
     )
 
 
@@ -433,6 +434,15 @@ def cross_list(spark, data_dir, state_dir: str | None = None):
     )
 
 
+def outbox_new_listings(spark, data_dir, state_dir: str | None = None):
+    """The create requests of all listings that SHOPEE lacks, written to the outbox but not sent."""
+    t = Tables(spark, data_dir)
+    b = settle.next_batch_id(t.sync_batches)
+    store = _store(spark, state_dir, "outbox_new_listings")
+    maintenance.cross_list(t.channel_listings, t.channels, t.listing_details, store, b)
+    return store.read("outbox_new_listings", b)
+
+
 # ---- streams -------------------------------------------------------------------------
 
 def stream_movement_totals(spark, data_dir, state_dir: str | None = None, max_files: int | None = None):

@@ -1,9 +1,8 @@
 """Demand forecasting from the movement journal.
 
-Runs are irregular, so sales are turned into a daily rate per run: units sold in the
-run divided by the days since the previous run started. The forecast is an
-exponentially weighted average of those rates over all committed runs, recent runs
-weighing most; a run in which a SKU sold nothing counts as a zero rate. The weighted
+Runs are irregular, so the daily rate of a SKU is its units sold divided by the time that
+passed, both weighted: what happened ``d`` days before the latest run weighs
+``(1 - alpha) ** d``. Runs in which a SKU sold nothing still add their time. The weighted
 sum is a plain per-SKU aggregate against a small per-run weight table, so it scales
 with the journal and needs no per-SKU loop.
 """
@@ -18,26 +17,33 @@ from stockflow.operators.journal import committed
 
 
 def run_weights(batches: DataFrame, alpha: float) -> DataFrame:
-    """Per committed run: its day, days since the previous run, and smoothing weight."""
-    w = Window.orderBy("started_at", "batch_id")
-    b = batches.select("batch_id", "started_at").withColumn("prev", F.lag("started_at").over(w))
-    b = b.withColumn("age", F.row_number().over(w.orderBy(F.col("started_at").desc(), F.col("batch_id").desc())) - 1)
-    span = (F.unix_seconds("started_at") - F.unix_seconds("prev")) / F.lit(86400.0)
-    return b.select(
+    """Per committed run but the first: its day, days since the previous run, and weight.
+
+    The previous run is found within the day, or else is the last one of the day before; only
+    the table of days, which the calendar bounds, is ordered as a whole.
+    """
+    runs = batches.select("batch_id", "started_at", utc_day(F.col("started_at")).alias("day"))
+    days = runs.groupBy("day").agg(F.max("started_at").alias("last"))
+    days = days.select("day", F.lag("last").over(Window.orderBy("day")).alias("day_before"))
+    within = F.lag("started_at").over(Window.partitionBy("day").orderBy("started_at", "batch_id"))
+    runs = runs.withColumn("prev", within).join(days, "day").withColumn("prev", F.coalesce("prev", "day_before"))
+    latest = batches.agg(F.max("started_at").alias("t")).first()["t"]
+    day = F.lit(86_400_000_000.0)
+    return runs.where(F.col("prev").isNotNull()).select(
         "batch_id",
-        utc_day(F.col("started_at")).alias("day"),
-        F.greatest(span, F.lit(1.0)).alias("days"),
-        F.pow(F.lit(1.0 - alpha), F.col("age")).alias("weight"),
-    ).where(F.col("prev").isNotNull())
+        "day",
+        ((F.unix_micros("started_at") - F.unix_micros("prev")) / day).alias("days"),
+        F.pow(F.lit(1.0 - alpha), (F.unix_micros(F.lit(latest)) - F.unix_micros("started_at")) / day).alias("weight"),
+    )
 
 
 def daily_demand(movements: DataFrame, batches: DataFrame, alpha: float = 0.3):
     """(rates, last_day): forecast units sold per day for each SKU that sold, and the day
-    of the latest committed run. Both are None when fewer than two runs committed."""
+    of the latest committed run. Both are None when no time passed between runs."""
     weights = run_weights(batches, alpha)
-    # one row per run: the normaliser and the last run day are two scalars
-    summary = weights.agg(F.sum("weight").alias("w"), F.max("day").alias("last_day")).first()
-    if summary["w"] is None:
+    # one row per run: the weighted time and the last run day are two scalars
+    summary = weights.agg(F.sum(F.col("weight") * F.col("days")).alias("w"), F.max("day").alias("last_day")).first()
+    if not summary["w"]:
         return None, None
     sales = (
         committed(movements.distinct(), batches)
@@ -46,7 +52,7 @@ def daily_demand(movements: DataFrame, batches: DataFrame, alpha: float = 0.3):
         .agg(F.sum(-F.col("delta")).alias("units"))
     )
     rates = sales.join(weights, "batch_id").groupBy("sku").agg(
-        (F.sum(F.col("weight") * F.col("units") / F.col("days")) / F.lit(float(summary["w"]))).alias("daily_units")
+        (F.sum(F.col("weight") * F.col("units")) / F.lit(float(summary["w"]))).alias("daily_units")
     )
     return rates, summary["last_day"]
 

@@ -59,8 +59,8 @@ def flag_streaks(baseline: DataFrame, audit: DataFrame, batches: DataFrame, delt
 
     A read-back mismatch (a write logged with success code '0' and a note) sets a pair's
     flag; a later write that comes back without one clears it. For every pair flagged in
-    the baseline: ``flagged_since`` is the batch of its last unconfirmed write (null when
-    the audit holds none), ``runs_flagged`` the committed runs from that batch on,
+    the baseline: ``flagged_since`` is the batch of the first unconfirmed write since the
+    last clearing one (else of the last; null when the audit holds none), ``runs_flagged`` the committed runs from that batch on,
     ``streak`` its unconfirmed writes since the last clearing write, and
     ``suppressed_delta`` the change its flag hides in the current snapshot (null when
     the pair is not listed or unambiguous counts are missing).
@@ -74,17 +74,18 @@ def flag_streaks(baseline: DataFrame, audit: DataFrame, batches: DataFrame, delt
         .agg(F.max(_unconfirmed(F.col("error_code"), F.col("error_text"))).alias("unconfirmed"))
     )
     history = per_batch.groupBy("channel", "sku").agg(
-        F.max(F.when(F.col("unconfirmed"), F.col("batch_id"))).alias("flagged_since"),
+        F.max(F.when(F.col("unconfirmed"), F.col("batch_id"))).alias("last_unconfirmed"),
         F.max(F.when(~F.col("unconfirmed"), F.col("batch_id"))).alias("last_cleared"),
     )
     streaks = (
         per_batch.join(history, ["channel", "sku"])
         .where(F.col("unconfirmed") & (F.col("batch_id") > F.coalesce(F.col("last_cleared"), F.lit(-(2**62)))))
         .groupBy("channel", "sku")
-        .agg(F.count("*").alias("streak"))
+        .agg(F.count("*").alias("streak"), F.min("batch_id").alias("first_unconfirmed"))
     )
     flagged = baseline.where(F.col("unreliable")).select("channel", "sku").distinct()
-    pairs = flagged.join(history, ["channel", "sku"], "left")
+    pairs = flagged.join(history, ["channel", "sku"], "left").join(streaks, ["channel", "sku"], "left")
+    pairs = pairs.withColumn("flagged_since", F.coalesce("first_unconfirmed", "last_unconfirmed"))
     # committed runs from each start batch on: a running count down the run table (one
     # row per committed run, plus one per distinct start), newest first; a start sorts
     # after a committed run of the same id, so that run counts
@@ -101,7 +102,6 @@ def flag_streaks(baseline: DataFrame, audit: DataFrame, batches: DataFrame, delt
     hidden = deltas.where(F.col("status") == "unreliable").select("channel", "sku", "suppressed_delta")
     return (
         pairs.join(runs, "flagged_since", "left")
-        .join(streaks, ["channel", "sku"], "left")
         .join(hidden, ["channel", "sku"], "left")
         .select(
             "channel", "sku", "flagged_since",

@@ -19,14 +19,23 @@ STATE_TABLES = ["stock_baseline", "stock_movements", "push_audit", "sync_batches
 
 
 def cleanup_master(
-    master: DataFrame, listings: DataFrame, channels: ChannelSet, store: StateStore, channel: str = "OPENCART"
+    spark: SparkSession, master: DataFrame, listings: DataFrame, batches: DataFrame, channels: ChannelSet,
+    store: StateStore, channel: str = "OPENCART", started_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Delete master SKUs the prune channel no longer lists; baseline rows stay.
 
+    The pruned master belongs to a batch of its own, after the newest one in ``batches`` or the
+    store, so masters that other batches saved stay readable.
     Refuses (raises, writing nothing) when the channel is disabled or lists no valid SKU.
     """
     pruned = catalog.prune_master(master, listings, channels, channel)
-    return store.write(pruned, "stock_master")
+    b = settle.next_batch_id(batches)
+    while store.exists("sync_batches", b):
+        b += 1
+    saved = store.write(pruned, "stock_master", b)
+    started_at = started_at or dt.datetime.now(dt.timezone.utc)
+    store.write(settle.record_batch(spark, batches, started_at, __version__, batch_id=b), "sync_batches", b)
+    return saved
 
 
 def bootstrap_master(listings: DataFrame, channels: ChannelSet, channel: str = "OPENCART") -> DataFrame:
@@ -99,7 +108,7 @@ def override_stock(
         "reserved", "product_ref", "variant_ref",
     )
     store.write(outbox.build_outbox(pushes, b, warehouse_id), "outbox", b)
-    started_at = started_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started_at = started_at or dt.datetime.now(dt.timezone.utc)
     store.write(settle.record_batch(spark, batches, started_at, __version__), "sync_batches", b)
     return saved
 
@@ -108,6 +117,8 @@ SHOPEE_CREATE_ENDPOINT = "/api/v1/item/add"
 # Defaults of a new SHOPEE listing: product category, parcel weight in kg.
 DEFAULT_CATEGORY_ID = 5067
 DEFAULT_WEIGHT = 0.2
+# Carrier of new SHOPEE listings.
+CARRIER = {"logistic_id": 40013, "enabled": True, "size_id": 1}
 
 
 def cross_list_requests(
@@ -136,10 +147,16 @@ def cross_list_requests(
 
 
 def outbox_new_listings(requests: DataFrame, batch_id: int, destination: str = "SHOPEE") -> DataFrame:
-    """Outbox rows (POST with a JSON body) that create the requested listings."""
+    """Outbox rows (POST with a JSON body) that create the requested listings.
+
+    Images are sent as objects with a ``url``, and every listing names the carrier. An unknown
+    price is left out.
+    """
+    images = F.transform("images", lambda u: F.struct(u.alias("url")))
+    carrier = F.struct(*(F.lit(v).alias(k) for k, v in CARRIER.items()))
     body = F.to_json(F.struct(
-        "name", "description", F.col("sku").alias("item_sku"), "price", "stock", "images",
-        "category_id", "weight",
+        "name", "description", F.col("sku").alias("item_sku"), "price", "stock", images.alias("images"),
+        "category_id", "weight", F.array(carrier).alias("logistics"),
     ))
     return requests.select(
         F.lit(batch_id).cast("long").alias("batch_id"), F.lit(destination).alias("channel"), "sku",

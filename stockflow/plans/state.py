@@ -8,8 +8,6 @@ committed, and its staged tables are reused when the run resumes.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.schemas import TABLES
@@ -47,12 +45,3 @@ class StateStore:
         if self.exists(table, batch_id):
             return self.read(table, batch_id, schema=df.schema)
         return self.write(df, table, batch_id)
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme for local checks in tests."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))

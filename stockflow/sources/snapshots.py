@@ -21,6 +21,11 @@ def _header(name: str) -> Column:
     return F.coalesce(h[name], h[name.lower()])
 
 
+def _all_skus(products):
+    """The SKUs of all products; one without ``skus`` would otherwise make the whole list null."""
+    return F.flatten(F.transform(F.filter(products, lambda p: p["skus"].isNotNull()), lambda p: p["skus"]))
+
+
 def page_facts(pages: DataFrame) -> DataFrame:
     """Small per-row facts of landed pages; bodies are dropped.
 
@@ -38,7 +43,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
     tk = F.from_json(body, tiktok.BODY)
     wc = F.from_json(body, woocommerce.BODY)
     sh = F.from_json(body, shopee.INDEX)
-    lz_skus = F.flatten(F.transform(lz["data"]["products"], lambda p: p["skus"]))
+    lz_skus = _all_skus(lz["data"]["products"])
     lz_bad = F.exists(lz_skus, lambda s: lazada.sellable_stock(s["quantity"], s["Available"])[2])
     wc_used = F.filter(wc, lambda p: valid_sku(p["sku"]) & p["stock_quantity"].isNotNull())
     expected = (
@@ -58,7 +63,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
         .when(ch == "LAZADA", F.size(lz_skus))
         .when(ch == "WOOCOMMERCE", F.size(wc_used))
         .when(ch == "SHOPEE", F.size(sh["items"]))
-        .otherwise(F.size(F.flatten(F.transform(tk["data"]["products"], lambda p: p["skus"]))))
+        .otherwise(F.size(_all_skus(tk["data"]["products"])))
     )
     use = catalog & ~F.col("failed")
     return rows.select(

@@ -2,17 +2,23 @@
 against a brute-force answer over the same rows."""
 
 import datetime as dt
+import json
 import math
 import tempfile
+import time
 import unicodedata
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockflow import jobs
+from stockflow.operators import settle
 from stockflow.operators.stats import nearest_rank_quantiles
 from stockflow.plans.state import StateStore
-from stockflow.tables import read_state
+from stockflow.schemas import TABLES
+from stockflow.sources.snapshots import page_facts
+from stockflow.tables import Tables, read_state
 from tests.builders import CHANNELS, T0, write_tables
 from tests.compare import duck
 
@@ -128,19 +134,28 @@ def demand_rates(con, alpha):
     """Daily demand per SKU by the forecast's rule, in pandas; (rates, run table)."""
     b = con.sql("SELECT batch_id, started_at FROM sync_batches").df().sort_values(["started_at", "batch_id"])
     b["prev"] = b["started_at"].shift(1)
-    b["age"] = range(len(b) - 1, -1, -1)
+    last = b["started_at"].max()
     b = b[b["prev"].notna()].copy()
-    secs = b["started_at"].map(lambda t: math.floor(t.timestamp())) - b["prev"].map(lambda t: math.floor(t.timestamp()))
-    b["days"] = (secs / 86400.0).clip(lower=1.0)
-    b["weight"] = (1.0 - alpha) ** b["age"]
+    b["days"] = (b["started_at"] - b["prev"]).dt.total_seconds() / 86400.0
+    b["weight"] = (1.0 - alpha) ** ((last - b["started_at"]).dt.total_seconds() / 86400.0)
     m = con.sql(
         "SELECT DISTINCT * FROM stock_movements WHERE batch_id IN (SELECT batch_id FROM sync_batches)"
     ).df()
     m = m[m["delta"] < 0]
     sales = m.assign(units=-m["delta"]).groupby(["sku", "batch_id"], as_index=False)["units"].sum()
     j = sales.merge(b, on="batch_id")
-    j["part"] = j["weight"] * j["units"] / j["days"]
-    return j.groupby("sku")["part"].sum() / b["weight"].sum(), b
+    j["part"] = j["weight"] * j["units"]
+    return j.groupby("sku")["part"].sum() / (b["weight"] * b["days"]).sum(), b
+
+
+def test_hourly_sales_of_one_unit_forecast_24_a_day(spark):
+    from stockflow.operators.forecast import forecast_daily_demand
+
+    start = dt.datetime(2024, 3, 1, 5, tzinfo=dt.timezone.utc)
+    runs = spark.createDataFrame([(i, start + dt.timedelta(hours=i), "1") for i in range(1, 60)], TABLES["sync_batches"])
+    sold = spark.createDataFrame([(i, "OPENCART", "A", 100 - i, 99 - i, -1) for i in range(2, 60)], TABLES["stock_movements"])
+    days = forecast_daily_demand(sold, runs, 2).collect()
+    assert [r["forecast_units"] for r in days] == pytest.approx([24.0, 24.0])
 
 
 def test_forecast_matches_pandas(spark, data_dir):
@@ -334,8 +349,8 @@ def test_flag_streaks_match_python(spark, data_dir):
     want = {}
     for ch, sku in con.sql("SELECT DISTINCT channel, sku FROM stock_baseline WHERE unreliable").fetchall():
         h = history.get((ch, sku), [])
-        since = max((b for b, u in h if u), default=None)
         cleared = max((b for b, u in h if not u), default=None)
+        since = min((b for b, u in h if u and (cleared is None or b > cleared)), default=max((b for b, u in h if u), default=None))
         streak = sum(1 for b, u in h if u and (cleared is None or b > cleared))
         n_runs = 0 if since is None else sum(1 for b in runs if b >= since)
         want[(ch, sku)] = (since, n_runs, streak, hidden.get((ch, sku)))
@@ -344,3 +359,43 @@ def test_flag_streaks_match_python(spark, data_dir):
         for r in jobs.flag_streaks(spark, data_dir).collect()
     }
     assert got == want
+
+
+def test_new_listing_requests_parse_back(spark, data_dir):
+    asked = {r["sku"]: r for r in jobs.cross_list(spark, data_dir).collect()}
+    sent = jobs.outbox_new_listings(spark, data_dir).collect()
+    assert {r["sku"] for r in sent} == set(asked) and len(sent) == len(asked)
+    for r in sent:
+        body, want = json.loads(r["body"]), asked[r["sku"]]
+        assert body["images"] == [{"url": u} for u in want["images"]]
+        assert body["logistics"] == [{"logistic_id": 40013, "enabled": True, "size_id": 1}]
+        assert (body["item_sku"], body["name"], body["description"]) == (r["sku"], want["name"], want["description"])
+        assert (body.get("price"), body["stock"], body["category_id"], body["weight"]) == (want["price"], want["stock"], 5067, 0.2)
+
+
+def test_prune_keeps_the_masters_of_earlier_batches(spark, data_dir):
+    with tempfile.TemporaryDirectory() as state:
+        first = jobs.cleanup_master(spark, data_dir, state_dir=state).count()
+        again = jobs.cleanup_master(spark, data_dir, state_dir=state)
+        b = settle.next_batch_id(Tables(spark, data_dir).sync_batches)
+        store = StateStore(spark, state)
+        assert store.read("stock_master", b).count() == store.read("stock_master", b + 1).count() == again.count() == first
+
+
+def test_a_run_starts_at_the_right_instant_in_any_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "Asia/Bangkok")
+    time.tzset()
+    try:
+        now = dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc)
+        record = settle.record_batch(spark, spark.createDataFrame([], TABLES["sync_batches"]), now, "1")
+        assert record.select(F.unix_seconds("started_at")).first()[0] == int(now.timestamp())
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_a_product_without_skus_hides_no_bad_count(spark):
+    body = json.dumps({"code": "0", "data": {"total_products": 2, "products": [
+        {"item_id": 1}, {"item_id": 2, "skus": [{"SellerSku": "A", "SkuId": 3, "quantity": "N/A", "Available": "N/A"}]}]}})
+    page = spark.createDataFrame([(1, "LAZADA", "products", 0, 200, {}, body, T0)], TABLES["catalog_pages"])
+    assert page_facts(page).first()["bad"]
