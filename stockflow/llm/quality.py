@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from stockflow.llm.common import table
+from stockflow.llm.common import saved, table
 
 #: Letters, digits and runs of other signs are words of their own.
 WORD = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
@@ -80,23 +80,13 @@ def word_places(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([np.fromiter(s, np.int32, len(s)) for s in sets])
 
 
-def fit_ordinal(
-    places: list[np.ndarray], grades: np.ndarray, least_texts: int = 5, least_shift: float = 6.0, penalty: float = 1e-5, steps: int = 300,
-) -> OrdinalModel:
+def fit_ordinal(places: list[np.ndarray], grades: np.ndarray, penalty: float = 1e-5, steps: int = 300) -> OrdinalModel:
     """Fit weights and thresholds by gradient steps scaled per weight (Adam) on the log-likelihood.
 
-    Most words say nothing about the grade, and their chance weights would add up in long texts. So a
-    word counts only if ``least_texts`` texts hold it and their mean grade is off by ``least_shift``
-    standard errors. ``penalty`` shrinks the weights.
+    ``places`` holds the places of each text's telling words; ``penalty`` shrinks their weights.
     """
-    lengths = np.array([len(p) for p in places])
-    flat = np.concatenate(places) if len(places) else np.zeros(0, int)
-    row = np.repeat(np.arange(len(places)), lengths)
-    texts = np.bincount(flat, minlength=1 << BITS)
-    shift = np.bincount(flat, ((grades - grades.mean()) / max(grades.std(), 1e-9))[row], minlength=1 << BITS)
-    kept = ((texts >= least_texts) & (np.abs(shift) >= least_shift * np.sqrt(texts)))[flat]
-    used, column = np.unique(flat[kept], return_inverse=True)
-    row = row[kept]
+    row = np.repeat(np.arange(len(places)), [len(p) for p in places])
+    used, column = np.unique(np.concatenate([np.zeros(0, np.int64), *places]).astype(np.int64), return_inverse=True)
     top = int(grades.max())
     share = 1 / len(grades)
     # thresholds are a first one and positive gaps, so they stay in order
@@ -127,20 +117,32 @@ def fit_ordinal(
     return OrdinalModel(weights, values[len(used)] + np.concatenate([[0], np.cumsum(np.exp(values[len(used) + 1:]))]))
 
 
-def train_quality(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text: str = "text", grade: str = "grade", max_rows: int = 20_000) -> OrdinalModel:
+def train_quality(
+    docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text: str = "text", grade: str = "grade", max_rows: int = 20_000,
+    least_texts: int = 5, least_shift: float = 6.0,
+) -> OrdinalModel:
     """Fit the model on rated documents.
 
     ``ratings`` holds ``key`` and ``grade``, 0 for the worst. Of more than ``max_rows`` ratings those
     whose keys have the smallest hashes are used; ratings with a null in either column are left out.
+
+    Most words say nothing about the grade, and their chance weights would add up in long texts. So a
+    word counts only if ``least_texts`` rated texts hold it and their mean grade is off by
+    ``least_shift`` standard errors. Spark counts that; only the telling words reach the driver.
     """
     rated = ratings.select(F.col(key).alias("key"), F.col(grade).cast("int").alias("grade")).where("key is not null and grade is not null")
     rated = rated.orderBy(F.xxhash64("key"), "key", "grade").limit(max_rows)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(rated), "key")
-    found = rows.select("grade", word_places("text").alias("places")).toPandas()
-    grades = found["grade"].to_numpy(np.int64)
-    if not len(grades) or grades.max() == 0:
-        raise ValueError("the ratings must hold at least one document with a grade above 0")
-    return fit_ordinal(list(found["places"]), grades)
+    rows = saved(rows.select("grade", word_places("text").alias("places")), "rated-words")
+    mean, spread = rows.agg(F.avg("grade"), F.stddev_pop("grade")).first()
+    if not spread:
+        raise ValueError("the ratings must hold documents of at least two grades")
+    words = rows.select("grade", F.explode("places").alias("place")).groupBy("place").agg(F.count("*").alias("n"), F.sum("grade").alias("sum"))
+    shift = F.abs(F.col("sum") - F.col("n") * mean) / (spread * F.sqrt("n"))
+    telling = words.where((F.col("n") >= least_texts) & (shift >= least_shift)).select("place").collect()
+    constant = F.split(F.lit(",".join(str(r["place"]) for r in telling) or "-1"), ",").cast("array<int>")
+    found = rows.select("grade", F.array_intersect("places", constant).alias("places")).toPandas()
+    return fit_ordinal(list(found["places"]), found["grade"].to_numpy(np.int64))
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, text: str = "text", good: int | None = None, least: float = 0.5) -> DataFrame:
