@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow import __version__
-from stockflow.operators import catalog, forecast, history, journal, outbox, reconcile, reports, settle
+from stockflow.operators import catalog, forecast, history, journal, outbox, reconcile, reports, runs, settle
 from stockflow.operators.reconcile import Plan
-from stockflow.plans import maintenance, sync
+from stockflow.plans import landed, maintenance, new_listings, sync
 from stockflow.plans.state import StateStore
 from stockflow.session import new_work_dir
 from stockflow.sources import lazada, opencart, pages, shopee, snapshots, tiktok, woocommerce
@@ -92,6 +92,19 @@ def load_snapshots(spark, data_dir, state_dir: str | None = None):
     return store.write(snap, "snapshot_listings")
 
 
+def reserved_units(spark, data_dir):
+    """Units that open orders hold per LAZADA SKU and landed run, and how they moved."""
+    return runs.reserved_units(Tables(spark, data_dir).snapshot_pages)
+
+
+def listing_churn(spark, data_dir, state_dir: str | None = None):
+    """SKUs that appeared or disappeared between a channel's successive whole catalogues."""
+    landed_pages = Tables(spark, data_dir).snapshot_pages
+    # the parsed SKUs are compared in both directions, so they are saved once
+    listed = _store(spark, state_dir, "listing_churn").write(runs.listed_skus(landed_pages), "listed_skus")
+    return runs.listing_churn(runs.whole_catalogues(landed_pages), listed)
+
+
 # ---- catalogue -----------------------------------------------------------------------
 
 def resolve_duplicates(spark, data_dir):
@@ -241,27 +254,28 @@ def record_batch(spark, data_dir, started_at: dt.datetime | None = None,
 
 # ---- outbox --------------------------------------------------------------------------
 
-def _outbox(spark, data_dir, encoder, state_dir=None, **kw):
+def _outbox(spark, data_dir, channel: str, state_dir: str | None = None, warehouse_id: str | None = None):
+    """Request rows of the next run's writes to one channel."""
     t = Tables(spark, data_dir)
     b = settle.next_batch_id(t.sync_batches)
-    rows = encoder(_checked_plan(t).pushes, b, **kw)
-    return _store(spark, state_dir, "outbox").write(rows, "outbox", b)
+    pushes = _checked_plan(t).pushes.where(F.col("channel") == channel)
+    return _store(spark, state_dir, "outbox").write(outbox.build_outbox(pushes, b, warehouse_id), "outbox", b)
 
 
 def outbox_opencart(spark, data_dir, state_dir: str | None = None):
-    return _outbox(spark, data_dir, outbox.outbox_opencart, state_dir)
+    return _outbox(spark, data_dir, "OPENCART", state_dir)
 
 
 def outbox_lazada(spark, data_dir, state_dir: str | None = None):
-    return _outbox(spark, data_dir, outbox.outbox_lazada, state_dir)
+    return _outbox(spark, data_dir, "LAZADA", state_dir)
 
 
 def outbox_shopee(spark, data_dir, state_dir: str | None = None):
-    return _outbox(spark, data_dir, outbox.outbox_shopee, state_dir)
+    return _outbox(spark, data_dir, "SHOPEE", state_dir)
 
 
 def outbox_woocommerce(spark, data_dir, state_dir: str | None = None):
-    return _outbox(spark, data_dir, outbox.outbox_woocommerce, state_dir)
+    return _outbox(spark, data_dir, "WOOCOMMERCE", state_dir)
 
 
 def latest_warehouse(spark, data_dir) -> str | None:
@@ -273,7 +287,7 @@ def latest_warehouse(spark, data_dir) -> str | None:
 
 def outbox_tiktok(spark, data_dir, warehouse_id: str | None = None, state_dir: str | None = None):
     wid = warehouse_id if warehouse_id is not None else latest_warehouse(spark, data_dir)
-    return _outbox(spark, data_dir, outbox.outbox_tiktok, state_dir, warehouse_id=wid)
+    return _outbox(spark, data_dir, "TIKTOK", state_dir, wid)
 
 
 # ---- reports -------------------------------------------------------------------------
@@ -371,21 +385,26 @@ def journal_vs_master(spark, data_dir):
     return history.journal_vs_master(t.stock_master, t.stock_movements, t.sync_batches)
 
 
-def restore_to_batch(spark, data_dir, batch_id: int | None = None, state_dir: str | None = None):
+def oversold_units(spark, data_dir):
+    """Units sold beyond the agreed count, per SKU and committed batch."""
+    t = Tables(spark, data_dir)
+    return history.oversold_units(t.stock_master, t.stock_movements, t.sync_batches)
+
+
+def restore_to_batch(spark, data_dir, batch_id: int | None = None, state_dir: str | None = None, send=None):
     """Reset counts to their value as of ``batch_id`` (default: the previous committed run).
 
-    The restored counts become operator overrides: master takes them under a new
-    batch, and every channel listing a restored SKU gets a write.
+    Master takes the counts under a new batch, and every channel listing a restored SKU gets a write.
     """
     t = Tables(spark, data_dir)
+    store = _store(spark, state_dir, "restore_to_batch")
     if batch_id is None:
-        ids = t.sync_batches.select("batch_id").orderBy(F.col("batch_id").desc()).limit(2).collect()
+        known = store.current(t.stock_master, t.stock_baseline, t.sync_batches).batches.distinct()
+        ids = known.orderBy(F.col("batch_id").desc()).limit(2).collect()
         batch_id = int(ids[-1]["batch_id"]) if ids else 0
-    counts = history.counts_as_of(t.stock_master, t.stock_movements, t.sync_batches, batch_id)
-    restored = counts.where(F.col("source") == "journal").select("sku", "stock")
-    store = _store(spark, state_dir, "restore_to_batch")
-    return maintenance.override_stock(
-        spark, restored, t.stock_master, t.channel_listings, t.sync_batches, t.channels, store
+    return maintenance.restore_to_batch(
+        t.stock_master, t.stock_baseline, t.stock_movements, t.channel_listings, t.sync_batches, t.channels, store,
+        batch_id, send=send, warehouse_id=latest_warehouse(spark, data_dir),
     )
 
 
@@ -403,14 +422,40 @@ def sync_inventory(spark, data_dir, state_dir: str | None = None, run_time: dt.d
     )
 
 
-def cleanup_master(spark, data_dir, channel: str = DEFAULT, state_dir: str | None = None):
+def sync_landed_run(spark, data_dir, run_id: int | None = None, state_dir: str | None = None,
+                    run_time: dt.datetime | None = None, send=None):
+    """One reconciliation run from the landed pages of ``run_id`` (default: the newest whole run)."""
+    t = Tables(spark, data_dir)
+    return landed.sync_landed_run(
+        spark, t.snapshot_pages, t.stock_master, t.stock_baseline, t.sync_batches, t.channels,
+        _store(spark, state_dir, "sync_landed_run"), run_id, receipts=t.push_receipts, send=send, run_time=run_time,
+    )
+
+
+def rebuild_state(spark, data_dir, state_dir: str | None = None):
+    """Every SKU's count after each whole landed run, applied in order from an empty state."""
+    t = Tables(spark, data_dir)
+    return landed.rebuild_state(spark, t.snapshot_pages, t.channels, _store(spark, state_dir, "rebuild_state"))
+
+
+def _prune(spark, data_dir, channel, state_dir, drop_baseline: bool):
     t = Tables(spark, data_dir)
     return maintenance.cleanup_master(
-        spark, t.stock_master, t.channel_listings, t.sync_batches, t.channels,
-        _store(spark, state_dir, "cleanup_master"), channel, started_at=_now(),
+        t.stock_master, t.stock_baseline, t.channel_listings, t.sync_batches, t.channels,
+        _store(spark, state_dir, "prune"), channel, started_at=_now(), drop_baseline=drop_baseline,
     )
 
 
+def cleanup_master(spark, data_dir, channel: str = DEFAULT, state_dir: str | None = None):
+    """Master without the SKUs that the prune channel no longer lists."""
+    return _prune(spark, data_dir, channel, state_dir, drop_baseline=False)[0]
+
+
+def prune_baseline(spark, data_dir, channel: str = DEFAULT, state_dir: str | None = None):
+    """The last known counts after a prune that deletes those of the pruned SKUs too."""
+    return _prune(spark, data_dir, channel, state_dir, drop_baseline=True)[1]
+
+
 def bootstrap_state(spark, data_dir, channel: str = DEFAULT, state_dir: str | None = None):
     t = Tables(spark, data_dir)
     return maintenance.bootstrap_state(
@@ -418,18 +463,29 @@ def bootstrap_state(spark, data_dir, channel: str = DEFAULT, state_dir: str | No
     )
 
 
-def apply_overrides(spark, data_dir, state_dir: str | None = None):
+def _override(spark, data_dir, state_dir, send):
     t = Tables(spark, data_dir)
     return maintenance.override_stock(
-        spark, t.stock_overrides, t.stock_master, t.channel_listings, t.sync_batches, t.channels,
-        _store(spark, state_dir, "apply_overrides"), warehouse_id=latest_warehouse(spark, data_dir),
+        t.stock_overrides, t.stock_master, t.stock_baseline, t.channel_listings, t.sync_batches, t.channels,
+        _store(spark, state_dir, "override"), receipts=t.push_receipts, send=send,
+        warehouse_id=latest_warehouse(spark, data_dir),
     )
 
 
+def apply_overrides(spark, data_dir, state_dir: str | None = None, send=None):
+    """Master with the operator's counts forced in."""
+    return _override(spark, data_dir, state_dir, send)[0]
+
+
+def settle_overrides(spark, data_dir, state_dir: str | None = None, send=None):
+    """The last known counts after the operator's counts were written to the channels."""
+    return _override(spark, data_dir, state_dir, send)[1]
+
+
 def cross_list(spark, data_dir, state_dir: str | None = None):
     t = Tables(spark, data_dir)
     b = settle.next_batch_id(t.sync_batches)
-    return maintenance.cross_list(
+    return new_listings.cross_list(
         t.channel_listings, t.channels, t.listing_details, _store(spark, state_dir, "cross_list"), b
     )
 
@@ -439,7 +495,7 @@ def outbox_new_listings(spark, data_dir, state_dir: str | None = None):
     t = Tables(spark, data_dir)
     b = settle.next_batch_id(t.sync_batches)
     store = _store(spark, state_dir, "outbox_new_listings")
-    maintenance.cross_list(t.channel_listings, t.channels, t.listing_details, store, b)
+    new_listings.cross_list(t.channel_listings, t.channels, t.listing_details, store, b)
     return store.read("outbox_new_listings", b)
 
 
@@ -501,13 +557,5 @@ def deliver_outbox(spark, data_dir, send, state_dir: str | None = None, partitio
     t = Tables(spark, data_dir)
     b = settle.next_batch_id(t.sync_batches)
     store = _store(spark, state_dir, "deliver_outbox")
-    box = store.write_once(outbox.build_outbox(_checked_plan(t).pushes, b, latest_warehouse(spark, data_dir)), "outbox", b)
-    todo = box
-    if store.exists("push_receipts", b):
-        todo = box.join(store.read("push_receipts", b, schema=outbox.RECEIPT_SCHEMA).select("channel", "sku"),
-                        ["channel", "sku"], "left_anti")
-    if prepare is not None:
-        todo = prepare(todo)
-    sent = outbox.deliver_outbox(todo, send, partitions, retries, pause)
-    store.write(sent, "push_receipts", b, mode="append")
-    return store.read("push_receipts", b, schema=outbox.RECEIPT_SCHEMA)
+    box = sync.write_outbox(_checked_plan(t).pushes, store, b, latest_warehouse(spark, data_dir))
+    return sync.deliver(box, send, store, b, partitions, retries, pause, prepare)

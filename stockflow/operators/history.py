@@ -55,22 +55,28 @@ def journal_vs_master(master: DataFrame, movements: DataFrame, batches: DataFram
     """
     replayed = replay_movements(master, movements, batches)
     last = replayed.groupBy("sku").agg(
-        F.max_by("stock", "batch_id").alias("replayed_stock"),
-        F.max("batch_id").alias("replayed_to_batch"),
-        F.count("*").alias("later_batches"),
+        F.max("batch_id").alias("last_batch_id"), F.max_by("stock", "batch_id").alias("replayed_stock")
     )
-    return (
-        master.join(last, "sku")
-        .where(F.col("stock") != F.col("replayed_stock"))
-        .select(
-            "sku",
-            F.col("stock").alias("master_stock"),
-            F.col("batch_id").alias("master_batch_id"),
-            "replayed_stock",
-            "replayed_to_batch",
-            "later_batches",
-            (F.col("replayed_stock") - F.col("stock")).alias("difference"),
-        )
+    return master.join(last, "sku").where(F.col("stock") != F.col("replayed_stock")).select(
+        "sku", F.col("stock").alias("master_stock"), F.col("batch_id").alias("master_batch_id"), "last_batch_id",
+        "replayed_stock", (F.col("replayed_stock") - F.col("stock")).alias("difference"),
+    )
+
+
+def oversold_units(master: DataFrame, movements: DataFrame, batches: DataFrame) -> DataFrame:
+    """Units sold beyond the agreed count, per SKU and batch: orders that cannot be filled.
+
+    The zero floor of the merge hides them. ``available`` is the count before the batch.
+    """
+    replayed = replay_movements(master, movements, batches)
+    before = F.lag("stock").over(Window.partitionBy("sku").orderBy("batch_id"))
+    opening = master.select("sku", F.col("stock").alias("opening"))
+    counts = replayed.withColumn("before", before).join(opening, "sku").select(
+        "sku", "batch_id", F.greatest(F.coalesce("before", "opening"), F.lit(0)).alias("available"), "net_delta"
+    )
+    short = -(F.col("available") + F.col("net_delta"))
+    return counts.where(short > 0).join(batches.select("batch_id", "started_at"), "batch_id").select(
+        "sku", "batch_id", "started_at", "available", "net_delta", short.alias("oversold_units")
     )
 
 
@@ -96,8 +102,8 @@ def counts_as_of(
 # ---- reference SQL (DuckDB) ------------------------------------------------------------
 
 # Step-by-step recursion over each SKU's batches, as a check of the closed form.
-REPLAY_MOVEMENTS_SQL = """
-WITH RECURSIVE
+REPLAY_CTE = """
+RECURSIVE
 m AS (SELECT DISTINCT * FROM stock_movements WHERE batch_id IN (SELECT batch_id FROM sync_batches)),
 nets AS (
   SELECT m.sku, m.batch_id, CAST(sum(m.delta) AS BIGINT) AS net_delta
@@ -110,5 +116,21 @@ walk AS (
   UNION ALL
   SELECT s.sku, s.batch_id, s.net_delta, s.i, CAST(greatest(0, w.stock + s.net_delta) AS BIGINT)
   FROM walk w JOIN steps s ON s.sku = w.sku AND s.i = w.i + 1)
-SELECT sku, batch_id, net_delta, stock FROM walk
+"""
+
+REPLAY_MOVEMENTS_SQL = "WITH " + REPLAY_CTE + "SELECT sku, batch_id, net_delta, stock FROM walk"
+
+JOURNAL_VS_MASTER_SQL = "WITH " + REPLAY_CTE + """
+SELECT m.sku, m.stock AS master_stock, m.batch_id AS master_batch_id, w.batch_id AS last_batch_id,
+       w.stock AS replayed_stock, w.stock - m.stock AS difference
+FROM stock_master m JOIN walk w ON w.sku = m.sku
+WHERE w.i = (SELECT max(i) FROM walk x WHERE x.sku = m.sku) AND w.stock <> m.stock
+"""
+
+OVERSOLD_UNITS_SQL = "WITH " + REPLAY_CTE + """
+SELECT w.sku, w.batch_id, b.started_at, greatest(coalesce(p.stock, m.stock), 0) AS available, w.net_delta,
+       -(greatest(coalesce(p.stock, m.stock), 0) + w.net_delta) AS oversold_units
+FROM walk w JOIN stock_master m ON m.sku = w.sku JOIN sync_batches b ON b.batch_id = w.batch_id
+LEFT JOIN walk p ON p.sku = w.sku AND p.i = w.i - 1
+WHERE greatest(coalesce(p.stock, m.stock), 0) + w.net_delta < 0
 """

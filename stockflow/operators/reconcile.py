@@ -146,14 +146,13 @@ def plan_pushes(deltas: DataFrame, target_frame: DataFrame) -> DataFrame:
     Pairs with no, conflicting or unreliable baselines are written too; ambiguous pairs
     and unlisted pairs never are.
     """
-    t = target_frame.select("sku", "target")
-    return (
-        deltas.where(~F.col("ambiguous"))
-        .join(t, "sku")
-        .where(F.col("observed_stock") != F.col("target"))
-        .select(
-            "channel", "sku", "observed_stock", "target", "reserved", "product_ref", "variant_ref"
-        )
+    return pushes_of(deltas.join(target_frame.select("sku", "target"), "sku"))
+
+
+def pushes_of(pairs: DataFrame) -> DataFrame:
+    """The stock writes among pairs that already carry their SKU's target."""
+    return pairs.where(~F.col("ambiguous") & (F.col("observed_stock") != F.col("target"))).select(
+        "channel", "sku", "observed_stock", "target", "reserved", "product_ref", "variant_ref"
     )
 
 

@@ -130,11 +130,16 @@ def upsert_baseline(
     baseline: DataFrame,
     batch_id: int,
 ) -> DataFrame:
-    """New baseline after a run: refreshed pairs replace their rows, the rest stay.
+    """New baseline after a run: pairs of SKUs with a target replace their rows, the rest stay."""
+    return settle_baseline(deltas.join(target_frame.select("sku", "target"), "sku"), confirmed, baseline, batch_id)
 
-    Refreshed pairs are the listed, unambiguous pairs of SKUs with a target.
+
+def settle_baseline(pairs: DataFrame, confirmed: DataFrame, baseline: DataFrame, batch_id: int) -> DataFrame:
+    """New baseline from pairs that carry their SKU's target (null: the pair is not refreshed).
+
+    Ambiguous pairs are not refreshed either; other baseline rows stay, exact repeats once.
     """
-    refreshed = deltas.where(~F.col("ambiguous")).join(target_frame.select("sku", "target"), "sku")
+    refreshed = pairs.where(~F.col("ambiguous") & F.col("target").isNotNull())
     out = confirmed.select("channel", "sku", "outcome")
     j = refreshed.join(out, ["channel", "sku"], "left")
     obs, tgt, o = F.col("observed_stock"), F.col("target"), F.col("outcome")

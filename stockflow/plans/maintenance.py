@@ -1,4 +1,4 @@
-"""Maintenance jobs: prune, bootstrap, operator overrides, restore, cross-listing."""
+"""Maintenance jobs: prune, bootstrap, operator overrides, restore."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from stockflow import __version__
 from stockflow.functions import valid_sku
-from stockflow.operators import catalog, outbox, settle
+from stockflow.operators import catalog, history, outbox, reconcile, settle
 from stockflow.operators.catalog import resolve_duplicates
-from stockflow.plans.state import StateStore
+from stockflow.plans import sync
+from stockflow.plans.state import Current, StateStore, fingerprint
 from stockflow.schemas import TABLES
 from stockflow.tables import ChannelSet
 
@@ -19,23 +20,26 @@ STATE_TABLES = ["stock_baseline", "stock_movements", "push_audit", "sync_batches
 
 
 def cleanup_master(
-    spark: SparkSession, master: DataFrame, listings: DataFrame, batches: DataFrame, channels: ChannelSet,
-    store: StateStore, channel: str = "OPENCART", started_at: dt.datetime | None = None,
-) -> DataFrame:
-    """Delete master SKUs the prune channel no longer lists; baseline rows stay.
+    master: DataFrame, baseline: DataFrame, listings: DataFrame, batches: DataFrame, channels: ChannelSet,
+    store: StateStore, channel: str = "OPENCART", started_at: dt.datetime | None = None, drop_baseline: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Delete master SKUs the prune channel no longer lists; return the new (master, baseline).
 
-    The pruned master belongs to a batch of its own, after the newest one in ``batches`` or the
-    store, so masters that other batches saved stay readable.
+    With ``drop_baseline`` the last known counts of the deleted SKUs go too, on every channel,
+    so that a SKU that comes back is not counted twice. Otherwise baseline rows stay.
     Refuses (raises, writing nothing) when the channel is disabled or lists no valid SKU.
     """
-    pruned = catalog.prune_master(master, listings, channels, channel)
-    b = settle.next_batch_id(batches)
-    while store.exists("sync_batches", b):
-        b += 1
-    saved = store.write(pruned, "stock_master", b)
-    started_at = started_at or dt.datetime.now(dt.timezone.utc)
-    store.write(settle.record_batch(spark, batches, started_at, __version__, batch_id=b), "sync_batches", b)
-    return saved
+    catalog.require_listed(listings, channels, channel)
+    now = store.current(master, baseline, batches)
+    b = store.open_batch(now.last_batch, f"prune {channel} {drop_baseline}")
+    kept = now.baseline
+    if drop_baseline:
+        stale = now.master.join(catalog.listed_skus(listings, channel), "sku", "left_anti")
+        kept = kept.distinct().join(stale.select("sku"), "sku", "left_anti").select(*now.baseline.columns)
+    pruned = store.write(catalog.prune_master(now.master, listings, channels, channel, checked=True), "stock_master", b)
+    kept = store.write(kept, "stock_baseline", b)
+    store.commit(b, started_at, __version__)
+    return pruned, kept
 
 
 def bootstrap_master(listings: DataFrame, channels: ChannelSet, channel: str = "OPENCART") -> DataFrame:
@@ -55,11 +59,18 @@ def bootstrap_master(listings: DataFrame, channels: ChannelSet, channel: str = "
 def bootstrap_state(
     spark: SparkSession, listings: DataFrame, channels: ChannelSet, store: StateStore, channel: str = "OPENCART"
 ) -> DataFrame:
-    """Start state afresh: empty baseline, journal, audit and batch tables; new master."""
+    """Start state afresh: empty baseline, journal, audit and batch tables; new master.
+
+    In a folder that holds earlier batches the fresh state follows them, and they stay readable.
+    """
     master = bootstrap_master(listings, channels, channel)
-    for name in STATE_TABLES:
-        store.write(spark.createDataFrame([], TABLES[name]), name)
-    return store.write(master, "stock_master")
+    b = store.open_batch(max(store.committed(), default=0), f"bootstrap {channel}")
+    for name in STATE_TABLES[:-1]:
+        store.write(spark.createDataFrame([], TABLES[name]), name, b)
+    saved = store.write(master, "stock_master", b)
+    store.write(spark.createDataFrame([(channel,)], "channel string"), "bootstrap_source", b)
+    store.write(spark.createDataFrame([], TABLES["sync_batches"]), "sync_batches", b)  # last: this commits
+    return saved
 
 
 def override_targets(overrides: DataFrame, master: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -79,99 +90,73 @@ def override_targets(overrides: DataFrame, master: DataFrame) -> tuple[DataFrame
 
 
 def override_stock(
-    spark: SparkSession,
-    overrides: DataFrame,
-    master: DataFrame,
-    listings: DataFrame,
-    batches: DataFrame,
-    channels: ChannelSet,
-    store: StateStore,
-    started_at: dt.datetime | None = None,
-    warehouse_id: str | None = None,
-) -> DataFrame:
-    """Force operator counts into master (no floor) and write the matching outbox.
+    overrides: DataFrame, master: DataFrame, baseline: DataFrame, listings: DataFrame, batches: DataFrame,
+    channels: ChannelSet, store: StateStore, receipts: DataFrame | None = None, send=None,
+    started_at: dt.datetime | None = None, warehouse_id: str | None = None, tasks: int = 8,
+) -> tuple[DataFrame, DataFrame]:
+    """Force operator counts into master, write them to the channels, and settle what these now hold.
 
-    The override opens a batch of its own. Pending channel deltas are discarded: each
-    overridden SKU is written to every channel that lists it unambiguously, and the
-    settle step later sets those baselines to the override where the write succeeds.
+    Returns the new (master, baseline). Only SKUs that master holds can be overridden.
     """
-    b = settle.next_batch_id(batches)
-    accepted, rejected = override_targets(overrides, master)
-    accepted = store.write(accepted, "override_accepted", b)
-    store.write(rejected, "override_rejected", b)
-    # accepted SKUs are all known to master, so the upsert adds no row
-    new_master = settle.upsert_master(master, accepted, b)
-    saved = store.write(new_master, "stock_master", b)
-    resolved = resolve_duplicates(listings, channels, count_listings=False).where(~F.col("ambiguous"))
-    pushes = resolved.join(accepted, "sku").select(
-        "channel", "sku", F.col("stock").alias("observed_stock"), "target",
-        "reserved", "product_ref", "variant_ref",
+    now = store.current(master, baseline, batches)
+    accepted, rejected = override_targets(overrides, now.master)
+    b = store.open_batch(now.last_batch, f"override {fingerprint(overrides)}")
+    store.write_once(rejected, "override_rejected", b)
+    return force_counts(
+        accepted, now, b, listings, channels, store, receipts, send, started_at, warehouse_id, tasks
     )
-    store.write(outbox.build_outbox(pushes, b, warehouse_id), "outbox", b)
-    started_at = started_at or dt.datetime.now(dt.timezone.utc)
-    store.write(settle.record_batch(spark, batches, started_at, __version__), "sync_batches", b)
-    return saved
-
 
-SHOPEE_CREATE_ENDPOINT = "/api/v1/item/add"
-# Defaults of a new SHOPEE listing: product category, parcel weight in kg.
-DEFAULT_CATEGORY_ID = 5067
-DEFAULT_WEIGHT = 0.2
-# Carrier of new SHOPEE listings.
-CARRIER = {"logistic_id": 40013, "enabled": True, "size_id": 1}
 
+def force_counts(
+    forced: DataFrame, now: Current, b: int, listings: DataFrame, channels: ChannelSet, store: StateStore,
+    receipts: DataFrame | None, send, started_at: dt.datetime | None, warehouse_id: str | None, tasks: int = 8,
+) -> tuple[DataFrame, DataFrame]:
+    """Set the ``forced`` SKUs to their ``target`` (no floor) in a batch of their own.
 
-def cross_list_requests(
-    listings: DataFrame, channels: ChannelSet, details: DataFrame,
-    source: str = "LAZADA", destination: str = "SHOPEE",
-) -> DataFrame:
-    """New-listing requests for SKUs live on ``source`` and absent from ``destination``.
-
-    SKUs without supplied attributes get no request; SKUs ambiguous on the source are
-    skipped. Image URLs starting with '//' get an 'https:' prefix.
+    Pending channel deltas are discarded: every channel that lists a forced SKU unambiguously
+    gets a write, and its baseline follows the write's outcome, so that the next run does not
+    take the forced count for sales or restocks. Receipts come from ``send``, else from
+    ``receipts`` (recorded results of a batch not committed); a write without one is unknown.
     """
-    gaps = catalog.listing_gaps(listings, source, destination).select("sku")
-    on_source = listings.where(F.col("channel") == source)
-    src = resolve_duplicates(on_source, channels, count_listings=False).where(~F.col("ambiguous"))
-    j = gaps.join(src.select("sku", "stock"), "sku").join(details, "sku")
-    images = F.transform(
-        F.coalesce(F.col("images"), F.array().cast("array<string>")),
-        lambda u: F.when(u.startswith("//"), F.concat(F.lit("https:"), u)).otherwise(u),
-    )
-    return j.select(
-        "sku", "name", F.coalesce(F.col("description"), F.lit("")).alias("description"), "price",
-        F.col("stock").cast("long").alias("stock"), images.alias("images"),
-        F.lit(DEFAULT_CATEGORY_ID).cast("long").alias("category_id"),
-        F.lit(DEFAULT_WEIGHT).alias("weight"), F.lit(SHOPEE_CREATE_ENDPOINT).alias("endpoint"),
-    )
-
-
-def outbox_new_listings(requests: DataFrame, batch_id: int, destination: str = "SHOPEE") -> DataFrame:
-    """Outbox rows (POST with a JSON body) that create the requested listings.
+    outbox.require_requests(channels)
+    forced = store.write_once(forced, "forced_counts", b)
+    saved = store.write_once(settle.upsert_master(now.master, forced, b), "stock_master", b)
+    of_forced = listings.join(forced.select("sku"), "sku", "left_semi")
+    deltas = reconcile.stock_deltas(resolve_duplicates(of_forced, channels, count_listings=False), now.baseline)
+    pairs = store.write_once(deltas.join(forced, "sku"), "plan", b)
+    every_pair = pairs.where(~F.col("ambiguous"))
+    box = sync.write_outbox(every_pair, store, b, warehouse_id)
+    if send is not None:
+        receipts = sync.deliver(box, send, store, b, tasks)
+    elif receipts is None:
+        receipts = box.sparkSession.createDataFrame([], TABLES["push_receipts"])
+    confirmed = settle.confirm_pushes(reconcile.pushes_of(pairs), settle.open_receipts(receipts, now.batches))
+    settled = store.write_once(settle.settle_baseline(pairs, confirmed, now.baseline, b), "stock_baseline", b)
+    store.write_once(settle.log_pushes(confirmed, b, started_at or dt.datetime.now(dt.timezone.utc)), "push_audit", b)
+    store.commit(b, started_at, __version__)
+    return saved, settled
+
+
+def restore_to_batch(
+    master: DataFrame, baseline: DataFrame, movements: DataFrame, listings: DataFrame, batches: DataFrame,
+    channels: ChannelSet, store: StateStore, batch_id: int, receipts: DataFrame | None = None, send=None,
+    warehouse_id: str | None = None, tasks: int = 8,
+) -> DataFrame:
+    """Reset every SKU's count to its value as of ``batch_id``, and write it to the channels.
 
-    Images are sent as objects with a ``url``, and every listing names the carrier. An unknown
-    price is left out.
+    The master saved with that batch gives the counts, SKUs deleted since included. Where none
+    was saved, the journal gives those it can tell (see :func:`history.counts_as_of`). SKUs
+    without a count at that time keep theirs.
     """
-    images = F.transform("images", lambda u: F.struct(u.alias("url")))
-    carrier = F.struct(*(F.lit(v).alias(k) for k, v in CARRIER.items()))
-    body = F.to_json(F.struct(
-        "name", "description", F.col("sku").alias("item_sku"), "price", "stock", images.alias("images"),
-        "category_id", "weight", F.array(carrier).alias("logistics"),
-    ))
-    return requests.select(
-        F.lit(batch_id).cast("long").alias("batch_id"), F.lit(destination).alias("channel"), "sku",
-        F.lit("POST").alias("method"), "endpoint", body.alias("body"),
-    )
-
-
-def cross_list(
-    listings: DataFrame, channels: ChannelSet, details: DataFrame, store: StateStore, batch_id: int,
-    source: str = "LAZADA", destination: str = "SHOPEE",
-) -> DataFrame:
-    """Write new-listing requests to the outbox; they are not sent by default."""
-    req = store.write(cross_list_requests(listings, channels, details, source, destination), "listing_requests", batch_id)
-    store.write(outbox_new_listings(req, batch_id, destination), "outbox_new_listings", batch_id)
-    return req
+    now = store.current(master, baseline, batches)
+    if batch_id in store.committed():
+        then = store.read("stock_master", batch_id)
+    else:
+        known = history.counts_as_of(now.master, movements, batches, batch_id)
+        then = known.where(F.col("source") == "journal")
+    b = store.open_batch(now.last_batch, f"restore {batch_id}")
+    then = then.select("sku", F.col("stock").alias("target"))
+    return force_counts(then, now, b, listings, channels, store, receipts, send, None, warehouse_id, tasks)[0]
 
 
 # ---- reference SQL (DuckDB) ------------------------------------------------------------
@@ -192,16 +177,37 @@ SELECT m.sku, coalesce(o.stock, m.stock) AS stock,
 FROM stock_master m LEFT JOIN o ON m.sku = o.sku
 """
 
-CROSS_LIST_SQL = """
-WITH lz AS (
-  SELECT sku, count(DISTINCT seq) AS n, min(stock) AS stock FROM (
-    SELECT DISTINCT * FROM channel_listings WHERE channel = 'LAZADA' AND sku IS NOT NULL AND sku <> '')
-  GROUP BY sku),
-gaps AS (
-  SELECT * FROM lz WHERE n = 1 AND sku NOT IN (
-    SELECT sku FROM channel_listings WHERE channel = 'SHOPEE' AND sku IS NOT NULL AND sku <> ''))
-SELECT g.sku, d.name, coalesce(d.description, '') AS description, d.price, g.stock,
-       list_transform(coalesce(d.images, []), lambda u: CASE WHEN starts_with(u, '//') THEN 'https:' || u ELSE u END) AS images,
-       CAST(5067 AS BIGINT) AS category_id, 0.2 AS weight, '/api/v1/item/add' AS endpoint
-FROM gaps g JOIN listing_details d ON g.sku = d.sku
+# Last known counts after the override; its writes are those of pairs whose count differs.
+SETTLE_OVERRIDES_SQL = "WITH " + reconcile.DELTAS_CTE + """,
+o AS (
+  SELECT sku, min(stock) AS target FROM stock_overrides
+  WHERE sku IN (SELECT sku FROM stock_master) GROUP BY sku HAVING count(DISTINCT stock) = 1),
+receipt AS (
+  SELECT channel, sku, count(DISTINCT (error_code, error_text, readback_stock, readback_failed)) AS versions,
+         bool_or(readback_failed) AS rb_failed, min(error_code) AS code, min(readback_stock) AS rb
+  FROM push_receipts WHERE batch_id NOT IN (SELECT batch_id FROM sync_batches) GROUP BY channel, sku),
+pair AS (
+  SELECT d.channel, d.sku, d.observed_stock AS seen, o.target, coalesce(b.flagged, false) AS flagged,
+         CASE WHEN d.observed_stock = o.target THEN 'in sync'
+              WHEN r.sku IS NULL OR r.rb_failed OR r.versions > 1 THEN 'unknown'
+              WHEN r.rb <> o.target THEN 'unconfirmed' WHEN r.code = '0' THEN 'applied' ELSE 'rejected' END AS outcome
+  FROM delta d JOIN o ON d.sku = o.sku
+  LEFT JOIN base b ON b.channel = d.channel AND b.sku = d.sku
+  LEFT JOIN receipt r ON r.channel = d.channel AND r.sku = d.sku
+  WHERE NOT d.ambiguous)
+SELECT channel, sku, CASE WHEN outcome IN ('applied', 'unconfirmed') THEN target ELSE seen END AS stock,
+       (SELECT coalesce(max(batch_id), 0) + 1 FROM sync_batches) AS batch_id,
+       CASE WHEN outcome IN ('applied', 'rejected') THEN false WHEN outcome = 'unconfirmed' THEN true
+            ELSE flagged END AS unreliable
+FROM pair
+UNION ALL
+SELECT DISTINCT channel, sku, stock, batch_id, unreliable FROM stock_baseline s
+WHERE NOT EXISTS (SELECT 1 FROM pair p WHERE p.channel = s.channel AND p.sku = s.sku)
+"""
+
+PRUNE_BASELINE_SQL = """
+SELECT DISTINCT channel, sku, stock, batch_id, unreliable FROM stock_baseline
+WHERE sku NOT IN (
+  SELECT sku FROM stock_master WHERE sku NOT IN (
+    SELECT sku FROM channel_listings WHERE channel = 'OPENCART' AND sku IS NOT NULL AND sku <> ''))
 """

@@ -2,9 +2,9 @@
 
 The run separates computing from side effects. The plan (per-pair deltas with their
 SKU's target) is written once; journal, master and outbox are derived from that saved
-plan; writes are delivered from the saved outbox and their receipts saved before the
-state is settled; the batch record is written last. A run stopped at any point resumes
-from its staged tables without recomputing the plan or resending delivered rows.
+plan; writes are delivered from the saved outbox and each receipt is saved as it comes,
+before the state is settled; the batch record is written last. A run stopped at any point
+resumes from its staged tables without recomputing the plan or resending answered rows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from stockflow import __version__
 from stockflow.operators import catalog, outbox, reconcile, settle
 from stockflow.operators.reconcile import Plan
-from stockflow.plans.state import StateStore
+from stockflow.plans import new_listings
+from stockflow.plans.state import StateStore, fingerprint
 from stockflow.tables import ChannelSet
 
 PLAN_COLUMNS = [
@@ -44,8 +45,35 @@ def preview_sync(
     return Plan(listings, master, baseline, channels, default_channel, prune_channel).targets
 
 
-def _utcnow() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc)
+def deliver(
+    box: DataFrame, send, store: StateStore, batch_id: int, tasks: int = 8, retries: int = 3, pause: float = 1.0,
+    prepare=None,
+) -> DataFrame:
+    """Deliver the batch's outbox and return its receipts, one per row.
+
+    Each receipt is saved as its call returns, so delivery that stopped goes on with the rows
+    not answered yet. ``tasks`` bounds the calls made at once; ``prepare`` may add columns.
+    """
+    if not store.exists("push_receipts", batch_id):
+        log = store.path("receipt_log", batch_id)
+        todo = box
+        if store.started("receipt_log", batch_id):
+            answered = outbox.logged_receipts(box.sparkSession, log).select("channel", "sku")
+            todo = box.join(answered, ["channel", "sku"], "left_anti")
+        if prepare is not None:
+            todo = prepare(todo)
+        outbox.deliver_outbox(todo, send, tasks, retries, pause, log).write.format("noop").mode("overwrite").save()
+        store.write(outbox.logged_receipts(box.sparkSession, log), "push_receipts", batch_id)
+    return store.read("push_receipts", batch_id, schema=outbox.RECEIPT_SCHEMA)
+
+
+def write_outbox(
+    pushes: DataFrame, store: StateStore, batch_id: int, warehouse_id: str | None, extra_requests=None
+) -> DataFrame:
+    """Save the batch's request rows; refuse writes to TIKTOK that would name no warehouse."""
+    if warehouse_id is None and not pushes.where(F.col("channel") == "TIKTOK").isEmpty():
+        raise ValueError("TIKTOK has stock to write but no warehouse to write it to")
+    return store.write_once(outbox.build_outbox(pushes, batch_id, warehouse_id, extra_requests), "outbox", batch_id)
 
 
 def sync_inventory(
@@ -63,47 +91,50 @@ def sync_inventory(
     prune_channel: str = "OPENCART",
     warehouse_id: str | None = None,
     engine_version: str = __version__,
+    snapshot: str | None = None,
+    run_id: int | None = None,
+    tasks: int = 8,
+    extra_requests: dict | None = None,
+    new_listing_details: DataFrame | None = None,
 ) -> DataFrame:
     """Run one batch against ``store`` and return the new master.
 
-    Receipts come from ``send`` (each outbox row is delivered once, with retries) or,
-    when no sender is given, from ``receipts``: results recorded for the run in
-    progress (rows whose batch id has not committed).
+    The run starts from the newest batch committed in ``store``; ``master``, ``baseline`` and
+    ``batches`` count only while it holds none. ``snapshot`` names the catalogue snapshot
+    (default: a digest of ``listings``); one that was applied before changes nothing.
+
+    Receipts come from ``send`` (see :func:`deliver`) or, when no sender is given, from
+    ``receipts``: results recorded for the run in progress (rows whose batch id has not
+    committed). ``extra_requests`` defines the requests of further channels. With
+    ``new_listing_details`` the run also prepares, unsent, the listings that SHOPEE lacks.
     """
     catalog.require_listed(listings, channels, prune_channel)  # before any write
     channels.require_enabled(default_channel)
-    b = settle.next_batch_id(batches)
-    run_time = run_time or _utcnow()
-    if store.exists("sync_batches", b):
-        return store.read("stock_master", b)
-
-    plan = Plan(listings, master, baseline, channels, default_channel, prune_channel)
-    saved_plan = store.write_once(plan.pairs.select(*PLAN_COLUMNS), "plan", b)
-    saved = saved_plan.drop("base", "target")
-
-    store.write_once(reconcile.journal_movements(saved, F.lit(b)), "stock_movements", b)
-    pruned = catalog.prune_master(master, listings, channels, prune_channel, checked=True)
-    targets = saved_plan.where(F.col("target").isNotNull()).select("sku", "target").distinct()
+    outbox.require_requests(channels, extra_requests)
+    now = store.current(master, baseline, batches)
+    snapshot = snapshot or fingerprint(listings)
+    if store.applied(snapshot):
+        return now.master
+    b = store.open_batch(now.last_batch, f"snapshot {snapshot}")
+    run_time = run_time or dt.datetime.now(dt.timezone.utc)
+
+    plan = Plan(listings, now.master, now.baseline, channels, default_channel, prune_channel)
+    pairs = store.write_once(plan.pairs.select(*PLAN_COLUMNS), "plan", b)
+    store.write_once(reconcile.journal_movements(pairs, F.lit(b)), "stock_movements", b)
+    pruned = catalog.prune_master(now.master, listings, channels, prune_channel, checked=True)
+    targets = pairs.where(F.col("target").isNotNull()).select("sku", "target").distinct()
     new_master = store.write_once(settle.upsert_master(pruned, targets, b), "stock_master", b)
 
-    pushes = reconcile.plan_pushes(saved, targets)
-    box = store.write_once(outbox.build_outbox(pushes, b, warehouse_id), "outbox", b)
-
+    pushes = reconcile.pushes_of(pairs)
+    box = write_outbox(pushes, store, b, warehouse_id, extra_requests)
     if send is not None:
-        done = store.read("push_receipts", b) if store.exists("push_receipts", b) else None
-        todo = box if done is None else box.join(done.select("channel", "sku"), ["channel", "sku"], "left_anti")
-        sent = outbox.deliver_outbox(todo, send).drop("attempts")
-        store.write(sent, "push_receipts", b, mode="append")
-        got = store.read("push_receipts", b)
-        pending = settle.open_receipts(got, batches)
-    else:
-        pending = settle.open_receipts(receipts, batches)
-
-    confirmed = settle.confirm_pushes(pushes, pending)
-    store.write_once(settle.upsert_baseline(saved, targets, confirmed, baseline, b), "stock_baseline", b)
+        receipts = deliver(box, send, store, b, tasks)
+    confirmed = settle.confirm_pushes(pushes, settle.open_receipts(receipts, now.batches))
+    store.write_once(settle.settle_baseline(pairs, confirmed, now.baseline, b), "stock_baseline", b)
     store.write_once(settle.log_pushes(confirmed, b, run_time), "push_audit", b)
-    record = settle.record_batch(spark, batches, run_time, engine_version, batch_id=b)
-    store.write(record, "sync_batches", b)
+    if new_listing_details is not None:
+        new_listings.cross_list(listings, channels, new_listing_details, store, b)
+    store.commit(b, run_time, engine_version, snapshot, run_id)
     return new_master
 
 

@@ -9,16 +9,19 @@ def _struct(*fields):
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
+PAGES = _struct(
+    ("run_id", L), ("channel", S), ("kind", S), ("page", L), ("http_status", I),
+    ("headers", T.MapType(S, S)), ("body", S), ("landed_at", TS),
+)
+
 TABLES = {
     "sync_channels": _struct(("channel", S), ("pos", I), ("dup_policy", S), ("enabled", B)),
     "channel_listings": _struct(
         ("channel", S), ("sku", S), ("stock", L), ("reserved", L),
         ("product_ref", S), ("variant_ref", S), ("seq", L),
     ),
-    "catalog_pages": _struct(
-        ("run_id", L), ("channel", S), ("kind", S), ("page", L), ("http_status", I),
-        ("headers", T.MapType(S, S)), ("body", S), ("landed_at", TS),
-    ),
+    "catalog_pages": PAGES,
+    "snapshot_pages": PAGES,
     "stock_master": _struct(("sku", S), ("stock", L), ("batch_id", L)),
     "stock_baseline": _struct(("channel", S), ("sku", S), ("stock", L), ("batch_id", L), ("unreliable", B)),
     "stock_movements": _struct(

@@ -134,13 +134,18 @@ def check_snapshot(pages: DataFrame) -> DataFrame:
     )
 
 
+# Channels whose pages have a reader.
+READ_CHANNELS = ["OPENCART", "LAZADA", "SHOPEE", "WOOCOMMERCE", "TIKTOK"]
 LISTING_COLUMNS = ["run_id", "channel", "sku", "stock", "reserved", "product_ref", "variant_ref", "seq", "bad_count"]
 
 
 def _seq(page: Column, item: Column, sub: Column) -> Column:
-    """Listing order within a run: page, then item, then variant, packed in one long."""
+    """Listing order within a run: page, then item, then variant, packed in one long.
+
+    Items and variants have 21 bits each, more than one page body can hold.
+    """
     return (
-        F.shiftleft(page.cast("long"), 40) + F.shiftleft(item.cast("long"), 12) + sub.cast("long")
+        F.shiftleft(page.cast("long"), 42) + F.shiftleft(item.cast("long"), 21) + sub.cast("long")
     )
 
 

@@ -1,7 +1,7 @@
 """Applying the sync to each complete catalogue run as it lands.
 
 Pages stream in; the landing tracker emits a (run, channel) once its catalogue is
-whole. A run is applied once every enabled channel with a reader has emitted it. Runs
+whole. A run is applied once every enabled channel has emitted it. Runs
 are applied in run order, each against the state the previous one left; a run whose id
 is not above the last applied run is skipped (its snapshot is older than the state).
 Runs must be applied one at a time: a snapshot taken before the previous run's writes
@@ -13,75 +13,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.plans import sync
+from stockflow.plans import landed
 from stockflow.plans.state import StateStore
 from stockflow.schemas import TABLES
-from stockflow.sources.snapshots import all_listings
 from stockflow.streaming.pages import LandingSink, page_landing
 from stockflow.streaming.source import stream_table
 from stockflow.tables import Tables
 
-READ_CHANNELS = ["OPENCART", "LAZADA", "SHOPEE", "WOOCOMMERCE", "TIKTOK"]
-LISTING_COLUMNS = ["channel", "sku", "stock", "reserved", "product_ref", "variant_ref", "seq"]
-
-
 class SyncRuns:
-    """foreachBatch sink: record landing, then sync every newly whole run in order."""
+    """foreachBatch sink: record landing, then sync every newly whole run in order.
+
+    A run's id is part of its batch record, so a stop at any point applies each run once.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, state_dir: str, send=None):
         self.spark = spark
         self.tables = Tables(spark, data_dir)
+        landed.require_readers(self.tables.channels)
         self.store = StateStore(spark, state_dir)
         self.landing = LandingSink(state_dir)
         self.state_dir = state_dir
         self.send = send
-        self.needed = [c for c in self.tables.channels.enabled if c in READ_CHANNELS]
-
-    def applied(self) -> DataFrame:
-        if self.store.exists("applied_runs"):
-            return self.store.read("applied_runs", schema="run_id long, batch_id long")
-        return self.spark.createDataFrame([], "run_id long, batch_id long")
-
-    def current_state(self):
-        """(master, baseline, batches) as left by the last applied run, else the given tables."""
-        last = self.applied().orderBy(F.col("run_id").desc()).first()
-        batches = self.tables.sync_batches
-        if last is None:
-            return self.tables.stock_master, self.tables.stock_baseline, batches, -1
-        b = int(last["batch_id"])
-        ours = self.spark.read.schema(TABLES["sync_batches"]).parquet(self.store.path("sync_batches"))
-        return (
-            self.store.read("stock_master", b), self.store.read("stock_baseline", b),
-            batches.unionByName(ours.select(*batches.columns)), int(last["run_id"]),
-        )
 
-    def whole_runs(self) -> list[int]:
-        done = self.spark.read.parquet(f"{self.state_dir}/completed_snapshots")
-        runs = (
-            done.where(F.col("channel").isin(self.needed))
-            .groupBy("run_id").agg(F.count_distinct("channel").alias("n"))
-            .where(F.col("n") == len(self.needed))
-        )
-        return sorted(int(r["run_id"]) for r in runs.collect())  # one row per run
+    def new_runs(self) -> list[int]:
+        """Whole runs that are newer than the last applied one."""
+        t, last = self.tables, self.store.last_run()
+        done = self.spark.read.parquet(f"{self.state_dir}/completed_snapshots").where(t.channels.enabled_filter())
+        if last is not None:
+            done = done.where(F.col("run_id") > last)
+        per_run = done.groupBy("run_id").agg(F.count_distinct("channel").alias("n"))
+        whole = per_run.where(F.col("n") == len(t.channels.enabled))
+        return sorted(int(r["run_id"]) for r in whole.collect())  # one row per run
 
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         self.landing(df, epoch_id)
-        for run in self.whole_runs():
-            master, baseline, batches, last_run = self.current_state()
-            if run <= last_run:
-                continue
-            pages = self.tables.catalog_pages.where(F.col("run_id") == run)
-            listings = all_listings(pages).where(F.col("channel").isin(self.needed)).select(*LISTING_COLUMNS)
-            listings = self.store.write(listings, "run_listings", run)
-            no_receipts = self.spark.createDataFrame([], TABLES["push_receipts"])
-            b = batches.agg(F.max("batch_id")).first()[0]
-            b = int(b or 0) + 1
-            sync.sync_inventory(
-                self.spark, listings, master, baseline, batches, self.tables.channels, self.store,
+        t = self.tables
+        no_receipts = self.spark.createDataFrame([], TABLES["push_receipts"])
+        for run in self.new_runs():
+            pages = t.catalog_pages.where(F.col("run_id") == run)
+            landed.sync_landed_run(
+                self.spark, pages, t.stock_master, t.stock_baseline, t.sync_batches, t.channels, self.store, run,
                 receipts=no_receipts, send=self.send,
             )
-            marker = self.spark.createDataFrame([(run, b)], "run_id long, batch_id long")
-            self.store.write(marker, "applied_runs", mode="append")
 
 
 def stream_sync(spark: SparkSession, data_dir: str, state_dir: str, send=None, max_files: int | None = None) -> DataFrame:
@@ -96,5 +69,5 @@ def stream_sync(spark: SparkSession, data_dir: str, state_dir: str, send=None, m
         .start()
     )
     q.awaitTermination()
-    master, _b, _batches, _run = sink.current_state()
-    return master
+    t = sink.tables
+    return sink.store.current(t.stock_master, t.stock_baseline, t.sync_batches).master

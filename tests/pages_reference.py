@@ -15,10 +15,10 @@ import duckdb
 _WHOLE = re.compile(r"\s*[-+]?[0-9]+\s*")
 
 
-def load_pages(data_dir: str) -> list[dict]:
+def load_pages(data_dir: str, table: str = "catalog_pages") -> list[dict]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    rel = con.sql(f"SELECT * FROM read_parquet('{data_dir}/catalog_pages.parquet')")
+    rel = con.sql(f"SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
     cols = rel.columns
     out = []
     for r in rel.fetchall():

@@ -4,7 +4,7 @@ import pytest
 
 from stockflow import jobs
 from stockflow.operators import catalog, history, journal, reconcile, reports, settle
-from stockflow.plans import maintenance, sync
+from stockflow.plans import maintenance, new_listings, sync
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -45,9 +45,13 @@ CASES = {
     "detect_count_resets": (jobs.detect_count_resets, journal.DETECT_COUNT_RESETS_SQL),
     "run_summary": (jobs.run_summary, journal.RUN_SUMMARY_SQL),
     "replay_movements": (jobs.replay_movements, history.REPLAY_MOVEMENTS_SQL),
+    "journal_vs_master": (jobs.journal_vs_master, history.JOURNAL_VS_MASTER_SQL),
+    "oversold_units": (jobs.oversold_units, history.OVERSOLD_UNITS_SQL),
+    "prune_baseline": (jobs.prune_baseline, maintenance.PRUNE_BASELINE_SQL),
+    "settle_overrides": (jobs.settle_overrides, maintenance.SETTLE_OVERRIDES_SQL),
     "bootstrap_state": (jobs.bootstrap_state, maintenance.BOOTSTRAP_STATE_SQL),
     "apply_overrides": (jobs.apply_overrides, maintenance.APPLY_OVERRIDES_SQL),
-    "cross_list": (jobs.cross_list, maintenance.CROSS_LIST_SQL),
+    "cross_list": (jobs.cross_list, new_listings.CROSS_LIST_SQL),
 }
 
 

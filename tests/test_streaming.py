@@ -82,9 +82,10 @@ def test_stream_sync_equals_runs_applied_in_order(spark, sf001):
     no_receipts = spark.createDataFrame([], TABLES["push_receipts"])
     runs = sorted(r.run_id for r in t.catalog_pages.select("run_id").distinct().collect())
     for run in runs:
-        lst = all_listings(t.catalog_pages.where(F.col("run_id") == run)).drop("run_id", "bad_count")
+        rows = all_listings(t.catalog_pages.where(F.col("run_id") == run)).where(~F.col("bad_count"))
+        lst = rows.drop("run_id", "bad_count")
         b = int(batches.agg(F.max("batch_id")).first()[0]) + 1
-        master = sync.sync_inventory(spark, lst, master, baseline, batches, t.channels, store, receipts=no_receipts)
+        master = sync.sync_inventory(spark, lst, master, baseline, batches, t.channels, store, receipts=no_receipts, warehouse_id="W")
         baseline = store.read("stock_baseline", b)
         batches = batches.unionByName(store.read("sync_batches", b))
     assert streamed == Counter(tuple(r) for r in master.collect())
