@@ -1,5 +1,6 @@
 """Jobs over landed runs against a plain-Python reading of the same pages."""
 
+import tempfile
 from collections import defaultdict
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from stockflow import jobs
 from tests import pages_reference as ref
 from tests.builders import CHANNELS
+from tests.compare import duck
 from tests.conftest import data_root
 
 ENABLED = {c: policy for c, _pos, policy, on in CHANNELS if on}
@@ -98,3 +100,25 @@ def test_reserved_units_and_their_moves(spark, landed):
         last[sku] = total
     got = [tuple(r) for r in jobs.reserved_units(spark, data_dir).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_sync_from_pages_uses_the_newest_whole_run(spark, landed):
+    data_dir, pages = landed
+    warehouses = {r[0] for r in ref.default_warehouse(pages) if r[2]}
+    runs = [r for r, chs in _whole(pages).items() if set(ENABLED) <= chs and r in warehouses]
+    state = tempfile.mkdtemp(prefix="stockflow-landed-")
+    if not runs:
+        with pytest.raises(ValueError):
+            jobs.sync_landed_run(spark, data_dir, state_dir=state)
+        return
+    con = duck(data_dir)
+    master = dict(con.sql("SELECT sku, stock FROM stock_master").fetchall())
+    baseline = {(ch, sku): n for ch, sku, n in con.sql(
+        "SELECT channel, sku, min(stock) FROM stock_baseline GROUP BY ALL "
+        "HAVING min(stock) = max(stock) AND NOT bool_or(unreliable)").fetchall()}
+    out, _ = _step([r for r in _listings(pages) if r[0] == max(runs)], master, baseline)
+    b = con.sql("SELECT max(batch_id) + 1 FROM sync_batches").fetchall()[0][0]
+    want = {(sku, target, b) for sku, (_base, _net, target) in out.items()}
+    for _ in range(2):  # applied again, the run changes nothing
+        got = [tuple(r) for r in jobs.sync_landed_run(spark, data_dir, state_dir=state).collect()]
+        assert len(got) == len(want) and set(got) == want
