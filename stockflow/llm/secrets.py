@@ -26,6 +26,9 @@ KNOWN = {
 }
 # Tokens that the Markov models judge. Shorter ones hold too little evidence.
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
+# What no token has that is made of words and numbers joined by signs, as in aWord_of-Words2/2024: a digit
+# before a letter, many digits right after one, and capitals elsewhere than at a word's start or throughout it.
+UNLIKE_WORDS = r"[0-9][A-Za-z]|[A-Za-z][0-9]{5}|[a-z][A-Z](?![a-z]{2})|[A-Z]{2}[a-z]"
 RANDOM = "random"
 MASK = "[SECRET]"
 SPANS = "array<struct<start:int,end:int,kind:string>>"
@@ -71,7 +74,8 @@ def match_spans(text: Column, kind: str, pattern: str, keep: Callable[[Column],
 def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """Tokens of all texts with a label: ``secret`` is true for values of the known formats.
 
-    The other long tokens of the same text are ordinary identifiers.
+    Ordinary identifiers are the long tokens made of words and numbers that touch no match of a known
+    format. All others may be secrets of an unknown format, so they get no label.
     """
     value = F.col(text)
 
@@ -79,12 +83,15 @@ def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
         kept = F.filter(find_all(value, pattern), lambda m: long_enough(m, pattern, group, least))
         return F.transform(kept, lambda m: F.regexp_extract(m, pattern, group)) if group else kept
 
-    rows = docs.where(value.isNotNull()).select(
-        F.concat(*(secrets(*k) for k in KNOWN.values())).alias("known"), find_all(value, TOKEN).alias("tokens")
-    )
+    # matches with all of the tokens that they begin and end in
+    touched = "|".join(f"(?:{pattern})" for pattern, _, _ in KNOWN.values())
+    touched = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]*?(?:{touched})[A-Za-z0-9+/_=-]*"
+    rows = docs.where(value.isNotNull()).select(value.alias("text"), F.concat(*(secrets(*k) for k in KNOWN.values())).alias("known"))
+    rest = F.when(F.size("known") > 0, F.regexp_replace("text", touched, " ")).otherwise(F.col("text"))
+    ordinary = F.filter(F.array_distinct(find_all(rest, TOKEN)), lambda t: ~t.rlike(UNLIKE_WORDS))
     labelled = F.concat(
         F.transform("known", lambda v: F.struct(v.alias("token"), F.lit(True).alias("secret"))),
-        F.transform(F.array_except("tokens", "known"), lambda v: F.struct(v.alias("token"), F.lit(False).alias("secret"))),
+        F.transform(ordinary, lambda v: F.struct(v.alias("token"), F.lit(False).alias("secret"))),
     )
     return rows.select(F.inline(labelled))
 
@@ -176,5 +183,6 @@ def secret_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     ratios = train_markov_ratio(labelled_tokens(docs))
     found = scan_secrets(docs, ratios)
     known = F.filter("spans", lambda s: s["kind"] != RANDOM)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KNOWN]
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in KNOWN]
     return found.select("doc_id", *counts, F.sha2(span_list(known), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
