@@ -1,13 +1,10 @@
 """Mix sources to target weights by Pfair scheduling of their blocks.
 
-Rows of a source are cut into blocks. With weight w (all weights adding up to 1), block i of a
-source may not run before slot floor(i / w) and must have run by slot ceil((i + 1) / w). The released
-block with the earliest deadline goes first. That keeps every source, after any number of slots,
-less than one block away from its share.
-
-With whole-number weights the schedule repeats after their sum, so one cycle is worked out and every
-block's slot follows from its number. When a source runs out, the others share its weight, and a new
-cycle begins.
+Rows of a source are cut into blocks. In the ideal mix all sources flow at once, each at its weight's
+share of those that still have rows. A block may not run before the slot in which the ideal mix begins
+it, and must have run by the end of the slot in which the ideal mix ends it. The released block with
+the earliest deadline goes first. That keeps every source, after any number of slots, less than one
+block away from its share, however long the mix.
 """
 
 from __future__ import annotations
@@ -15,6 +12,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,50 +20,45 @@ from stockflow.llm.common import table
 
 #: The stream of all sources without a weight of their own.
 OTHER = -1
-PHASES = "array<struct<first:long,start:long,weight:int,cycle:int,slots:array<int>>>"
-
-
-def whole_weights(weights: Mapping[int, float], cycle: int) -> dict[int, int]:
-    """Weights as whole numbers of about ``cycle`` in all, each at least 1."""
-    total = sum(weights.values())
-    return {s: max(1, round(cycle * w / total)) for s, w in weights.items()}
-
-
-def cycle_slots(weights: Mapping[int, int]) -> dict[int, list[int]]:
-    """Slots of each stream's blocks in one cycle, by earliest deadline first."""
-    cycle = sum(weights.values())
-    releases = sorted((i * cycle // w, -(-(i + 1) * cycle // w), s) for s, w in weights.items() for i in range(w))
-    slots, ready, next_ = {s: [] for s in weights}, [], 0
-    for slot in range(cycle):
-        while next_ < len(releases) and releases[next_][0] <= slot:
-            heapq.heappush(ready, releases[next_][1:])
+#: Blocks of a stream whose slots are in one row of the plan.
+PART = 1000
+#: Times within this many slots of a whole number count as that number.
+ROUNDING = 1e-6
+
+
+def schedule(blocks: Mapping[int, int], weights: Mapping[int, float]) -> dict[int, np.ndarray]:
+    """For each stream the slots of its blocks, in order. Holds some 50 bytes a block."""
+    streams = sorted((s for s, n in blocks.items() if n > 0), key=lambda s: blocks[s] / weights[s])
+    if not streams:
+        return {}
+    n, w = np.array([blocks[s] for s in streams]), np.array([weights[s] for s in streams], float)
+    # slots done when each stream runs out, the others having flowed on at their weights
+    ends = n / w
+    rates = np.cumsum(w[::-1])[::-1]
+    done = np.cumsum(np.diff(ends, prepend=0.0) * rates)
+    ends, done = np.append(0.0, ends), np.append(0.0, done)
+    times = [np.interp(np.arange(count + 1) / weight, ends, done) for count, weight in zip(n, w)]
+    release = np.concatenate([np.floor(t[:-1] + ROUNDING) for t in times]).astype(np.int64)
+    deadline = np.concatenate([np.ceil(t[1:] - ROUNDING) for t in times]).astype(np.int64)
+    owner = np.repeat(np.arange(len(streams)), n)
+
+    order = np.argsort(release, kind="stable")
+    run, ready, next_ = np.empty(len(order), np.int32), [], 0
+    for slot in range(len(order)):
+        while next_ < len(order) and (not ready or release[order[next_]] <= slot):
+            heapq.heappush(ready, (int(deadline[order[next_]]), int(owner[order[next_]])))
             next_ += 1
-        slots[heapq.heappop(ready)[1]].append(slot)
-    return slots
+        run[slot] = heapq.heappop(ready)[1]
+    slots = np.split(np.argsort(run, kind="stable"), np.cumsum(n)[:-1])
+    return dict(zip(streams, slots))
 
 
-def schedule(blocks: Mapping[int, int], weights: Mapping[int, float], cycle: int = 1000) -> dict[int, list[tuple]]:
-    """For each stream its phases ``(first block, first slot, weight, cycle, slots in the cycle)``.
-
-    A phase lasts until one of its streams has no block left, so there are at most as many phases as
-    streams, whatever the number of blocks.
-    """
-    left = {s: n for s, n in blocks.items() if n > 0}
-    done, start, phases = dict.fromkeys(left, 0), 0, {s: [] for s in left}
-    while left:
-        whole = whole_weights({s: weights[s] for s in left}, cycle)
-        slots, length = cycle_slots(whole), sum(whole.values())
-        last = {s: (n - 1) // whole[s] * length + slots[s][(n - 1) % whole[s]] for s, n in left.items()}
-        end = min(last.values()) + 1
-        for s in list(left):
-            phases[s].append((done[s], start, whole[s], length, slots[s]))
-            ran = end // length * whole[s] + sum(slot < end % length for slot in slots[s])
-            done[s] += ran
-            left[s] -= ran
-            if not left[s]:
-                del left[s]
-        start += end
-    return phases
+def numbered(rows: DataFrame, group: str, part: str, order: list, counts: DataFrame) -> DataFrame:
+    """Add ``n``, each row's number within its group, by parts so that a large group is dealt over many tasks."""
+    before = F.coalesce(F.sum("rows").over(Window.partitionBy(group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    within = F.row_number().over(Window.partitionBy(group, part).orderBy(*order)) - 1
+    placed = rows.withColumn("within", within).join(counts.withColumn("before", before), [group, part])
+    return placed.withColumn("n", F.col("before") + F.col("within")).drop("before", "within", "rows")
 
 
 def mix_sources(
@@ -78,14 +71,12 @@ def mix_sources(
     out, the others go on in proportion. Within a source, rows are in an order shuffled by key.
 
     Sources without a weight of their own, a null one included unless named, share ``other_weight``.
-    Weights must be positive. Rows are numbered within hash ranges of each source, so that a large
-    source is dealt over many tasks.
+    Weights must be positive.
     """
     if any(w <= 0 for w in [*weights.values(), other_weight]):
         raise ValueError("weights must be positive")
     spark = docs.sparkSession
-    names = list(weights)
-    streams = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "name string, stream int")
+    streams = spark.createDataFrame([(n, i) for i, n in enumerate(weights)], "name string, stream int")
     hashed = F.xxhash64(F.lit("mix"), F.col(f"row.{key}"))
     rows = docs.select(F.struct(*docs.columns).alias("row")).withColumn("h", hashed)
     rows = rows.join(F.broadcast(streams), F.col(f"row.{source}").cast("string").eqNullSafe(F.col("name")), "left")
@@ -94,21 +85,16 @@ def mix_sources(
     # 2^12 ranges hold some thousand rows each of 10 million; each further doubling adds a bit
     bits = max(1, (rows.count() >> 11).bit_length())
     rows = rows.withColumn("range", F.shiftrightunsigned("h", 64 - bits))
-    ranges = rows.groupBy("stream", "range").agg(F.count("*").alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.partitionBy("stream").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    counts = {r["stream"]: r["n"] for r in ranges.groupBy("stream").agg(F.sum("n").alias("n")).collect()}
-    phases = schedule({s: -(-n // block_rows) for s, n in counts.items()}, {**dict(enumerate(weights.values())), OTHER: other_weight})
-    plan = spark.createDataFrame(list(phases.items()), f"stream int, phases {PHASES}")
-
-    within = F.row_number().over(Window.partitionBy("stream", "range").orderBy("h", f"row.{key}")) - 1
-    rows = rows.withColumn("within", within).join(ranges.select("stream", "range", before.alias("before")), ["stream", "range"])
-    rows = rows.join(F.broadcast(plan), "stream").select("row", "phases", (F.col("before") + F.col("within")).alias("n"))
+    counts = {r["stream"]: r["n"] for r in rows.groupBy("stream").agg(F.count("*").alias("n")).collect()}
+
+    placed = numbered(rows, "stream", "range", ["h", f"row.{key}"], rows.groupBy("stream", "range").agg(F.count("*").alias("rows")))
+    slots = schedule({s: -(-n // block_rows) for s, n in counts.items()}, {**dict(enumerate(weights.values())), OTHER: other_weight})
+    plan = [(s, i // PART, found[i : i + PART].tolist()) for s, found in slots.items() for i in range(0, len(found), PART)]
+    plan = spark.createDataFrame(plan, "stream int, part long, slots array<long>")
     block = F.floor(F.col("n") / block_rows)
-    phase = F.element_at(F.filter("phases", lambda p: p["first"] <= F.col("block")), -1)
-    rows = rows.withColumn("block", block).withColumn("phase", phase)
-    since = F.col("block") - F.col("phase.first")
-    slot = F.col("phase.start") + F.floor(since / F.col("phase.weight")) * F.col("phase.cycle") + F.get("phase.slots", (since % F.col("phase.weight")).cast("int"))
-    return rows.select("row", (slot * block_rows + F.col("n") % block_rows).alias("place"))
+    placed = placed.withColumn("block", block).withColumn("part", F.floor(F.col("block") / PART)).join(F.broadcast(plan), ["stream", "part"])
+    slot = F.get("slots", (F.col("block") % PART).cast("int"))
+    return placed.select("row", (slot * block_rows + F.col("n") % block_rows).alias("place"))
 
 
 def tempered_weights(docs: DataFrame, source: str = "source", exponent: float = 0.5, most: int = 1000) -> dict[str | None, float]:
