@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.bpe import encode, read_ranks
 from stockflow.llm.common import saved, table
-from stockflow.llm.mixing import mix_sources, tempered_weights
+from stockflow.llm.mixing import mix_tempered
 from stockflow.llm.quality import grade_documents, graded_labels, train_quality
 from stockflow.llm.secrets import labelled_tokens, mask_secrets, scan_secrets, train_markov_ratio
 from stockflow.llm.simhash import keep_one_of_each
@@ -43,7 +43,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put the documents in the order of a mix that raises small sources."""
-    return mix_sources(docs, tempered_weights(docs)).orderBy("place").select("row.*")
+    return mix_tempered(docs).orderBy("place").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ share of those that still have rows. A block may not run before the slot in whic
 it, and must have run by the end of the slot in which the ideal mix ends it. The released block with
 the earliest deadline goes first. That keeps every source, after any number of slots, less than one
 block away from its share, however long the mix.
+
+Sources without a weight of their own form one stream, in which row i of a source with weight w has
+its turn at time (i + offset) / w.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from stockflow.llm.common import table
 OTHER = -1
 #: Blocks of a stream whose slots are in one row of the plan.
 PART = 1000
+#: Rows of the shared stream that are numbered together, on average.
+TURN_ROWS = 2048
 #: Times within this many slots of a whole number count as that number.
 ROUNDING = 1e-6
 
@@ -63,6 +68,7 @@ def numbered(rows: DataFrame, group: str, part: str, order: list, counts: DataFr
 
 def mix_sources(
     docs: DataFrame, weights: Mapping[str | None, float], key: str = "doc_id", source: str = "source", block_rows: int = 100, other_weight: float = 1.0,
+    other_exponent: float = 1.0,
 ) -> DataFrame:
     """Give every row its place in a mix of sources with the given target weights.
 
@@ -70,8 +76,8 @@ def mix_sources(
     the mix, with gaps after a source's last, shorter block). Every row is kept: when a source runs
     out, the others go on in proportion. Within a source, rows are in an order shuffled by key.
 
-    Sources without a weight of their own, a null one included unless named, share ``other_weight``.
-    Weights must be positive.
+    Sources without a weight of their own, a null one included unless named, share ``other_weight``
+    in proportion to their numbers of rows to the power ``other_exponent``. Weights must be positive.
     """
     if any(w <= 0 for w in [*weights.values(), other_weight]):
         raise ValueError("weights must be positive")
@@ -80,14 +86,28 @@ def mix_sources(
     hashed = F.xxhash64(F.lit("mix"), F.col(f"row.{key}"))
     rows = docs.select(F.struct(*docs.columns).alias("row")).withColumn("h", hashed)
     rows = rows.join(F.broadcast(streams), F.col(f"row.{source}").cast("string").eqNullSafe(F.col("name")), "left")
-    rows = rows.select("row", "h", F.coalesce("stream", F.lit(OTHER)).alias("stream"))
+    label = F.coalesce(F.concat(F.lit("="), F.col(f"row.{source}").cast("string")), F.lit(""))
+    rows = rows.select("row", "h", F.coalesce("stream", F.lit(OTHER)).alias("stream"), label.alias("label"))
 
     # 2^12 ranges hold some thousand rows each of 10 million; each further doubling adds a bit
     bits = max(1, (rows.count() >> 11).bit_length())
     rows = rows.withColumn("range", F.shiftrightunsigned("h", 64 - bits))
     counts = {r["stream"]: r["n"] for r in rows.groupBy("stream").agg(F.count("*").alias("n")).collect()}
 
-    placed = numbered(rows, "stream", "range", ["h", f"row.{key}"], rows.groupBy("stream", "range").agg(F.count("*").alias("rows")))
+    def in_source(part: DataFrame) -> DataFrame:
+        return numbered(part, "label", "range", ["h", f"row.{key}"], part.groupBy("label", "range").agg(F.count("*").alias("rows")))
+
+    placed = in_source(rows.where(F.col("stream") != OTHER)).select("row", "stream", "n")
+    if OTHER in counts:
+        others = rows.where(F.col("stream") == OTHER)
+        shares = others.groupBy("label").agg(F.pow(F.count("*"), F.lit(other_exponent)).alias("weight"))
+        total = shares.agg(F.sum("weight")).first()[0]
+        offset = F.pmod(F.xxhash64("label"), F.lit(1 << 20)) / (1 << 20)  # else equal sources would all have their turns at once
+        turns = in_source(others).join(shares, "label").withColumn("time", (F.col("n") + offset) / F.col("weight"))
+        turns = turns.withColumn("turn", F.floor(F.col("time") * (total / TURN_ROWS))).drop("n")
+        turns = numbered(turns, "stream", "turn", ["time", "label", "h"], turns.groupBy("stream", "turn").agg(F.count("*").alias("rows")))
+        placed = placed.unionByName(turns.select("row", "stream", "n"))
+
     slots = schedule({s: -(-n // block_rows) for s, n in counts.items()}, {**dict(enumerate(weights.values())), OTHER: other_weight})
     plan = [(s, i // PART, found[i : i + PART].tolist()) for s, found in slots.items() for i in range(0, len(found), PART)]
     plan = spark.createDataFrame(plan, "stream int, part long, slots array<long>")
@@ -97,16 +117,19 @@ def mix_sources(
     return placed.select("row", (slot * block_rows + F.col("n") % block_rows).alias("place"))
 
 
-def tempered_weights(docs: DataFrame, source: str = "source", exponent: float = 0.5, most: int = 1000) -> dict[str | None, float]:
-    """Target weights that raise small sources: each source's number of rows to the power ``exponent``.
+def mix_tempered(docs: DataFrame, key: str = "doc_id", source: str = "source", exponent: float = 0.5, most: int = 1000) -> DataFrame:
+    """``mix_sources`` with weights that raise small sources: each one's number of rows to the power ``exponent``.
 
-    For the ``most`` largest sources; the rest shares one weight.
+    The ``most`` largest sources are scheduled one by one. The rest share the sum of their weights.
     """
     counts = docs.groupBy(F.col(source).cast("string").alias("name")).agg(F.count("*").alias("n"))
-    return {r["name"]: r["n"] ** exponent for r in counts.orderBy(F.desc("n"), "name").limit(most).collect()}
+    weights = {r["name"]: r["n"] ** exponent for r in counts.orderBy(F.desc("n"), "name").limit(most).collect()}
+    total = counts.agg(F.sum(F.pow("n", F.lit(exponent)))).first()[0] or 0.0
+    rest = total - sum(weights.values()) if counts.count() > len(weights) else 1.0
+    return mix_sources(docs, weights, key, source, other_weight=rest, other_exponent=exponent)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in a mix whose weights are the square roots of the sources' sizes."""
     docs = table(spark, data_dir, "documents").select("doc_id", "source")
-    return mix_sources(docs, tempered_weights(docs)).select("row.doc_id", "row.source", "place")
+    return mix_tempered(docs).select("row.doc_id", "row.source", "place")
