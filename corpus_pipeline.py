@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.bpe import encode, read_ranks
@@ -46,11 +46,24 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return mix_tempered(docs).orderBy("place").select("row.*")
 
 
+def positions(docs: DataFrame) -> DataFrame:
+    """``docs``, read from files that Spark wrote in order, with each row's ``position`` in that order.
+
+    Spark reads large files first, so the order of the rows as read says nothing.
+    """
+    docs = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("index"))
+    files = docs.groupBy("file").agg(F.count("*").alias("rows"))
+    in_order = Window.orderBy(F.regexp_extract("file", r"^part-(\d+)", 1).cast("long"), "file")
+    before = F.coalesce(F.sum("rows").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = docs.join(F.broadcast(files.select("file", before.alias("before"))), "file")
+    return placed.withColumn("position", F.col("before") + F.col("index")).drop("file", "index", "before")
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every text, as 32-bit little-endian integers."""
+    """Token ids of every text, as 32-bit little-endian integers, and its position in the mix."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = docs.select("doc_id", "lang", "source", encode(spark, F.col("text"), ranks).alias("ids"))
-    return encoded.select("doc_id", "lang", "source", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), "ids")
+    encoded = positions(docs).select("position", "doc_id", "lang", "source", encode(spark, F.col("text"), ranks).alias("ids"))
+    return encoded.select("position", "doc_id", "lang", "source", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), "ids")
 
 
 STAGES = [
