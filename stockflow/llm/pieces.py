@@ -190,13 +190,11 @@ def slices(texts: pd.Series) -> Iterator[list[str]]:
     yield some
 
 
-def encode(spark: SparkSession, text: Column, pieces: Pieces) -> Column:
+def encode(text: Column, pieces: Pieces) -> Column:
     """Piece ids of a string column, without begin or end ids. A null text counts as empty and has none."""
-    shared = spark.sparkContext.broadcast(pieces)
-
     @F.pandas_udf("array<int>")
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces, known = shared.value, {}
+        known: dict[str, bytes] = {}
         for batch in batches:
             found = []
             for texts in slices(batch):
@@ -211,15 +209,13 @@ def encode(spark: SparkSession, text: Column, pieces: Pieces) -> Column:
     return of_texts(text)
 
 
-def decode(spark: SparkSession, ids: Column, pieces: Pieces) -> Column:
+def decode(ids: Column, pieces: Pieces) -> Column:
     """The texts of piece ids; no ids, or null, give an empty text."""
-    shared = spark.sparkContext.broadcast(pieces)
-
     @F.pandas_udf("string")
     def of_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codecs.register_error("one-by-one", replace_byte)
         for batch in batches:
-            yield pd.Series([shared.value.decode([] if i is None else i.tolist()) for i in batch], dtype=object)
+            yield pd.Series([pieces.decode([] if i is None else i.tolist()) for i in batch], dtype=object)
 
     return of_ids(ids)
 
@@ -231,9 +227,9 @@ def piece_digests(spark: SparkSession, data_dir: str, model_file: str | None = N
     """
     pieces = Pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", encode(spark, F.col("text"), pieces).alias("ids"))
+    encoded = docs.select("doc_id", encode(F.col("text"), pieces).alias("ids"))
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(spark, F.col("ids"), pieces), 256).alias("decoded_sha256"),
+        F.sha2(decode(F.col("ids"), pieces), 256).alias("decoded_sha256"),
     )
