@@ -23,9 +23,9 @@ from stockflow.llm.common import table
 #: What a space becomes. A word starts with it, and no piece holds it after another character.
 SPACE = "▁"
 #: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 #: Characters of text that are split into words at once.
-AT_ONCE = 1_000_000
+AT_ONCE = 500_000
 NONE = np.iinfo(np.int32).max
 
 
@@ -57,6 +57,10 @@ class Pieces:
         left, right, merged = np.array(halves, np.int64).reshape(-1, 3).T
         order = np.argsort(keys(left, right))
         self.pair_keys, self.merged = keys(left, right)[order], merged[order].astype(np.int32)
+        # pieces that may go on to merge before others of their own rank do
+        self.hasty = np.zeros(self.size, bool)
+        for half in (left, right):
+            self.hasty[half[self.rank[merged] <= self.rank[half]]] = True
         # characters that never stand side by side in a piece part a word for good
         beside = {(n[k], n[k + 1]) for n in ids for k in range(len(n) - 1)}
         self.beside = np.unique([int(self.of_char[ord(a)]) << 32 | int(self.of_char[ord(b)]) for a, b in beside])
@@ -113,9 +117,14 @@ class Pieces:
         ends = np.concatenate([[0], np.cumsum(kept)])[np.cumsum(lengths)]
         ids = done[kept]
         if len(ids) and ids.max() >= self.size:
-            spelled = [self.byte_ids[list(chr(s - self.size).encode())] if s >= self.size else [s] for s in ids.tolist()]
-            ends = np.concatenate([[0], np.cumsum([len(s) for s in spelled])])[ends]
-            ids = np.concatenate(spelled)
+            unknown = np.flatnonzero(ids >= self.size)
+            spelled = [chr(s - self.size).encode() for s in ids[unknown].tolist()]
+            widths = np.ones(len(ids), np.int64)
+            widths[unknown] = [len(s) for s in spelled]
+            ends = np.concatenate([[0], np.cumsum(widths)])[ends]
+            in_bytes = np.repeat(ids >= self.size, widths)
+            ids = np.repeat(ids, widths)
+            ids[in_bytes] = self.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
         raw, ends = ids.astype("<i4").tobytes(), (4 * ends).tolist()
         return [raw[a:b] for a, b in zip([0, *ends], ends)]
 
@@ -143,14 +152,17 @@ class Pieces:
             at = at[(np.arange(len(at)) - run) % 2 == 0]
             # a merge that lets a pair of equal or better rank arise is the last one of its part in this round
             new = pair[at]
-            before = np.where(starts[at], -1, symbols[at - 1])
-            follows = np.flatnonzero(np.diff(at) == 2) + 1
-            follows = follows[~starts[at[follows]]]
-            before[follows] = new[follows - 1]
-            after = np.append(symbols, [-1, -1])[at + 2]
-            after[np.append(starts, [True, True])[at + 2]] = -1
-            upset = np.minimum(self.ranks(self.merge(before, new)), self.ranks(self.merge(new, after))) <= rank[at]
+            upset = self.hasty[new]
             if upset.any():
+                before = np.where(starts[at], -1, symbols[at - 1])
+                follows = np.flatnonzero(np.diff(at) == 2) + 1
+                follows = follows[~starts[at[follows]]]
+                before[follows] = new[follows - 1]
+                after = np.append(symbols, [-1, -1])[at + 2]
+                after[np.append(starts, [True, True])[at + 2]] = -1
+                before, after, piece = before[upset], after[upset], new[upset]
+                next_rank = np.minimum(self.ranks(self.merge(before, piece)), self.ranks(self.merge(piece, after)))
+                upset[upset] = next_rank <= rank[at][upset]
                 earlier = np.cumsum(upset) - upset
                 head = np.concatenate([[True], np.diff(part[at]) > 0])
                 base = earlier[np.maximum.accumulate(np.where(head, np.arange(len(at)), 0))]
@@ -160,7 +172,7 @@ class Pieces:
             keep[at + 1] = False
             at = at - np.arange(len(at))  # each merge before it closed one gap
             symbols, starts, place, pair = symbols[keep], starts[keep], place[keep], pair[keep]
-            changed = np.unique(np.concatenate([at, at[at > 0] - 1]))
+            changed = np.concatenate([at, at[at > 0] - 1])
             last = np.append(starts[1:], True)[changed]
             pair[changed[last]] = -1
             changed = changed[~last]
