@@ -155,11 +155,10 @@ def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def ending_here(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Ids of equal conversations, joined by commas: one row for each run that holds some."""
     for run in runs(batches):
-        first = (run["shared"] < run["path"].str.len() // NAME) | (run["previous"] != run["path"].str.len() // NAME)
-        for _, same in run.groupby(first.cumsum()):
-            yield pd.DataFrame({
-                "node": [same["path"].iloc[0][-NAME:]], "at": same["at"].iloc[:1].to_numpy(), "ids": ",".join(map(str, same["id"]))
-            })
+        length = run["path"].str.len() // NAME
+        same = ((run["shared"] < length) | (run["previous"] != length)).cumsum()
+        rows = run.assign(node=run["path"].str[-NAME:], ids=run["id"].astype(str)).groupby(same)
+        yield rows.agg({"node": "first", "at": "first", "ids": ",".join})
 
 
 def digest_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
