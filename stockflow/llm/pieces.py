@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -22,10 +22,10 @@ from stockflow.llm.common import table
 
 #: What a space becomes. A word starts with it, and no piece holds it after another character.
 SPACE = "▁"
-#: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED = 100_000
-#: Characters of text that are split into words at once.
-AT_ONCE = 500_000
+#: Distinct words after which a task forgets those that it has not met for as many again.
+REMEMBERED = 80_000
+#: Characters of text that are split into words at once, and words that are merged at once.
+AT_ONCE, MERGED = 300_000, 10_000
 NONE = np.iinfo(np.int32).max
 
 
@@ -70,8 +70,9 @@ class Pieces:
         # a long run of spaces falls into pieces of the longest kind from the left; cut it beforehand
         longest = max((len(n) for n in ids if set(n) == {SPACE}), default=1)
         run = self.encode([SPACE * (2 * longest + 1)])[0]
-        cut = f"{SPACE}{{{longest}}}(?={SPACE})|" if run == b"".join(ids[SPACE * n].to_bytes(4, "little") for n in (longest, longest, 1)) else ""
-        self.words = f"{cut}{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]"
+        cut = run == b"".join(ids[SPACE * n].to_bytes(4, "little") for n in (longest, longest, 1))
+        most = longest if cut else ""
+        self.words = f"{SPACE}{{0,{most}}}[^{SPACE}{alone}]+|{SPACE}{{1,{most}}}|[{alone}]"
 
         self.bytes = [n.replace(SPACE, " ").encode() for n in names]
         for b, i in enumerate(self.byte_ids):
@@ -190,11 +191,11 @@ def replace_byte(error: UnicodeError) -> tuple[str, int]:
     return "�", error.start + 1
 
 
-def slices(texts: pd.Series) -> Iterator[list[str]]:
+def slices(texts: pa.Array) -> Iterator[list[str]]:
     """Texts in order, a few at a time so that their words fit into memory."""
     some, size = [], 0
     for text in texts:
-        some.append(text or "")
+        some.append(text.as_py() or "")
         size += len(some[-1])
         if size >= AT_ONCE:
             yield some
@@ -204,30 +205,37 @@ def slices(texts: pd.Series) -> Iterator[list[str]]:
 
 def encode(text: Column, pieces: Pieces) -> Column:
     """Piece ids of a string column, without begin or end ids. A null text counts as empty and has none."""
-    @F.pandas_udf("array<int>")
-    def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[str, bytes] = {}
+        earlier: dict[str, bytes] = {}
         for batch in batches:
-            found = []
+            ids, sizes = [], [0]
             for texts in slices(batch):
                 words = [pieces.split(t) for t in texts]
+                if len(known) > REMEMBERED:
+                    known, earlier = {}, known
                 new = set().union(*words).difference(known)
-                if len(known) + len(new) > REMEMBERED:
-                    known, new = {}, set().union(*words)
-                known.update(zip(new, pieces.encode(new)))
-                found += [np.frombuffer(b"".join(map(known.__getitem__, w)), np.int32) for w in words]
-            yield pd.Series(found, dtype=object)
+                known.update((w, earlier[w]) for w in new.intersection(earlier))
+                new = list(new.difference(earlier))
+                for i in range(0, len(new), MERGED):
+                    known.update(zip(new[i: i + MERGED], pieces.encode(new[i: i + MERGED])))
+                for w in words:
+                    ids.append(b"".join(map(known.__getitem__, w)))
+                    sizes.append(len(ids[-1]) // 4)
+            offsets = pa.array(np.cumsum(sizes), pa.int32())
+            yield pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     return of_texts(text)
 
 
 def decode(ids: Column, pieces: Pieces) -> Column:
     """The texts of piece ids; no ids, or null, give an empty text."""
-    @F.pandas_udf("string")
-    def of_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def of_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codecs.register_error("one-by-one", replace_byte)
         for batch in batches:
-            yield pd.Series([pieces.decode([] if i is None else i.tolist()) for i in batch], dtype=object)
+            yield pa.array([pieces.decode(i.values.to_numpy().tolist() if i.is_valid else []) for i in batch], pa.string())
 
     return of_ids(ids)
 
