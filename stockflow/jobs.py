@@ -97,6 +97,12 @@ def reserved_units(spark, data_dir):
     return runs.reserved_units(Tables(spark, data_dir).snapshot_pages)
 
 
+def refused_runs(spark, data_dir, state_dir: str | None = None):
+    """Landed runs that a sync must not apply, with each reason, saved to their own table."""
+    t = Tables(spark, data_dir)
+    return _store(spark, state_dir, "refused_runs").write(runs.refused_runs(t.snapshot_pages, t.channels), "refused_runs")
+
+
 def listing_churn(spark, data_dir, state_dir: str | None = None):
     """SKUs that appeared or disappeared between a channel's successive whole catalogues."""
     landed_pages = Tables(spark, data_dir).snapshot_pages
@@ -259,7 +265,7 @@ def _outbox(spark, data_dir, channel: str, state_dir: str | None = None, warehou
     t = Tables(spark, data_dir)
     b = settle.next_batch_id(t.sync_batches)
     pushes = _checked_plan(t).pushes.where(F.col("channel") == channel)
-    return _store(spark, state_dir, "outbox").write(outbox.build_outbox(pushes, b, warehouse_id), "outbox", b)
+    return sync.write_outbox(pushes, _store(spark, state_dir, "outbox"), b, warehouse_id)
 
 
 def outbox_opencart(spark, data_dir, state_dir: str | None = None):
@@ -391,6 +397,12 @@ def oversold_units(spark, data_dir):
     return history.oversold_units(t.stock_master, t.stock_movements, t.sync_batches)
 
 
+def stock_history(spark, data_dir):
+    """Every SKU's agreed count after each past run, and from when to when it held."""
+    t = Tables(spark, data_dir)
+    return history.stock_history(t.stock_master, t.push_audit, t.stock_movements, t.sync_batches)
+
+
 def restore_to_batch(spark, data_dir, batch_id: int | None = None, state_dir: str | None = None, send=None):
     """Reset counts to their value as of ``batch_id`` (default: the previous committed run).
 
@@ -403,8 +415,8 @@ def restore_to_batch(spark, data_dir, batch_id: int | None = None, state_dir: st
         ids = known.orderBy(F.col("batch_id").desc()).limit(2).collect()
         batch_id = int(ids[-1]["batch_id"]) if ids else 0
     return maintenance.restore_to_batch(
-        t.stock_master, t.stock_baseline, t.stock_movements, t.channel_listings, t.sync_batches, t.channels, store,
-        batch_id, send=send, warehouse_id=latest_warehouse(spark, data_dir),
+        t.stock_master, t.stock_baseline, t.push_audit, t.stock_movements, t.channel_listings, t.sync_batches,
+        t.channels, store, batch_id, send=send, warehouse_id=latest_warehouse(spark, data_dir),
     )
 
 
@@ -555,6 +567,7 @@ def deliver_outbox(spark, data_dir, send, state_dir: str | None = None, partitio
     needs (for example endpoint credentials by channel) to the rows before sending.
     """
     t = Tables(spark, data_dir)
+    outbox.require_requests(t.channels)
     b = settle.next_batch_id(t.sync_batches)
     store = _store(spark, state_dir, "deliver_outbox")
     box = sync.write_outbox(_checked_plan(t).pushes, store, b, latest_warehouse(spark, data_dir))

@@ -94,6 +94,10 @@ def listing_gaps(listings: DataFrame, source: str, destination: str) -> DataFram
     return src.join(listed_skus(listings, destination), "sku", "left_anti")
 
 
+class Refused(ValueError):
+    """A catalogue that must not be applied. Nothing was written."""
+
+
 def require_listed(listings: DataFrame, channels: ChannelSet, channel: str) -> None:
     """Refuse to prune by a channel that is disabled or whose snapshot has no valid SKU.
 
@@ -102,7 +106,7 @@ def require_listed(listings: DataFrame, channels: ChannelSet, channel: str) -> N
     channels.require_enabled(channel)
     probe = listings.where((F.col("channel") == channel) & valid_sku(F.col("sku"))).limit(1)
     if probe.isEmpty():
-        raise ValueError(f"channel {channel!r} lists no valid SKU; refusing to prune by it")
+        raise Refused(f"channel {channel!r} lists no valid SKU; refusing to prune by it")
 
 
 def stale_skus(master: DataFrame, listings: DataFrame, channels: ChannelSet, channel: str) -> DataFrame:

@@ -80,23 +80,68 @@ def oversold_units(master: DataFrame, movements: DataFrame, batches: DataFrame)
     )
 
 
+def known_counts(master: DataFrame, audit: DataFrame, movements: DataFrame, batches: DataFrame) -> DataFrame:
+    """Every SKU's count after each batch that touched it, and the ground for it (``source``).
+
+    ``master``: the master row. ``logged``: the one count that the batch wrote to channels; ``conflict``
+    when it wrote several. Each of these starts the replay afresh, so it also holds across an operator's
+    override. ``journal``: the count before, moved by the batch's changes, not below zero. ``unknown``:
+    nothing tells the count before. ``before`` is the count that all changed channels had last.
+    """
+    moved = committed(movements.distinct(), batches).groupBy("sku", "batch_id").agg(
+        F.sum("delta").alias("net"), F.min("baseline_stock").alias("least"), F.max("baseline_stock").alias("most")
+    )
+    logged = committed(audit, batches).groupBy("sku", "batch_id").agg(
+        F.min("target_stock").alias("lowest"), F.max("target_stock").alias("highest")
+    )
+    rows = master.select("sku", "batch_id", F.col("stock").alias("agreed"))
+    rows = rows.unionByName(logged, True).unionByName(moved, True).groupBy("sku", "batch_id").agg(
+        *(F.max(c).alias(c) for c in ("agreed", "lowest", "highest", "net", "least", "most"))
+    )
+    given = F.when(F.col("agreed").isNotNull(), "master").when(F.col("lowest") == F.col("highest"), "logged").when(F.col("lowest").isNotNull(), "conflict")
+    rows = rows.withColumn("given", given).withColumn(
+        "opening", F.when(F.col("given") == "master", F.col("agreed")).when(F.col("given") == "logged", F.col("lowest"))
+    )
+    # at most one row per batch in a SKU's window
+    by_sku = Window.partitionBy("sku").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("segment", F.count("given").over(by_sku))
+    within = Window.partitionBy("sku", "segment").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("start", F.first("opening").over(within))
+    rows = rows.withColumn("s", F.sum(F.when(F.col("given").isNull(), F.col("net"))).over(within))
+    replayed = F.when(F.col("start").isNotNull(), F.col("s") - F.least(-F.col("start"), F.min("s").over(within)))
+    stock = F.when(F.col("given").isNotNull(), F.col("opening")).otherwise(replayed)
+    source = F.coalesce("given", F.when(F.col("start").isNotNull(), "journal").otherwise("unknown"))
+    before = F.when(F.col("least") == F.col("most"), F.col("least"))
+    return rows.select("sku", "batch_id", stock.cast("long").alias("stock"), source.alias("source"), "net", before.alias("before"))
+
+
+def stock_history(master: DataFrame, audit: DataFrame, movements: DataFrame, batches: DataFrame) -> DataFrame:
+    """Every SKU's agreed count after each past run, and from when to when it held.
+
+    See :func:`known_counts` for ``source``. A batch that never committed has no time.
+    """
+    rows = known_counts(master, audit, movements, batches).drop("net", "before")
+    rows = rows.join(batches.select("batch_id", F.col("started_at").alias("valid_from")), "batch_id", "left")
+    until = F.lead("valid_from").over(Window.partitionBy("sku").orderBy("batch_id"))
+    return rows.select("sku", "batch_id", "stock", "source", "valid_from", until.alias("valid_to"))
+
+
 def counts_as_of(
-    master: DataFrame, movements: DataFrame, batches: DataFrame, as_of_batch: int
+    master: DataFrame, audit: DataFrame, movements: DataFrame, batches: DataFrame, as_of_batch: int
 ) -> DataFrame:
-    """Each master SKU's count as of ``as_of_batch``, where the journal can tell.
+    """Each SKU's count as of ``as_of_batch``; null where nothing tells it.
 
-    Only forward replay is possible (the floor loses information), so a SKU's count is
-    known at batch B when its master row is at or before B: it is the replayed count
-    after the last journalled batch <= B, else the master count itself. SKUs whose
-    master row is newer than B are reported with source 'unknown' and keep their count.
+    The count after the SKU's last batch up to then, by :func:`known_counts`. Where that is unknown,
+    the counts that channels had before a change, as journalled, stand in for the agreed one: those of
+    that last batch, moved by its changes, else those of the first batch afterwards.
     """
-    replayed = replay_movements(master, movements, batches).where(F.col("batch_id") <= as_of_batch)
-    at = replayed.groupBy("sku").agg(F.max_by("stock", "batch_id").alias("r_stock"))
-    j = master.join(at, "sku", "left")
-    known = F.col("batch_id") <= as_of_batch
-    source = F.when(~known, "unknown").when(F.col("r_stock").isNotNull(), "journal").otherwise("master")
-    stock = F.when(known & F.col("r_stock").isNotNull(), F.col("r_stock")).otherwise(F.col("stock"))
-    return j.select("sku", stock.cast("long").alias("stock"), source.alias("source"))
+    rows = known_counts(master, audit, movements, batches)
+    earlier, row = F.col("batch_id") <= as_of_batch, F.struct("stock", "source", "net", "before")
+    rows = rows.groupBy("sku").agg(
+        F.max_by(row, F.when(earlier, F.col("batch_id"))).alias("last"), F.min_by(row, F.when(~earlier, F.col("batch_id"))).alias("next")
+    )
+    moved = F.when(F.col("last.source") == "unknown", F.greatest(F.lit(0), F.col("last.before") + F.col("last.net")))
+    return rows.select("sku", F.coalesce("last.stock", moved, "next.before").cast("long").alias("stock"))
 
 
 # ---- reference SQL (DuckDB) ------------------------------------------------------------
@@ -134,3 +179,32 @@ FROM walk w JOIN stock_master m ON m.sku = w.sku JOIN sync_batches b ON b.batch_
 LEFT JOIN walk p ON p.sku = w.sku AND p.i = w.i - 1
 WHERE greatest(coalesce(p.stock, m.stock), 0) + w.net_delta < 0
 """
+
+# Each SKU's batches one after another, each count from the one before.
+STOCK_HISTORY_SQL = """
+WITH RECURSIVE
+seen AS (
+  SELECT sku, batch_id, stock AS agreed, CAST(NULL AS BIGINT) AS target, CAST(NULL AS BIGINT) AS net FROM stock_master
+  UNION ALL SELECT sku, batch_id, NULL, target_stock, NULL FROM push_audit WHERE batch_id IN (SELECT batch_id FROM sync_batches)
+  UNION ALL SELECT sku, batch_id, NULL, NULL, CAST(sum(delta) AS BIGINT) FROM (SELECT DISTINCT * FROM stock_movements)
+  WHERE batch_id IN (SELECT batch_id FROM sync_batches) GROUP BY sku, batch_id),
+steps AS (
+  SELECT sku, batch_id, max(agreed) AS agreed, min(target) AS lowest, max(target) AS highest, max(net) AS net,
+         row_number() OVER (PARTITION BY sku ORDER BY batch_id) AS i
+  FROM seen GROUP BY sku, batch_id),
+given AS (
+  SELECT *, CASE WHEN agreed IS NOT NULL THEN 'master' WHEN lowest = highest THEN 'logged'
+                 WHEN lowest IS NOT NULL THEN 'conflict' END AS g FROM steps),
+walk AS (
+  SELECT sku, batch_id, i, CAST(CASE g WHEN 'master' THEN agreed WHEN 'logged' THEN lowest END AS BIGINT) AS stock,
+         coalesce(g, 'unknown') AS source FROM given WHERE i = 1
+  UNION ALL
+  SELECT n.sku, n.batch_id, n.i,
+         CAST(CASE WHEN g = 'master' THEN agreed WHEN g = 'logged' THEN lowest
+                   WHEN g IS NULL AND w.stock IS NOT NULL THEN greatest(0, w.stock + n.net) END AS BIGINT),
+         coalesce(g, CASE WHEN w.stock IS NULL THEN 'unknown' ELSE 'journal' END)
+  FROM walk w JOIN given n ON n.sku = w.sku AND n.i = w.i + 1)
+SELECT w.sku, w.batch_id, w.stock, w.source, b.started_at AS valid_from,
+       lead(b.started_at) OVER (PARTITION BY w.sku ORDER BY w.batch_id) AS valid_to
+FROM walk w LEFT JOIN sync_batches b ON b.batch_id = w.batch_id
+"""

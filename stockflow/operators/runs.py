@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions import valid_sku
 from stockflow.sources import lazada, shopee, snapshots
+from stockflow.sources.pages import default_warehouse
 from stockflow.tables import ChannelSet
 
 
@@ -62,3 +63,24 @@ def whole_runs(pages: DataFrame, channels: ChannelSet) -> DataFrame:
     ready = snapshots.check_snapshot(pages).where(F.col("complete") & channels.enabled_filter())
     per_run = ready.groupBy("run_id").agg(F.count("*").alias("n"))
     return per_run.where(F.col("n") == len(channels.enabled)).select("run_id")
+
+
+def refused_runs(pages: DataFrame, channels: ChannelSet) -> DataFrame:
+    """Why a landed run must not be applied: one row per run, enabled channel and reason.
+
+    ``no_pages``: the channel landed nothing, which is then the only reason. ``missing_pages``: its
+    catalogue is not whole. ``bad_count``: a count cannot be read. ``empty_catalogue``: OPENCART lists
+    nothing. ``no_warehouse``: TIKTOK names none to write to. A run that can be applied has no row.
+    """
+    each = pages.select("run_id").distinct().select("run_id", F.explode(F.lit(channels.enabled)).alias("channel"))
+    found = default_warehouse(pages).where("found").select("run_id", F.lit("TIKTOK").alias("channel"), "found")
+    rows = each.join(snapshots.catalogue_status(pages), ["run_id", "channel"], "left").join(found, ["run_id", "channel"], "left")
+    channel = F.col("channel")
+    whole = F.coalesce(F.col("pages_ok") == F.col("pages_expected"), F.lit(False))
+    reasons = F.array_compact(F.array(
+        F.when(~whole, "missing_pages"), F.when(F.col("any_bad"), "bad_count"),
+        F.when((channel == "OPENCART") & (F.col("pages_ok") > 0) & (F.col("n_rows") == 0), "empty_catalogue"),
+        F.when((channel == "TIKTOK") & F.col("found").isNull(), "no_warehouse"),
+    ))
+    reasons = F.when(F.col("complete").isNull(), F.array(F.lit("no_pages"))).otherwise(reasons)
+    return rows.select("run_id", "channel", F.explode(reasons).alias("reason"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockflow import __version__
 from stockflow.operators import runs, settle
+from stockflow.operators.catalog import Refused
 from stockflow.operators.reconcile import Plan
 from stockflow.plans import sync
 from stockflow.plans.state import StateStore
@@ -38,7 +39,7 @@ def pick_run(pages: DataFrame, channels: ChannelSet, run_id: int | None = None)
         found = found.where(F.col("run_id") == run_id)
     newest = found.orderBy(F.col("run_id").desc()).first()
     if newest is None:
-        raise ValueError("no landed run is whole on every enabled channel with a warehouse to write to")
+        raise Refused("no landed run is whole on every enabled channel with a warehouse to write to")
     return newest["run_id"], newest["warehouse_id"]
 
 

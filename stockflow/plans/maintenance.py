@@ -93,23 +93,27 @@ def override_stock(
     overrides: DataFrame, master: DataFrame, baseline: DataFrame, listings: DataFrame, batches: DataFrame,
     channels: ChannelSet, store: StateStore, receipts: DataFrame | None = None, send=None,
     started_at: dt.datetime | None = None, warehouse_id: str | None = None, tasks: int = 8,
+    extra_requests: dict | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Force operator counts into master, write them to the channels, and settle what these now hold.
 
     Returns the new (master, baseline). Only SKUs that master holds can be overridden.
+    ``extra_requests`` defines the requests of further channels.
     """
+    outbox.require_requests(channels, extra_requests)
     now = store.current(master, baseline, batches)
     accepted, rejected = override_targets(overrides, now.master)
     b = store.open_batch(now.last_batch, f"override {fingerprint(overrides)}")
     store.write_once(rejected, "override_rejected", b)
     return force_counts(
-        accepted, now, b, listings, channels, store, receipts, send, started_at, warehouse_id, tasks
+        accepted, now, b, listings, channels, store, receipts, send, started_at, warehouse_id, tasks, extra_requests
     )
 
 
 def force_counts(
     forced: DataFrame, now: Current, b: int, listings: DataFrame, channels: ChannelSet, store: StateStore,
     receipts: DataFrame | None, send, started_at: dt.datetime | None, warehouse_id: str | None, tasks: int = 8,
+    extra_requests: dict | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Set the ``forced`` SKUs to their ``target`` (no floor) in a batch of their own.
 
@@ -118,14 +122,13 @@ def force_counts(
     take the forced count for sales or restocks. Receipts come from ``send``, else from
     ``receipts`` (recorded results of a batch not committed); a write without one is unknown.
     """
-    outbox.require_requests(channels)
     forced = store.write_once(forced, "forced_counts", b)
     saved = store.write_once(settle.upsert_master(now.master, forced, b), "stock_master", b)
     of_forced = listings.join(forced.select("sku"), "sku", "left_semi")
     deltas = reconcile.stock_deltas(resolve_duplicates(of_forced, channels, count_listings=False), now.baseline)
     pairs = store.write_once(deltas.join(forced, "sku"), "plan", b)
     every_pair = pairs.where(~F.col("ambiguous"))
-    box = sync.write_outbox(every_pair, store, b, warehouse_id)
+    box = sync.write_outbox(every_pair, store, b, warehouse_id, extra_requests)
     if send is not None:
         receipts = sync.deliver(box, send, store, b, tasks)
     elif receipts is None:
@@ -138,25 +141,29 @@ def force_counts(
 
 
 def restore_to_batch(
-    master: DataFrame, baseline: DataFrame, movements: DataFrame, listings: DataFrame, batches: DataFrame,
-    channels: ChannelSet, store: StateStore, batch_id: int, receipts: DataFrame | None = None, send=None,
-    warehouse_id: str | None = None, tasks: int = 8,
+    master: DataFrame, baseline: DataFrame, audit: DataFrame, movements: DataFrame, listings: DataFrame,
+    batches: DataFrame, channels: ChannelSet, store: StateStore, batch_id: int, receipts: DataFrame | None = None,
+    send=None, warehouse_id: str | None = None, tasks: int = 8, extra_requests: dict | None = None,
 ) -> DataFrame:
     """Reset every SKU's count to its value as of ``batch_id``, and write it to the channels.
 
     The master saved with that batch gives the counts, SKUs deleted since included. Where none
-    was saved, the journal gives those it can tell (see :func:`history.counts_as_of`). SKUs
-    without a count at that time keep theirs.
+    was saved, logged writes and the journal give them (see :func:`history.counts_as_of`). SKUs
+    without a known count at that time keep theirs and are listed in the table ``not_restored``.
     """
+    outbox.require_requests(channels, extra_requests)
     now = store.current(master, baseline, batches)
     if batch_id in store.committed():
         then = store.read("stock_master", batch_id)
-    else:
-        known = history.counts_as_of(now.master, movements, batches, batch_id)
-        then = known.where(F.col("source") == "journal")
+    else:  # a batch from before this folder: the given tables tell of it
+        then = history.counts_as_of(master, audit, movements, batches, batch_id).where(F.col("stock").isNotNull())
+        then = then.join(now.master.select("sku"), "sku", "left_semi")
     b = store.open_batch(now.last_batch, f"restore {batch_id}")
-    then = then.select("sku", F.col("stock").alias("target"))
-    return force_counts(then, now, b, listings, channels, store, receipts, send, None, warehouse_id, tasks)[0]
+    then = store.write_once(then.select("sku", F.col("stock").alias("target")), "restored_counts", b)
+    store.write_once(now.master.join(then, "sku", "left_anti").select("sku", "stock"), "not_restored", b)
+    return force_counts(
+        then, now, b, listings, channels, store, receipts, send, None, warehouse_id, tasks, extra_requests
+    )[0]
 
 
 # ---- reference SQL (DuckDB) ------------------------------------------------------------

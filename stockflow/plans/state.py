@@ -93,6 +93,18 @@ class StateStore:
     def applied(self, snapshot: str) -> bool:
         return not self.records().where(F.col("snapshot") == snapshot).isEmpty()
 
+    def name_snapshot(self, listings: DataFrame, last_batch: int) -> str:
+        """The identity of a catalogue without a name: its digest and the batch it follows.
+
+        Only a catalogue equal to the last applied one is that one again, a retry. One that went back
+        to an earlier state is new, since it follows another batch.
+        """
+        digest = fingerprint(listings)
+        newest = self.records().where(F.col("snapshot").isNotNull()).orderBy(F.desc("batch_id")).first()
+        if newest is not None and newest["snapshot"].startswith(f"{digest} after "):
+            return newest["snapshot"]
+        return f"{digest} after {last_batch}"
+
     def last_run(self) -> int | None:
         """The newest landed run applied so far."""
         return self.records().agg(F.max("run_id")).first()[0]

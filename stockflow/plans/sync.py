@@ -18,7 +18,7 @@ from stockflow import __version__
 from stockflow.operators import catalog, outbox, reconcile, settle
 from stockflow.operators.reconcile import Plan
 from stockflow.plans import new_listings
-from stockflow.plans.state import StateStore, fingerprint
+from stockflow.plans.state import StateStore
 from stockflow.tables import ChannelSet
 
 PLAN_COLUMNS = [
@@ -100,8 +100,9 @@ def sync_inventory(
     """Run one batch against ``store`` and return the new master.
 
     The run starts from the newest batch committed in ``store``; ``master``, ``baseline`` and
-    ``batches`` count only while it holds none. ``snapshot`` names the catalogue snapshot
-    (default: a digest of ``listings``); one that was applied before changes nothing.
+    ``batches`` count only while it holds none. ``snapshot`` names the catalogue snapshot; a name
+    that was applied before changes nothing. Without a name, a catalogue equal to the last applied
+    one is taken for a retry and changes nothing; one that returned to an earlier state is applied.
 
     Receipts come from ``send`` (see :func:`deliver`) or, when no sender is given, from
     ``receipts``: results recorded for the run in progress (rows whose batch id has not
@@ -112,7 +113,7 @@ def sync_inventory(
     channels.require_enabled(default_channel)
     outbox.require_requests(channels, extra_requests)
     now = store.current(master, baseline, batches)
-    snapshot = snapshot or fingerprint(listings)
+    snapshot = snapshot or store.name_snapshot(listings, now.last_batch)
     if store.applied(snapshot):
         return now.master
     b = store.open_batch(now.last_batch, f"snapshot {snapshot}")

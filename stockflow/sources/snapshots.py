@@ -56,6 +56,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
         F.when(ch == "OPENCART", F.exists(oc, lambda p: whole_number(p["quantity"]).isNull()))
         .when(ch == "LAZADA", lz_bad)
         .when(ch == "WOOCOMMERCE", F.exists(wc_used, lambda p: whole_number(p["stock_quantity"]).isNull()))
+        .when(ch == "TIKTOK", F.exists(_all_skus(tk["data"]["products"]), lambda s: tiktok.unreadable_stock(s["stock_infos"])))
         .otherwise(F.lit(False))
     )
     n_rows = (
@@ -110,11 +111,18 @@ def snapshot_status(facts: DataFrame) -> DataFrame:
         & ~F.col("any_bad")
         & ((F.col("channel") != "OPENCART") | (F.col("n_rows") > 0))
     )
-    return j.select("run_id", "channel", "pages_expected", pages_ok.alias("pages_ok"), complete.alias("complete"))
+    return j.select(
+        "run_id", "channel", "pages_expected", pages_ok.alias("pages_ok"), complete.alias("complete"), "any_bad", "n_rows"
+    )
 
 
 def check_snapshot(pages: DataFrame) -> DataFrame:
-    """Per run and channel: pages expected, pages landed good, and whether it is whole.
+    """Per run and channel: pages expected, pages landed good, and whether it is whole."""
+    return catalogue_status(pages).drop("any_bad", "n_rows")
+
+
+def catalogue_status(pages: DataFrame) -> DataFrame:
+    """:func:`check_snapshot` with its grounds: any unreadable count, and the number of listings.
 
     Runs and channels that landed only other kinds of pages (SHOPEE details, TIKTOK
     warehouses) still get a row.
@@ -131,6 +139,7 @@ def check_snapshot(pages: DataFrame) -> DataFrame:
         "run_id", "channel", expected.alias("pages_expected"),
         F.coalesce(F.col("pages_ok"), F.lit(0)).cast("long").alias("pages_ok"),
         F.coalesce(F.col("complete"), F.lit(False)).alias("complete"),
+        F.coalesce("any_bad", F.lit(False)).alias("any_bad"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
     )
 
 
@@ -163,10 +172,9 @@ def all_listings(pages: DataFrame) -> DataFrame:
         shopee.read_shopee(pages).select(
             "run_id", F.lit("SHOPEE").alias("channel"), "sku", "stock", F.lit(None).cast("long").alias("reserved"),
             "product_ref", "variant_ref", _seq(zero, F.col("item_pos"), F.col("sub_pos")).alias("seq"), "bad_count"),
-        tiktok.read_tiktok(pages).select(
+        tiktok.checked_tiktok(pages).select(
             "run_id", F.lit("TIKTOK").alias("channel"), "sku", "stock", F.lit(None).cast("long").alias("reserved"),
-            "product_ref", "variant_ref", _seq(F.col("page"), F.col("item_pos"), F.col("sku_pos")).alias("seq"),
-            F.lit(False).alias("bad_count")),
+            "product_ref", "variant_ref", _seq(F.col("page"), F.col("item_pos"), F.col("sku_pos")).alias("seq"), "bad_count"),
         woocommerce.read_woocommerce(pages).select(
             "run_id", F.lit("WOOCOMMERCE").alias("channel"), "sku", "stock", F.lit(None).cast("long").alias("reserved"),
             "product_ref", none_s.alias("variant_ref"), _seq(F.col("page"), F.col("item_pos"), zero).alias("seq"), "bad_count"),

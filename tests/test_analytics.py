@@ -281,19 +281,21 @@ def test_restore_replays_to_the_batch(spark):
         (2, "LAZADA", "Y", 4, 3, -1),
         (3, "SHOPEE", "Z", 6, 8, 2), (3, "SHOPEE", "Z", 6, 8, 2),  # an exact repeat counts once
     ]
-    listings = [("OPENCART", s, 1, None, f"p{s}", None, i) for i, s in enumerate("XYZ")]
+    listings = [("OPENCART", s, 1, None, f"p{s}", None, i) for i, s in enumerate("VWXYZ")]
     d = write_tables(
         spark, sync_batches=batches, stock_movements=movements, channel_listings=listings,
-        # Y was rewritten after batch 3, so its count at batch 3 cannot be replayed
-        stock_master=[("X", 10, 1), ("Y", 50, 4), ("Z", 1, 1)],
+        # V was forced to 6 in batch 3; Y and W were rewritten after it, and only the journal tells of Y
+        push_audit=[(3, T0, ch, "V", 1, 6, "0", None) for ch in ("OPENCART", "LAZADA")],
+        stock_master=[("V", 9, 4), ("W", 7, 4), ("X", 10, 1), ("Y", 50, 4), ("Z", 1, 1)],
     )
     state = tempfile.mkdtemp(prefix="stockflow-restore-")
     got = {r["sku"]: (r["stock"], r["batch_id"]) for r in
            jobs.restore_to_batch(spark, d, batch_id=3, state_dir=state).collect()}
-    # X: 10 - 3 = 7, then 7 - 20 floors at 0; Z: 1 + 2 = 3; both under a new batch 5
-    assert got == {"X": (0, 5), "Y": (50, 4), "Z": (3, 5)}
+    # X: 10 - 3 = 7, then 7 - 20 floors at 0; Y: 4 - 1 = 3; Z: 1 + 2 = 3; all under a new batch 5
+    assert got == {"V": (6, 5), "W": (7, 4), "X": (0, 5), "Y": (3, 5), "Z": (3, 5)}
+    assert [tuple(r) for r in StateStore(spark, state).read("not_restored", 5).collect()] == [("W", 7)]
     box = {(r["channel"], r["sku"]) for r in StateStore(spark, state).read("outbox", 5).collect()}
-    assert box == {("OPENCART", "X"), ("OPENCART", "Z")}
+    assert box == {("OPENCART", s) for s in "VXYZ"}
 
 
 def test_read_state_by_key_is_exact(spark):

@@ -6,8 +6,11 @@ from collections import defaultdict
 import pytest
 
 from stockflow import jobs
+from stockflow.plans.state import StateStore
+from stockflow.schemas import TABLES
+from stockflow.streaming.sync import refused_runs
 from tests import pages_reference as ref
-from tests.builders import CHANNELS
+from tests.builders import CHANNELS, page, write_tables
 from tests.compare import duck
 from tests.conftest import data_root
 
@@ -68,6 +71,72 @@ def test_rebuild_applies_every_whole_run_in_order(spark, landed):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_refused_runs_name_every_reason(spark, landed):
+    data_dir, pages = landed
+    status = {r[:2]: r[2:] for r in ref.check_snapshot(pages)}
+    unread = {r[:1] + (ch,) for ch, read, at in (("OPENCART", ref.read_opencart, 4), ("LAZADA", ref.read_lazada, 5), ("WOOCOMMERCE", ref.read_woocommerce, 4))
+              for r in read(pages) if r[at] is None}
+    listed, homes = {r[0] for r in ref.read_opencart(pages)}, {r[0] for r in ref.default_warehouse(pages) if r[2]}
+    want = set()
+    for run in {p["run_id"] for p in pages}:
+        for ch in ENABLED:
+            if (run, ch) not in status:
+                want.add((run, ch, "no_pages"))
+                continue
+            expected, ok, _complete = status[run, ch]
+            found = {
+                "missing_pages": expected is None or ok != expected, "bad_count": (run, ch) in unread,
+                "empty_catalogue": ch == "OPENCART" and ok > 0 and run not in listed,
+                "no_warehouse": ch == "TIKTOK" and run not in homes,
+            }
+            want |= {(run, ch, reason) for reason, yes in found.items() if yes}
+    got = [tuple(r) for r in jobs.refused_runs(spark, data_dir).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+def _run_pages(run, stock, warehouse=True, tiktok_stock=None):
+    """Made-up pages of one run in which every channel lists the SKU A."""
+    kinds = [{"warehouse_id": "W", "warehouse_type": 1}] if warehouse else []
+    tiktok = {"id": "1", "skus": [{"id": "1", "seller_sku": "A", "stock_infos": [{"available_stock": tiktok_stock or stock}]}]}
+    sku = {"SellerSku": "A", "SkuId": "1", "quantity": stock, "Available": stock}
+    pages = [
+        ("OPENCART", "products", [{"product_id": "1", "model": "A", "quantity": stock}], {}),
+        ("LAZADA", "products", {"code": "0", "data": {"total_products": 1, "products": [{"item_id": "1", "skus": [sku]}]}}, {}),
+        ("SHOPEE", "index", {"items": [{"item_id": "1"}], "more": False}, {}),
+        ("SHOPEE", "detail", {"item": {"item_id": "1", "item_sku": "A", "stock": stock, "variations": []}}, {}),
+        ("TIKTOK", "warehouses", {"data": {"warehouse_list": kinds}}, {}),
+        ("TIKTOK", "products", {"data": {"total": 1, "products": [tiktok]}}, {}),
+        ("WOOCOMMERCE", "products", [{"id": "1", "sku": "A", "stock_quantity": stock}], {"X-WP-TotalPages": "1"}),
+    ]
+    return [page(run, ch, kind, 1, body, headers=headers, minutes=run) for ch, kind, body, headers in pages]
+
+
+def test_the_stream_records_unusable_runs_and_goes_on(spark):
+    runs = {1: _run_pages(1, 10), 2: _run_pages(2, 9, warehouse=False), 3: _run_pages(3, 8, tiktok_stock="N/A"), 4: _run_pages(4, 7)[:-1]}
+    d, state = write_tables(spark, catalog_pages=runs[1]), tempfile.mkdtemp(prefix="stockflow-stream-")
+
+    def land(rows):
+        spark.createDataFrame(rows, TABLES["catalog_pages"]).coalesce(1).write.mode("append").parquet(f"{d}/catalog_pages.parquet")
+        return {r["sku"]: r["stock"] for r in jobs.stream_sync(spark, d, state, send=lambda row: {"error_code": "0"}).collect()}
+
+    assert land(runs[2]) == {"A": 10}
+    assert [tuple(r) for r in refused_runs(spark, state).collect()] == [(2, "TIKTOK", "no_warehouse")]
+    assert land(runs[3] + runs[4]) == {"A": 10}
+    # every channel sold one of ten in run 5, which is applied although three runs before it were not
+    assert land(_run_pages(5, 9)) == {"A": 5}
+    assert {tuple(r) for r in refused_runs(spark, state).collect()} == {
+        (2, "TIKTOK", "no_warehouse"), (3, "TIKTOK", "bad_count"), (4, "WOOCOMMERCE", "no_pages")}
+    assert StateStore(spark, state).last_run() == 5
+
+
+def test_tiktok_writes_need_a_warehouse(spark):
+    d = write_tables(
+        spark, channel_listings=[("OPENCART", "A", 5, None, "1", None, 1), ("TIKTOK", "A", 9, None, "1", "1", 2)], stock_master=[("A", 5, 1)])
+    with pytest.raises(ValueError):
+        jobs.outbox_tiktok(spark, d)
+    assert jobs.outbox_tiktok(spark, d, warehouse_id="W").count() == 1
+
+
 def test_churn_compares_whole_catalogues(spark, landed):
     data_dir, pages = landed
     gaps = {r[0] for r in ref.join_item_details(pages)}

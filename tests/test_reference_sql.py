@@ -47,6 +47,7 @@ CASES = {
     "replay_movements": (jobs.replay_movements, history.REPLAY_MOVEMENTS_SQL),
     "journal_vs_master": (jobs.journal_vs_master, history.JOURNAL_VS_MASTER_SQL),
     "oversold_units": (jobs.oversold_units, history.OVERSOLD_UNITS_SQL),
+    "stock_history": (jobs.stock_history, history.STOCK_HISTORY_SQL),
     "prune_baseline": (jobs.prune_baseline, maintenance.PRUNE_BASELINE_SQL),
     "settle_overrides": (jobs.settle_overrides, maintenance.SETTLE_OVERRIDES_SQL),
     "bootstrap_state": (jobs.bootstrap_state, maintenance.BOOTSTRAP_STATE_SQL),

@@ -4,9 +4,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockflow import jobs
+from stockflow.plans import maintenance
 from stockflow.plans.state import StateStore
+from stockflow.tables import Tables
 from tests.builders import CHANNELS, T0, write_tables
 
 
@@ -15,6 +18,7 @@ def _tables(spark, counts, **more):
     names = ["OPENCART", "LAZADA", "SHOPEE"]
     rows = [(ch, sku, n, None, f"{i}", f"{i}", i * 10 + j)
             for i, (sku, per) in enumerate(counts.items()) for j, (ch, n) in enumerate(zip(names, per)) if n is not None]
+    more.setdefault("sync_channels", CHANNELS)
     return write_tables(
         spark, channel_listings=rows, stock_master=[("A", 10, 1)], sync_batches=[(1, T0, "test")],
         stock_baseline=[(ch, "A", 10, 1, False) for ch in names], **more)
@@ -55,6 +59,32 @@ def test_jobs_follow_each_other_in_one_folder(spark):
     assert _counts(store.read("stock_master", 2)) == {"A": 5, "B": 4}
 
 
+def test_a_catalogue_that_returns_to_an_earlier_state_is_applied(spark):
+    state = tempfile.mkdtemp(prefix="stockflow-state-")
+    for n, batches in ((10, [2]), (8, [2, 3]), (10, [2, 3, 4]), (10, [2, 3, 4])):  # the last one is a retry
+        d = _tables(spark, {"A": (n, n if n == 10 else 10, 10)})
+        # only OPENCART sells and restocks; the writes of the other channels are taken as refused
+        got = jobs.sync_inventory(spark, d, state_dir=state, send=lambda row: {"error_code": "403"})
+        assert _counts(got) == {"A": n} and StateStore(spark, state).committed() == batches
+
+
+def test_overrides_and_restores_reach_a_further_channel(spark):
+    on = [*CHANNELS[:-1], ("MAGENTO", 6, "first", True)]
+    d = _tables(spark, {"A": (10, 10, 10)}, sync_channels=on, stock_overrides=[("A", 20)])
+    t, store = Tables(spark, d), StateStore(spark, tempfile.mkdtemp(prefix="stockflow-state-"))
+    listings = t.channel_listings.unionByName(t.channel_listings.limit(1).withColumn("channel", F.lit("MAGENTO")))
+    request = F.struct(F.lit("PUT").alias("method"), F.lit("/stock").alias("endpoint"), F.col("target").cast("string").alias("body"))
+    args = (t.stock_overrides, t.stock_master, t.stock_baseline, listings, t.sync_batches, t.channels, store)
+    with pytest.raises(ValueError):
+        maintenance.override_stock(*args)
+    assert os.listdir(store.root) == []
+    maintenance.override_stock(*args, extra_requests={"MAGENTO": request})
+    sent = {r["channel"]: r["body"] for r in store.read("outbox", 2).collect()}
+    assert sent["MAGENTO"] == "20" and len(sent) == 4
+    with pytest.raises(ValueError):
+        jobs.deliver_outbox(spark, d, _accept)
+
+
 def test_a_refused_override_keeps_the_observed_count(spark):
     d = _tables(spark, {"A": (10, 10, 10)}, stock_overrides=[("A", 20)])
 
