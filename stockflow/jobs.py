@@ -558,17 +558,18 @@ def flag_streaks(spark, data_dir):
     return risk.flag_streaks(t.stock_baseline, t.push_audit, t.sync_batches, deltas)
 
 
-def deliver_outbox(spark, data_dir, send, state_dir: str | None = None, partitions: int = 8,
-                   retries: int = 3, pause: float = 1.0, prepare=None):
+def deliver_outbox(spark, data_dir, send, state_dir: str | None = None, partitions: int = 2,
+                   retries: int = 3, pause: float = 1.0, prepare=None, limits: dict[str, int] | None = None):
     """Deliver the next run's outbox with ``send`` and save one receipt per row.
 
     Rows that already have a saved receipt (from an earlier, interrupted delivery into
     the same ``state_dir``) are not sent again. ``prepare`` may add columns the sender
     needs (for example endpoint credentials by channel) to the rows before sending.
+    ``partitions`` bounds the calls made to each channel at once, ``limits`` those to single channels.
     """
     t = Tables(spark, data_dir)
     outbox.require_requests(t.channels)
     b = settle.next_batch_id(t.sync_batches)
     store = _store(spark, state_dir, "deliver_outbox")
     box = sync.write_outbox(_checked_plan(t).pushes, store, b, latest_warehouse(spark, data_dir))
-    return sync.deliver(box, send, store, b, partitions, retries, pause, prepare)
+    return sync.deliver(box, send, store, b, partitions, retries, pause, prepare, limits)

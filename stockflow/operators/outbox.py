@@ -228,18 +228,24 @@ def _deliver_partition(send: Sender, retries: int, pause: float, log_folder: str
 
 
 def deliver_outbox(
-    outbox: DataFrame, send: Sender, partitions: int = 8, retries: int = 3, pause: float = 1.0,
-    log_folder: str | None = None,
+    outbox: DataFrame, send: Sender, partitions: int = 2, retries: int = 3, pause: float = 1.0,
+    log_folder: str | None = None, limits: dict[str, int] | None = None,
 ) -> DataFrame:
     """Send every outbox row with ``send`` and return one receipt per row.
 
     ``send(row) -> dict`` returns error_code ('0' for success), error_text and, where the
     channel reads back, readback_stock / readback_failed. A throttled call is retried
-    ``retries`` times, ``pause`` seconds apart. The partition count bounds how many calls
-    run at once. With ``log_folder`` (a folder all executors share) each receipt is saved as
+    ``retries`` times, ``pause`` seconds apart. Each channel gets tasks of its own, so one that
+    throttles does not hold up the others: ``partitions`` bounds the calls made to a channel at
+    once, ``limits`` those to single channels. With ``log_folder`` (a folder all executors share) each receipt is saved as
     its call returns; see :func:`logged_receipts`. A lost task then repeats one call at most.
     """
-    return outbox.repartition(partitions, "channel", "sku").mapInPandas(
+    lane, lanes = F.lit(0), 0
+    for r in outbox.select("channel").distinct().orderBy("channel").collect():  # one row per sales channel
+        own = (limits or {}).get(r["channel"], partitions)
+        lane = F.when(F.col("channel") == r["channel"], lanes + F.pmod(F.hash("sku"), F.lit(own))).otherwise(lane)
+        lanes += own
+    return outbox.repartitionById(max(lanes, 1), lane.cast("int")).mapInPandas(
         _deliver_partition(send, retries, pause, log_folder, uuid.uuid4().hex), RECEIPT_SCHEMA
     )
 

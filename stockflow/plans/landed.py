@@ -46,7 +46,7 @@ def pick_run(pages: DataFrame, channels: ChannelSet, run_id: int | None = None)
 def sync_landed_run(
     spark: SparkSession, pages: DataFrame, master: DataFrame, baseline: DataFrame, batches: DataFrame,
     channels: ChannelSet, store: StateStore, run_id: int | None = None, receipts: DataFrame | None = None,
-    send=None, run_time: dt.datetime | None = None, new_listing_details: DataFrame | None = None, tasks: int = 8,
+    send=None, run_time: dt.datetime | None = None, new_listing_details: DataFrame | None = None, tasks: int = 2,
 ) -> DataFrame:
     """One reconciliation run from the pages of one landed run; returns the new master.
 

@@ -92,7 +92,7 @@ def override_targets(overrides: DataFrame, master: DataFrame) -> tuple[DataFrame
 def override_stock(
     overrides: DataFrame, master: DataFrame, baseline: DataFrame, listings: DataFrame, batches: DataFrame,
     channels: ChannelSet, store: StateStore, receipts: DataFrame | None = None, send=None,
-    started_at: dt.datetime | None = None, warehouse_id: str | None = None, tasks: int = 8,
+    started_at: dt.datetime | None = None, warehouse_id: str | None = None, tasks: int = 2,
     extra_requests: dict | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Force operator counts into master, write them to the channels, and settle what these now hold.
@@ -112,7 +112,7 @@ def override_stock(
 
 def force_counts(
     forced: DataFrame, now: Current, b: int, listings: DataFrame, channels: ChannelSet, store: StateStore,
-    receipts: DataFrame | None, send, started_at: dt.datetime | None, warehouse_id: str | None, tasks: int = 8,
+    receipts: DataFrame | None, send, started_at: dt.datetime | None, warehouse_id: str | None, tasks: int = 2,
     extra_requests: dict | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Set the ``forced`` SKUs to their ``target`` (no floor) in a batch of their own.
@@ -143,7 +143,7 @@ def force_counts(
 def restore_to_batch(
     master: DataFrame, baseline: DataFrame, audit: DataFrame, movements: DataFrame, listings: DataFrame,
     batches: DataFrame, channels: ChannelSet, store: StateStore, batch_id: int, receipts: DataFrame | None = None,
-    send=None, warehouse_id: str | None = None, tasks: int = 8, extra_requests: dict | None = None,
+    send=None, warehouse_id: str | None = None, tasks: int = 2, extra_requests: dict | None = None,
 ) -> DataFrame:
     """Reset every SKU's count to its value as of ``batch_id``, and write it to the channels.
 

@@ -46,13 +46,14 @@ def preview_sync(
 
 
 def deliver(
-    box: DataFrame, send, store: StateStore, batch_id: int, tasks: int = 8, retries: int = 3, pause: float = 1.0,
-    prepare=None,
+    box: DataFrame, send, store: StateStore, batch_id: int, tasks: int = 2, retries: int = 3, pause: float = 1.0,
+    prepare=None, limits: dict[str, int] | None = None,
 ) -> DataFrame:
     """Deliver the batch's outbox and return its receipts, one per row.
 
     Each receipt is saved as its call returns, so delivery that stopped goes on with the rows
-    not answered yet. ``tasks`` bounds the calls made at once; ``prepare`` may add columns.
+    not answered yet. ``tasks`` bounds the calls made to each channel at once, ``limits`` those to
+    single channels; ``prepare`` may add columns.
     """
     if not store.exists("push_receipts", batch_id):
         log = store.path("receipt_log", batch_id)
@@ -62,7 +63,7 @@ def deliver(
             todo = box.join(answered, ["channel", "sku"], "left_anti")
         if prepare is not None:
             todo = prepare(todo)
-        outbox.deliver_outbox(todo, send, tasks, retries, pause, log).write.format("noop").mode("overwrite").save()
+        outbox.deliver_outbox(todo, send, tasks, retries, pause, log, limits).write.format("noop").mode("overwrite").save()
         store.write(outbox.logged_receipts(box.sparkSession, log), "push_receipts", batch_id)
     return store.read("push_receipts", batch_id, schema=outbox.RECEIPT_SCHEMA)
 
@@ -93,7 +94,7 @@ def sync_inventory(
     engine_version: str = __version__,
     snapshot: str | None = None,
     run_id: int | None = None,
-    tasks: int = 8,
+    tasks: int = 2,
     extra_requests: dict | None = None,
     new_listing_details: DataFrame | None = None,
 ) -> DataFrame:

@@ -6,10 +6,12 @@ import xml.etree.ElementTree as ET
 from urllib.parse import parse_qs
 
 import pandas as pd
+from pyspark import TaskContext
 
 from stockflow import jobs
 from stockflow.operators import outbox
 from stockflow.operators.outbox import Throttled
+from stockflow.schemas import TABLES
 from tests.builders import T0, write_tables
 
 # Made-up SKUs with characters that must survive each encoding.
@@ -65,6 +67,20 @@ def test_delivery_retries_and_isolates(spark):
     assert got[("LAZADA", ODD_SKUS[0])].readback_stock == 5
 
 
+def test_channels_are_called_from_tasks_of_their_own(spark):
+    def tell_task(row):
+        return {"error_code": "0", "error_text": str(TaskContext.get().partitionId())}
+
+    rows = [(1, ch, f"S{i}", "PUT", "/", "") for ch in ("LAZADA", "SHOPEE", "TIKTOK") for i in range(50)]
+    box = spark.createDataFrame(rows, TABLES["outbox"])
+    tasks = {}
+    for r in outbox.deliver_outbox(box, tell_task, partitions=3, limits={"LAZADA": 1}).collect():
+        tasks.setdefault(r["channel"], set()).add(r["error_text"])
+    assert {ch: len(t) for ch, t in tasks.items()} == {"LAZADA": 1, "SHOPEE": 3, "TIKTOK": 3}
+    assert len(set().union(*tasks.values())) == 7
+    assert outbox.deliver_outbox(box.limit(0), tell_task).count() == 0
+
+
 def test_delivery_resumes_without_resending(spark):
     listings = [("OPENCART", f"S{i}", 10, None, str(i), None, i) for i in range(6)]
     listings += [("LAZADA", f"S{i}", 7, 0, str(i), str(i), 100 + i) for i in range(6)]
