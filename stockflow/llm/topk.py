@@ -104,7 +104,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "v
 
     Vectors that are null or empty or hold null or non-finite components take no part, nor do
     rows with a null key. Vectors of different sizes are never compared. A row repeated with the
-    same key is not a result of its own query.
+    same key is not a result of its own query; as a query it asks once, with the smallest of its
+    vectors if they differ.
     """
     x = F.transform("vector", lambda c: F.floor(c.cast("double") * 256).cast("double"))
     length = F.sqrt(F.aggregate(x, F.lit(0.0), lambda s, c: s + c * c))
@@ -120,7 +121,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "v
     # the first bucket of a size: the longest vectors among the buckets that can fill a result
     order = F.struct((F.col("n") > k).alias("full"), "longest", "step", "block")
     first = buckets.groupBy("size").agg(F.max(order).alias("first")).select("size", "first.step", "first.block")
-    queries = rows.where("is_query").select("id", "vector", "size", F.col("length").alias("query_length"))
+    # a query that is there several times asks once
+    queries = rows.where("is_query").groupBy("id").agg(F.min(F.struct("size", "vector", "length")).alias("q"))
+    queries = queries.select("id", "q.vector", "q.size", F.col("q.length").alias("query_length"))
     query_blocks = queries.groupBy("size").agg(block_count(F.count("*")).alias("query_blocks"))
     queries = queries.join(query_blocks, "size").withColumn("query_block", dealt(F.col("id"), F.col("query_blocks")))
 

@@ -42,6 +42,9 @@ def test_top_products_equal_brute_force(vectors):
         scores = [(max(-(2**63), min(2**63 - 1, sum(a * b for a, b in zip(v, rows[q])))), i) for i, v in rows.items() if i != q and len(v) == len(rows[q])]
         best = sorted(scores, key=lambda s: (-s[0], s[1]))[:5]
         assert sorted(found[q]) == [(n, i, s) for n, (s, i) in enumerate(best, 1)]
+    repeated = vectors.unionByName(vectors.where("vec_id = 50"))
+    again = top_products(repeated, F.col("vec_id") == 50).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in again] == sorted(found[50])
     assert top_products(vectors.limit(0), F.lit(True)).count() == 0
 
 
