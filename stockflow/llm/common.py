@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from stockflow.session import new_work_dir
 
+class TooFewLabels(ValueError):
+    """The labelled rows do not tell two classes apart, so no model can be fitted on them."""
+
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 

@@ -4,7 +4,8 @@ Rows of a source are cut into blocks. In the ideal mix all sources flow at once,
 share of those that still have rows. A block may not run before the slot in which the ideal mix begins
 it, and must have run by the end of the slot in which the ideal mix ends it. The released block with
 the earliest deadline goes first. That keeps every source, after any number of slots, less than one
-block away from its share, however long the mix.
+block away from its share, however long the mix. Blocks grow with very large tables, so that the
+schedule stays small enough to be worked out in one place and sent to every task.
 
 Sources without a weight of their own form one stream, in which row i of a source with weight w has
 its turn at time (i + offset) / w.
@@ -68,7 +69,7 @@ def numbered(rows: DataFrame, group: str, part: str, order: list, counts: DataFr
 
 def mix_sources(
     docs: DataFrame, weights: Mapping[str | None, float], key: str = "doc_id", source: str = "source", block_rows: int = 100, other_weight: float = 1.0,
-    other_exponent: float = 1.0,
+    other_exponent: float = 1.0, most_blocks: int = 500_000,
 ) -> DataFrame:
     """Give every row its place in a mix of sources with the given target weights.
 
@@ -78,6 +79,9 @@ def mix_sources(
 
     Sources without a weight of their own, a null one included unless named, share ``other_weight``
     in proportion to their numbers of rows to the power ``other_exponent``. Weights must be positive.
+
+    A block has ``block_rows`` rows, or as many more as it takes for all rows to fill no more than
+    ``most_blocks`` blocks.
     """
     if any(w <= 0 for w in [*weights.values(), other_weight]):
         raise ValueError("weights must be positive")
@@ -108,6 +112,7 @@ def mix_sources(
         turns = numbered(turns, "stream", "turn", ["time", "label", "h"], turns.groupBy("stream", "turn").agg(F.count("*").alias("rows")))
         placed = placed.unionByName(turns.select("row", "stream", "n"))
 
+    block_rows = max(block_rows, -(-sum(counts.values()) // most_blocks))
     slots = schedule({s: -(-n // block_rows) for s, n in counts.items()}, {**dict(enumerate(weights.values())), OTHER: other_weight})
     plan = [(s, i // PART, found[i : i + PART].tolist()) for s, found in slots.items() for i in range(0, len(found), PART)]
     plan = spark.createDataFrame(plan, "stream int, part long, slots array<long>")

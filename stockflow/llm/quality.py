@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from stockflow.llm.common import saved, table
+from stockflow.llm.common import TooFewLabels, saved, table
 
 #: Letters, digits and runs of other signs are words of their own.
 WORD = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
@@ -55,10 +55,6 @@ class OrdinalModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def tails(self, scores: np.ndarray) -> np.ndarray:
-        """P(grade > k) for each grade k but the highest; falls with k."""
-        return sigmoid(scores[:, None] - self.thresholds)
-
 
 def hashed_words(texts: Iterator[pd.Series]) -> Iterator[list[set[int]]]:
     """For each text the places of its distinct words, their stems, and how often words repeat at once."""
@@ -129,6 +125,8 @@ def train_quality(
     Most words say nothing about the grade, and their chance weights would add up in long texts. So a
     word counts only if ``least_texts`` rated texts hold it and their mean grade is off by
     ``least_shift`` standard errors. Spark counts that; only the telling words reach the driver.
+
+    Raises ``TooFewLabels`` if the rated documents are not of at least two grades.
     """
     rated = ratings.select(F.col(key).alias("key"), F.col(grade).cast("int").alias("grade")).where("key is not null and grade is not null")
     rated = rated.orderBy(F.xxhash64("key"), "key", "grade").limit(max_rows)
@@ -136,7 +134,7 @@ def train_quality(
     rows = saved(rows.select("grade", word_places("text").alias("places")), "rated-words")
     mean, spread = rows.agg(F.avg("grade"), F.stddev_pop("grade")).first()
     if not spread:
-        raise ValueError("the ratings must hold documents of at least two grades")
+        raise TooFewLabels("the ratings must hold documents of at least two grades")
     words = rows.select("grade", F.explode("places").alias("place")).groupBy("place").agg(F.count("*").alias("n"), F.sum("grade").alias("sum"))
     shift = F.abs(F.col("sum") - F.col("n") * mean) / (spread * F.sqrt("n"))
     telling = words.where((F.col("n") >= least_texts) & (shift >= least_shift)).select("place").collect()
@@ -145,22 +143,27 @@ def train_quality(
     return fit_ordinal(list(found["places"]), found["grade"].to_numpy(np.int64))
 
 
-def grade_documents(docs: DataFrame, model: OrdinalModel, text: str = "text", good: int | None = None, least: float = 0.5) -> DataFrame:
+def grade_documents(docs: DataFrame, model: OrdinalModel | None, text: str = "text", good: int | None = None, least: float = 0.5) -> DataFrame:
     """The documents with a struct column ``rating``: ``expected_grade``, ``good_probability``, ``kept``.
 
     ``good_probability`` is that of a grade of ``good`` (by default the highest) or more, and
     ``kept`` tells whether it is at least ``least``. Null and empty texts have no words; the
-    thresholds alone rate them. A column of the input that is named ``rating`` is replaced.
+    thresholds alone rate them. A column of the input that is named ``rating`` is replaced. Without a
+    model every document is kept, with null for the two numbers.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    if model is None:
+        unknown = F.lit(None).cast("double")
+        return docs.withColumn("rating", F.struct(unknown.alias("expected_grade"), unknown.alias("good_probability"), F.lit(True).alias("kept")))
+    # plain arrays, which executors can read without this package
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
     good = len(model.thresholds) if good is None else good
 
     @F.pandas_udf("expected_grade double, good_probability double")
     def rate(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        weights = shared.value.weights
+        weights, thresholds = shared.value
         for sets in hashed_words(texts):
             scores = np.array([weights[np.fromiter(s, np.int64, len(s))].sum(dtype=np.float64) for s in sets])
-            tails = shared.value.tails(scores)
+            tails = sigmoid(scores[:, None] - thresholds)  # P(grade > k) for each grade k but the highest
             yield pd.DataFrame({"expected_grade": tails.sum(axis=1), "good_probability": tails[:, good - 1]})
 
     rating = rate(F.col(text))
@@ -172,8 +175,16 @@ def graded_labels(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2).alias("grade"))
 
 
+def train_on_labels(spark: SparkSession, docs: DataFrame, data_dir: str) -> OrdinalModel | None:
+    """The model that the table ``labels`` gives; none where it rates no two documents differently."""
+    try:
+        return train_quality(docs, graded_labels(table(spark, data_dir, "labels")))
+    except TooFewLabels:
+        return None
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected grade of every document, the probability that it is good, and whether it is kept."""
     docs = table(spark, data_dir, "documents")
-    model = train_quality(docs, graded_labels(table(spark, data_dir, "labels")))
+    model = train_on_labels(spark, docs, data_dir)
     return grade_documents(docs.select("doc_id", "text"), model).select("doc_id", "rating.*")

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.common import ascii_lower
+from stockflow.llm.common import TooFewLabels, ascii_lower
 
 # Host: after the first "://" up to "/", "?", "#" or the end. Path: from there up to "?" or "#".
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -58,7 +58,8 @@ def train_url_classifier(
 
     ``labelled`` is a small table: ``url`` and ``label`` (1: block, 0: allow). Rows with a null
     label are left out, and of a larger table the ``max_rows`` URLs of smallest hash are used.
-    Both classes get the same total weight, since blocked URLs are rare.
+    Both classes get the same total weight, since blocked URLs are rare. Raises ``TooFewLabels`` if
+    there are no rows of one of them.
     """
     rows = labelled.select(F.col(url).alias("url"), F.col(label).cast("double").alias("label")).where("label is not null")
     rows = rows.orderBy(F.xxhash64("url"), "url", "label").limit(max_rows)
@@ -66,7 +67,7 @@ def train_url_classifier(
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if set(counts) != {0.0, 1.0}:
         rows.unpersist()
-        raise ValueError("the labelled URLs must hold both blocked and allowed ones")
+        raise TooFewLabels("the labelled URLs must hold both blocked and allowed ones")
     total = sum(counts.values())
     weight = F.when(F.col("label") == 1, total / counts[1.0]).otherwise(total / counts[0.0])
     model = Pipeline(stages=[
@@ -78,19 +79,23 @@ def train_url_classifier(
 
 
 def judge_urls(
-    pages: DataFrame, rules: Mapping[str, str], model: PipelineModel, key: str = "page_id", url: str = "url"
+    pages: DataFrame, rules: Mapping[str, str], model: PipelineModel | None, key: str = "page_id", url: str = "url"
 ) -> DataFrame:
     """Judge every row's URL by the longest matching rule, else by the classifier.
 
     Returns one row per input row: ``key``, ``host``, ``path``, ``rule`` (null where none fits),
     ``verdict`` (a rule's own, else ``block`` from a probability of 0.5 on, else ``allow``) and
     ``block_probability``. A null or malformed URL has empty host and path and is judged by the
-    classifier's prior. Repeated rows are judged alike.
+    classifier's prior. Repeated rows are judged alike. Without a model, URLs that no rule fits are
+    allowed and every probability is null.
     """
     host, path = F.col("host"), F.col("path")
     rows = pages.select(F.col(key), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     rows = rows.select(F.col(key).alias("key"), host, path, matching_rule(host, path, rules).alias("rule"), url_grams(host, path).alias("grams"))
-    scored = model.transform(rows).withColumn("p", vector_to_array("probability")[1])
+    if model is None:
+        scored = rows.withColumn("p", F.lit(None).cast("double"))
+    else:
+        scored = model.transform(rows).withColumn("p", vector_to_array("probability")[1])
     verdicts = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         verdicts = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(verdicts)
