@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from stockflow.llm.bpe import encode, read_ranks
 from stockflow.llm.common import saved, table
 from stockflow.llm.mixing import mix_tempered
-from stockflow.llm.quality import grade_documents, graded_labels, train_quality
+from stockflow.llm.quality import grade_documents, train_on_labels
 from stockflow.llm.secrets import labelled_tokens, mask_secrets, scan_secrets, train_markov_ratio
 from stockflow.llm.simhash import keep_one_of_each
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic or of low quality than good."""
-    model = train_quality(docs, graded_labels(table(spark, data_dir, "labels")))
-    return grade_documents(docs, model).where("rating.kept").select(docs.columns)
+    model = train_on_labels(spark, docs, data_dir)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))  # whatever the columns are called
+    return grade_documents(rows, model).where("rating.kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,12 +47,12 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return mix_tempered(docs).orderBy("place").select("row.*")
 
 
-def positions(docs: DataFrame) -> DataFrame:
-    """``docs``, read from files that Spark wrote in order, with each row's ``position`` in that order.
+def positions(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Those columns of ``docs``, read from files that Spark wrote in order, with each row's ``position``.
 
     Spark reads large files first, so the order of the rows as read says nothing.
     """
-    docs = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("index"))
+    docs = docs.select(*columns, F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("index"))
     files = docs.groupBy("file").agg(F.count("*").alias("rows"))
     in_order = Window.orderBy(F.regexp_extract("file", r"^part-(\d+)", 1).cast("long"), "file")
     before = F.coalesce(F.sum("rows").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -62,7 +63,7 @@ def positions(docs: DataFrame) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, as 32-bit little-endian integers, and its position in the mix."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = positions(docs).select("position", "doc_id", "lang", "source", encode(spark, F.col("text"), ranks).alias("ids"))
+    encoded = positions(docs, ["doc_id", "lang", "source", "text"]).select("position", "doc_id", "lang", "source", encode(spark, F.col("text"), ranks).alias("ids"))
     return encoded.select("position", "doc_id", "lang", "source", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), "ids")
 
 
