@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions import whole_number
+from stockflow.sources.listings import listing, nested
 from stockflow.sources.pages import latest_good
 
 BODY = (
@@ -31,17 +32,19 @@ def sellable_stock(quantity: Column, available: Column) -> tuple[Column, Column,
     return stock.cast("long"), reserved.cast("long"), bad
 
 
+def listings(body: Column) -> Column:
+    return nested(parsed(body)["data"]["products"], lambda p: p["skus"], lambda p, i, s, j: listing(
+        item_pos=i, sub_pos=j, sku=s["SellerSku"], sent=s["quantity"], available=s["Available"],
+        product_ref=p["item_id"], variant_ref=s["SkuId"],
+    ))
+
+
 def read_lazada(pages: DataFrame) -> DataFrame:
     """One listing per data.products[i].skus[j] of the last good copy of each page."""
     good = latest_good(pages, "LAZADA", "products")
-    prods = good.select(
-        "run_id", "page", F.posexplode(parsed(F.col("body"))["data"]["products"]).alias("item_pos", "p")
-    )
-    skus = prods.select("run_id", "page", "item_pos", "p.item_id", F.posexplode("p.skus").alias("sku_pos", "s"))
-    stock, reserved, bad = sellable_stock(F.col("s.quantity"), F.col("s.Available"))
-    return skus.select(
-        "run_id", "page", "item_pos", "sku_pos",
-        F.col("s.SellerSku").alias("sku"), stock.alias("stock"), reserved.alias("reserved"),
-        F.col("item_id").alias("product_ref"), F.col("s.SkuId").alias("variant_ref"),
-        bad.alias("bad_count"),
+    rows = good.select("run_id", "page", F.inline(listings(F.col("body"))))
+    stock, reserved, bad = sellable_stock(F.col("sent"), F.col("available"))
+    return rows.select(
+        "run_id", "page", "item_pos", F.col("sub_pos").alias("sku_pos"), "sku", stock.alias("stock"),
+        reserved.alias("reserved"), "product_ref", "variant_ref", bad.alias("bad_count"),
     )

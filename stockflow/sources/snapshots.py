@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions import valid_sku, whole_number
+from stockflow.functions import coerce_stock, valid_sku, whole_number
+from stockflow.session import staged
 from stockflow.sources import lazada, opencart, shopee, tiktok, woocommerce
+from stockflow.sources.listings import LISTINGS
 from stockflow.sources.pages import LAZADA_PAGE_SIZE, TIKTOK_PAGE_SIZE, classify
 
 
@@ -26,8 +28,8 @@ def _all_skus(products):
     return F.flatten(F.transform(F.filter(products, lambda p: p["skus"].isNotNull()), lambda p: p["skus"]))
 
 
-def page_facts(pages: DataFrame) -> DataFrame:
-    """Small per-row facts of landed pages; bodies are dropped.
+def page_facts(pages: DataFrame, *more: str) -> DataFrame:
+    """Small per-row facts of landed pages; bodies are dropped unless named in ``more``.
 
     catalog: the row is a catalogue page (products; SHOPEE index), the only kind that
     counts for completeness. expected: page count the page announces; more_false: a
@@ -72,20 +74,34 @@ def page_facts(pages: DataFrame) -> DataFrame:
         F.when(use, expected).cast("long").alias("expected"),
         F.coalesce(use & (ch == "SHOPEE") & (sh["more"] == F.lit(False)), F.lit(False)).alias("more_false"),
         F.when(use, F.coalesce(bad, F.lit(False))).alias("bad"),
-        F.when(use, F.coalesce(n_rows, F.lit(0))).cast("long").alias("n_rows"),
+        F.when(use, F.coalesce(n_rows, F.lit(0))).cast("long").alias("n_rows"), *more,
     )
 
 
-def snapshot_status(facts: DataFrame) -> DataFrame:
-    """Completeness per (run_id, channel) from page facts (see :func:`page_facts`)."""
+def landed_pages(facts: DataFrame, *more_keys: str, **newest: Column) -> DataFrame:
+    """Facts of all copies of a page (see :func:`page_facts`) as one row.
+
+    ``newest`` names further columns: the greatest of an ordered struct among the good copies.
+    """
     good = ~F.col("failed")
-    per_page = facts.where("catalog").groupBy("run_id", "channel", "page").agg(
+    return facts.groupBy("run_id", "channel", *more_keys, "page").agg(
+        F.bool_or("catalog").alias("catalog"),
         F.bool_or(good).alias("good"),
         F.max(F.col("expected")).alias("expected"),
         F.bool_or("more_false").alias("more_false"),
         # the kept copy: last landed good copy
         F.max_by(F.struct("bad", "n_rows"), F.when(good, F.col("landed_at"))).alias("kept"),
+        *(F.max(F.when(good, order)).alias(name) for name, order in newest.items()),
     )
+
+
+def snapshot_status(facts: DataFrame) -> DataFrame:
+    """Completeness per (run_id, channel) from page facts (see :func:`page_facts`)."""
+    return status_of_pages(landed_pages(facts.where("catalog")))
+
+
+def status_of_pages(per_page: DataFrame) -> DataFrame:
+    """Completeness per (run_id, channel) from its catalogue pages (see :func:`landed_pages`)."""
     shopee_exp = F.min(F.when(F.col("more_false"), F.col("page")))
     raw_exp = F.when(F.col("channel") == "SHOPEE", shopee_exp).otherwise(F.max("expected"))
     per_run = per_page.groupBy("run_id", "channel").agg(
@@ -143,11 +159,32 @@ def catalogue_status(pages: DataFrame) -> DataFrame:
     )
 
 
-# Channels whose pages have a reader.
-READ_CHANNELS = ["OPENCART", "LAZADA", "SHOPEE", "WOOCOMMERCE", "TIKTOK"]
+# How each channel's listings are read from the body of a page of the given kind.
+READERS = {
+    "OPENCART": ("products", opencart.listings), "LAZADA": ("products", lazada.listings),
+    "SHOPEE": ("detail", shopee.listings), "WOOCOMMERCE": ("products", woocommerce.listings),
+    "TIKTOK": ("products", tiktok.listings),
+}
+READ_CHANNELS = list(READERS)
 LISTING_COLUMNS = ["run_id", "channel", "sku", "stock", "reserved", "product_ref", "variant_ref", "seq", "bad_count"]
 
 
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """All that the landed bodies say, one row per run, channel, kind and page, in one pass over them.
+
+    Besides the landing facts (see :func:`landed_pages`) it holds what the last landed good copy
+    lists: ``listings``, or for a SHOPEE index page ``items``, the ids whose details land apart.
+    """
+    body, channel, kind = F.col("body"), F.col("channel"), F.col("kind")
+    listings = F.lit(None).cast(LISTINGS)
+    for name, (its_kind, read) in READERS.items():
+        listings = F.when((channel == name) & (kind == its_kind), read(body)).otherwise(listings)
+    ids = F.from_json(body, shopee.INDEX)["items"]["item_id"]
+    return landed_pages(page_facts(pages, "body"), "kind", body=F.struct("landed_at", "body")).withColumn("body", F.col("body.body")).select(
+        "*", listings.alias("listings"), F.when((channel == "SHOPEE") & (kind == "index"), ids).alias("items")
+    ).drop("body")
+
+
 def _seq(page: Column, item: Column, sub: Column) -> Column:
     """Listing order within a run: page, then item, then variant, packed in one long.
 
@@ -158,42 +195,51 @@ def _seq(page: Column, item: Column, sub: Column) -> Column:
     )
 
 
+def _listed(parsed: DataFrame) -> DataFrame:
+    """Rows of :func:`parse_pages` with listings; for SHOPEE only details of items in the index."""
+    is_shopee = F.col("channel") == "SHOPEE"
+    items = shopee.placed_items(parsed.where(is_shopee & (F.col("kind") == "index") & F.col("good")).select("run_id", "page", "items"))
+    details = parsed.where(is_shopee & (F.col("kind") == "detail")).select("run_id", F.col("page").alias("item_pos"), "listings")
+    columns = ["run_id", "channel", "place", "item_id", "listings"]
+    found = details.join(items, ["run_id", "item_pos"]).withColumn("channel", F.lit("SHOPEE")).withColumnRenamed("item_pos", "place")
+    others = parsed.where(~is_shopee & F.col("listings").isNotNull()).withColumn("item_id", F.lit(None).cast("string"))
+    return others.withColumnRenamed("page", "place").select(*columns).unionByName(found.select(*columns))
+
+
+def _apart(rows: DataFrame, *more: str) -> DataFrame:
+    """One row per listing, its counts read by the channel's rule."""
+    rows = rows.select("run_id", "channel", "place", "item_id", *more, F.inline("listings"))
+    channel = F.col("channel")
+    plain, plain_bad = coerce_stock(F.col("sent"))
+    sellable, reserved, sellable_bad = lazada.sellable_stock(F.col("sent"), F.col("available"))
+    infos = F.col("stock_infos")
+    seq = F.when(channel == "SHOPEE", _seq(F.lit(0), F.col("place"), F.col("sub_pos"))).otherwise(
+        _seq(F.col("place"), F.col("item_pos"), F.col("sub_pos"))
+    )
+    return rows.select(
+        "run_id", "channel", "sku",
+        F.when(channel == "LAZADA", sellable).when(channel == "TIKTOK", tiktok.warehouse_stock(infos)).otherwise(plain).alias("stock"),
+        F.when(channel == "LAZADA", reserved).alias("reserved"),
+        F.coalesce("product_ref", "item_id").alias("product_ref"), "variant_ref", seq.alias("seq"),
+        F.when(channel == "LAZADA", sellable_bad).when(channel == "TIKTOK", tiktok.unreadable_stock(infos)).otherwise(plain_bad).alias("bad_count"),
+        *more,
+    )
+
+
 def all_listings(pages: DataFrame) -> DataFrame:
-    """Every channel reader's output stacked as listings with run_id and seq."""
-    none_s = F.lit(None).cast("string")
-    zero = F.lit(0)
-    parts = [
-        opencart.read_opencart(pages).select(
-            "run_id", F.lit("OPENCART").alias("channel"), "sku", "stock", F.lit(None).cast("long").alias("reserved"),
-            "product_ref", none_s.alias("variant_ref"), _seq(F.col("page"), F.col("item_pos"), zero).alias("seq"), "bad_count"),
-        lazada.read_lazada(pages).select(
-            "run_id", F.lit("LAZADA").alias("channel"), "sku", "stock", "reserved", "product_ref", "variant_ref",
-            _seq(F.col("page"), F.col("item_pos"), F.col("sku_pos")).alias("seq"), "bad_count"),
-        shopee.read_shopee(pages).select(
-            "run_id", F.lit("SHOPEE").alias("channel"), "sku", "stock", F.lit(None).cast("long").alias("reserved"),
-            "product_ref", "variant_ref", _seq(zero, F.col("item_pos"), F.col("sub_pos")).alias("seq"), "bad_count"),
-        tiktok.checked_tiktok(pages).select(
-            "run_id", F.lit("TIKTOK").alias("channel"), "sku", "stock", F.lit(None).cast("long").alias("reserved"),
-            "product_ref", "variant_ref", _seq(F.col("page"), F.col("item_pos"), F.col("sku_pos")).alias("seq"), "bad_count"),
-        woocommerce.read_woocommerce(pages).select(
-            "run_id", F.lit("WOOCOMMERCE").alias("channel"), "sku", "stock", F.lit(None).cast("long").alias("reserved"),
-            "product_ref", none_s.alias("variant_ref"), _seq(F.col("page"), F.col("item_pos"), zero).alias("seq"), "bad_count"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every channel's listings with run_id and seq. The parsed pages are saved on the way."""
+    return _apart(_listed(staged(parse_pages(pages), "parsed-pages")))
 
 
 def landed_listings(pages: DataFrame) -> DataFrame:
-    """Every reader's listings with whether their (run_id, channel) catalogue is whole.
+    """Every channel's listings with whether their (run_id, channel) catalogue is whole.
 
-    Parsing the page bodies is the costly part; callers that need both the snapshot and
-    the quarantine should save this once and split the saved copy.
+    The page bodies, the heaviest data, are read once, for the listings and the status alike.
     """
-    status = check_snapshot(pages).select("run_id", "channel", "complete")
-    j = all_listings(pages).join(status, ["run_id", "channel"], "left")
-    return j.select(*LISTING_COLUMNS, F.coalesce(F.col("complete"), F.lit(False)).alias("complete"))
+    parsed = staged(parse_pages(pages), "parsed-pages")
+    status = status_of_pages(parsed.where("catalog")).select("run_id", "channel", "complete")
+    rows = _listed(parsed).join(status, ["run_id", "channel"], "left")  # while a page is still one row
+    return _apart(rows.withColumn("complete", F.coalesce("complete", F.lit(False))), "complete")
 
 
 def split_snapshots(landed: DataFrame) -> tuple[DataFrame, DataFrame]:

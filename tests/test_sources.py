@@ -5,6 +5,10 @@ from collections import Counter
 import pytest
 
 from stockflow import jobs
+from stockflow.schemas import PAGES
+from stockflow.sources import snapshots
+from stockflow.sources.pages import classify_responses
+from stockflow.tables import Tables
 from tests import pages_reference as ref
 from tests.compare import norm
 
@@ -70,3 +74,18 @@ def test_channel_without_catalogue_pages_expects_one(spark):
     d = write_tables(spark, catalog_pages=pages)
     got = {r["channel"]: (r["pages_expected"], r["pages_ok"], r["complete"]) for r in jobs.check_snapshot(spark, d).collect()}
     assert got == {"TIKTOK": (1, 0, False), "SHOPEE": (None, 0, False), "OPENCART": (1, 1, True)}
+
+
+def test_all_channels_are_parsed_in_one_scan(spark, landed):
+    data_dir, _pages = landed
+    pages = Tables(spark, data_dir).catalog_pages
+    plan = snapshots.parse_pages(pages)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
+
+
+def test_a_body_that_repeats_a_key_does_not_count_as_json(spark):
+    # made-up bodies: what a repeated key means differs between parsers, so the call counts as failed
+    bodies = [("OPENCART", '[{"model": "A", "quantity": 1, "quantity": 2}]'), ("OPENCART", '[{"model": "A", "quantity": 1}]')]
+    rows = [(1, ch, "products", i, 200, {}, body, None) for i, (ch, body) in enumerate(bodies)]
+    found = classify_responses(spark.createDataFrame(rows, PAGES)).orderBy("page").collect()
+    assert [(r["failed"], r["error_code"]) for r in found] == [(True, "200"), (False, None)]
