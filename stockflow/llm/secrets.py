@@ -32,7 +32,10 @@ UNLIKE_WORDS = r"[0-9][A-Za-z]|[A-Za-z][0-9]{5}|[a-z][A-Z](?![a-z]{2})|[A-Z]{2}[
 RANDOM = "random"
 MASK = "[SECRET]"
 SPANS = "array<struct<start:int,end:int,kind:string>>"
-
+#: Appending copies an array, so long ones are built from parts of this many elements.
+PART = 128
+#: Finding a place in a text walks there from its start, so long texts are cut into pieces of 2^12 code points.
+PIECE_BITS = 12
 
 
 def no_spans() -> Column:
@@ -47,6 +50,26 @@ def long_enough(match: Column, pattern: str, group: int, least: int) -> Column:
     return F.length(F.regexp_extract(match, pattern, group) if group else match) >= least
 
 
+def fold_parts(n: Column, items: str, step: Callable[[Column, Column], Column]) -> Column:
+    """Fold ``step`` over 0 to ``n`` - 1 with a state of ``at``, from 0, and ``items``, an array that grows."""
+    def part(state: Column, first: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.array().cast(items).alias("items"))
+        done = F.aggregate(F.sequence(first, F.least(first + PART, n) - 1), start, step)
+        return bound(done, lambda d: F.struct(d["at"].alias("at"), F.concat(state["parts"], F.array(d["items"])).alias("parts")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{items}>").alias("parts"))
+    whole = F.aggregate(F.sequence(F.lit(0), n - 1, F.lit(PART)), start, part)
+    return bound(whole, lambda w: F.struct(w["at"].alias("at"), F.flatten(w["parts"]).alias("items")))
+
+
+def touches(span: Column, others: Column) -> Column:
+    """Whether a span overlaps one of ``others``, which are in order and do not overlap each other."""
+    # the last one that starts before the span's end, by binary search; its end is the greatest of theirs
+    steps = F.array(*(F.lit(1 << bit) for bit in range(27, -1, -1)))
+    last = F.aggregate(steps, F.lit(-1), lambda at, s: F.when(F.get(others, at + s)["start"] < span["end"], at + s).otherwise(at))
+    return bound(last, lambda i: (i >= 0) & (F.get(others, i)["end"] > span["start"]))
+
+
 def match_spans(text: Column, kind: str, pattern: str, keep: Callable[[Column], Column]) -> Column:
     """Spans of a pattern's matches for which ``keep`` is true, as ``(start, end, kind)``.
 
@@ -57,13 +80,12 @@ def match_spans(text: Column, kind: str, pattern: str, keep: Callable[[Column],
     def placed(found: Column, gaps: Column) -> Column:
         def step(state: Column, i: Column) -> Column:
             begin = state["at"] + F.length(F.get(gaps, i))
-            end = begin + F.length(F.get(found["text"], i))
+            end = begin + F.length(F.get(found, i)["text"])
             span = F.array(F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind")))
-            spans = F.when(F.get(found["keep"], i), F.concat(state["spans"], span)).otherwise(state["spans"])
-            return F.struct(end.alias("at"), spans.alias("spans"))
+            spans = F.when(F.get(found, i)["keep"], F.concat(state["items"], span)).otherwise(state["items"])
+            return F.struct(end.alias("at"), spans.alias("items"))
 
-        start = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step)["spans"]
+        return fold_parts(F.size(found), SPANS, step)["items"]
 
     matches = F.transform(find_all(text, pattern), lambda m: F.struct(m.alias("text"), keep(m).alias("keep")))
     return bound(matches, lambda found: F.when(
@@ -128,16 +150,16 @@ def train_markov_ratio(labelled: DataFrame, token: str = "token", secret: str =
 
 
 def secret_spans(text: Column, ratios: list[float], least: float = 12.0) -> Column:
-    """All spans of a text, by start, then kind: the known formats, then ``random``.
+    """The spans of a text, in order: ``known``, one array for each known format, and ``random``.
 
     A token is ``random`` if its transitions' summed log-likelihood ratio is at least ``least``
-    (12: the evidence is e^12 to 1) and it lies in no span of a known format. A null text has none.
+    (12: the evidence is e^12 to 1), whether or not it touches a known format. A null text has no spans.
     """
     text = F.coalesce(text, F.lit(""))
     known = [match_spans(text, kind, k[0], lambda m, k=k: long_enough(m, *k)) for kind, k in KNOWN.items()]
     table_ = constant_doubles(ratios)
     evidence = lambda token: F.aggregate(character_pairs(token), F.lit(0.0), lambda s, c: s + F.get(table_, c))
-    return F.struct(F.concat(*known).alias("known"), match_spans(text, RANDOM, TOKEN, lambda m: evidence(m) >= least).alias("random"))
+    return F.struct(F.array(*known).alias("known"), match_spans(text, RANDOM, TOKEN, lambda m: evidence(m) >= least).alias("random"))
 
 
 def scan_secrets(docs: DataFrame, ratios: list[float], key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -147,8 +169,8 @@ def scan_secrets(docs: DataFrame, ratios: list[float], key: str = "doc_id", text
     and then in the order assign, access, hex, random. Empty and null texts have no spans.
     """
     found = docs.select(F.col(key), secret_spans(F.col(text), ratios).alias("found"))
-    extra = F.filter("found.random", lambda r: ~F.exists("found.known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    return found.select(key, by_place(F.concat("found.known", extra)).alias("spans"))
+    extra = F.filter("found.random", lambda r: ~F.exists("found.known", lambda spans: touches(r, spans)))
+    return found.select(key, by_place(F.concat(F.flatten("found.known"), extra)).alias("spans"))
 
 
 def by_place(spans: Column) -> Column:
@@ -157,20 +179,31 @@ def by_place(spans: Column) -> Column:
     return F.transform(F.array_sort(ranked), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
 
 
+def between(pieces: Column, start: Column, end: Column) -> Column:
+    """Code points ``start`` to ``end`` of a text that was cut into pieces."""
+    first = F.shiftright(start, PIECE_BITS)
+    near = F.array_join(F.slice(pieces, first + 1, F.shiftright(end, PIECE_BITS) - first + 1), "")
+    return F.substring(near, start - F.shiftleft(first, PIECE_BITS) + 1, end - start)
+
+
 def mask_secrets(text: Column, spans: Column) -> Column:
     """The text with each run of overlapping spans replaced by one mask."""
     # keep spans that end after all earlier ones; cut each at the end of the one before
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, s: Column) -> Column:
-        part = F.array(F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(MASK))
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= state["at"], F.concat(state["parts"], part)).otherwise(state["parts"]).alias("parts"),
-        )
-
-    done = F.aggregate(spans, start, step)
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))).otherwise(text)
+    def hide(pieces: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            s = F.get(spans, i)
+            part = F.array(between(pieces, state["at"], s["start"]), F.lit(MASK))
+            return F.struct(
+                F.greatest(state["at"], s["end"]).alias("at"),
+                F.when(s["start"] >= state["at"], F.concat(state["items"], part)).otherwise(state["items"]).alias("items"),
+            )
+
+        return fold_parts(F.size(spans), "array<string>", step)
+
+    masked = bound(bound(find_all(text, f"(?s).{{1,{1 << PIECE_BITS}}}"), hide), lambda done: F.concat(
+        F.array_join(done["items"], ""), F.substring(text, done["at"] + 1, F.length(text))
+    ))
+    return F.when(F.size(spans) > 0, masked).otherwise(text)
 
 
 def span_list(spans: Column) -> Column:
