@@ -2,7 +2,7 @@
 
 Each half of the unit vectors has its own codebook; a vector's home is the cell of the product
 grid given by its nearest codeword in either half. A query visits cells from the nearest on, until
-every vector within the searched distance must have been seen, and verifies what it finds.
+the target recall is reached, and verifies what it finds.
 """
 
 from __future__ import annotations
@@ -42,17 +42,19 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum(0, (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1))
 
 
-def fit_codebooks(vectors: DataFrame, vector: str, codewords: int, max_rows: int = 20_000) -> Codebooks | None:
-    """One codebook for each half, from at most ``max_rows`` vectors of the commonest size.
+def sample_points(vectors: DataFrame, vector: str, max_rows: int = 20_000) -> np.ndarray | None:
+    """At most ``max_rows`` unit vectors of the commonest size, those of smallest hash; None if there are none.
 
-    The sample has the vectors of smallest hash. Codebooks only decide how much is compared, never
-    what is found.
+    They only decide how the table is divided and how far a traversal goes. Every vector is indexed.
     """
     size = vectors.groupBy(F.size(vector).alias("size")).count().orderBy(F.desc("count"), "size").first()
     if size is None:
         return None
     rows = vectors.where(F.size(vector) == size["size"]).select(vector).orderBy(F.xxhash64(vector)).limit(max_rows).collect()
-    points = unit(np.array([r[0] for r in rows]))
+    return unit(np.array([r[0] for r in rows]))
+
+
+def fit_codebooks(points: np.ndarray, codewords: int) -> Codebooks:
     half = (points.shape[1] + 1) // 2
     return codebook(points[:, :half], codewords), codebook(points[:, half:], codewords)
 
@@ -70,8 +72,45 @@ def plane_distances(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray
     return home, np.maximum(0, beyond) ** 2
 
 
+def stop_distance(points: np.ndarray, books: Codebooks, least_cosine: float, recall: float) -> float:
+    """How far to traverse so that a share ``recall`` of the farthest partners to be found is met.
+
+    It is measured on made partners: each point, turned towards others of the sample until their
+    cosine is just ``least_cosine``. Partners nearer than that are met more often.
+    """
+    farthest = (2 - 2 * least_cosine) ** 0.5
+    half = books[0].shape[1]
+    far = [plane_distances(part, book)[1] for part, book in zip((points[:, :half], points[:, half:]), books)]
+    row, needed = np.arange(len(points)), []
+    for shift in range(1, min(len(points), 1 + -(-20_000 // len(points)))):
+        towards = np.roll(points, shift, axis=0)
+        towards = towards - (towards * points).sum(axis=1, keepdims=True) * points
+        length = np.sqrt((towards**2).sum(axis=1, keepdims=True))
+        partners = least_cosine * points + (1 - least_cosine**2) ** 0.5 * towards / np.where(length > 1e-6, length, np.inf)
+        homes = [squared_distances(part, book).argmin(axis=1) for part, book in zip((partners[:, :half], partners[:, half:]), books)]
+        needed.append(np.sqrt(far[0][row, homes[0]] + far[1][row, homes[1]]))
+    return min(farthest, float(np.quantile(np.concatenate(needed), recall, method="higher"))) if needed else farthest
+
+
+def traverse(far_1: np.ndarray, far_2: np.ndarray, stop: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cells whose squared distances in both halves add up to ``stop`` or less: row, codeword, codeword.
+
+    Both codebooks are put in order of distance. The nearest cells are then a staircase: with each
+    farther codeword of one half, the first few of the other half that still fit.
+    """
+    order_1, order_2 = far_1.argsort(axis=1, kind="stable"), far_2.argsort(axis=1, kind="stable")
+    near_1, near_2 = np.take_along_axis(far_1, order_1, 1), np.take_along_axis(far_2, order_2, 1)
+    steps = []
+    for i in range(near_1.shape[1]):
+        row, j = np.nonzero(near_2 <= stop - near_1[:, i : i + 1])
+        if not len(row):
+            break
+        steps.append((row, order_1[row, i], order_2[row, j]))
+    return tuple(np.concatenate(part) for part in zip(*steps))
+
+
 def visit_cells(books: Codebooks, reach: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Cells of vectors: each one's home, and all that can hold a vector within ``reach``, nearest first.
+    """Cells of vectors: each one's home, and the others no farther than ``reach``.
 
     Vectors of another size than the codebooks' share one cell.
     """
@@ -87,10 +126,7 @@ def visit_cells(books: Codebooks, reach: float) -> Callable[[Iterator[pd.DataFra
                 points = unit(np.stack(part["vector"]))
                 home_1, far_1 = plane_distances(points[:, : first.shape[1]], first)
                 home_2, far_2 = plane_distances(points[:, first.shape[1]:], second)
-                far = far_1[:, :, None] + far_2[:, None, :]
-                row, i, j = np.nonzero(far <= reach * reach + 1e-9)
-                order = np.lexsort((far[row, i, j], row))
-                row, i, j = row[order], i[order], j[order]
+                row, i, j = traverse(far_1, far_2, reach * reach + 1e-9)
                 yield pd.DataFrame({
                     "g": part["g"].to_numpy()[row], "cell": (i * len(second) + j).astype(np.int32), "home": (home_1[row] == i) & (home_2[row] == j),
                 })
@@ -135,15 +171,17 @@ def compare_cell(least: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.Data
 
 def link_vectors(
     vectors: DataFrame, least_cosine: float = 0.98, key: str = "vec_id", vector: str = "embedding", label: str = "label",
-    codewords: int | None = None,
+    codewords: int | None = None, recall: float = 0.999,
 ) -> DataFrame:
-    """Link all vectors of equal label whose cosine is at least ``least_cosine``.
+    """Link vectors of equal label whose cosine is at least ``least_cosine``.
 
     Returns one row per input row: ``key``, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest key reachable by links, its own included) and ``kept`` (whether that is its own).
 
-    Equal vectors are compared once. The visited cells hold every vector within the distance that
-    belongs to the cosine, so no link is missed. Large cells are dealt into blocks.
+    Equal vectors are compared once, and copies are always linked. ``recall`` is the share of pairs at
+    just ``least_cosine`` that a vector is to find; it finds closer ones more often, and all with a
+    ``recall`` of 1 (which visits every cell within the distance that belongs to the cosine). No pair
+    below ``least_cosine`` is linked. Large cells are dealt into blocks.
 
     Vectors that are null, empty, zero or hold null or non-finite components, and rows with a null
     label, link with nothing; so do vectors of different sizes. Rows that repeat a key count as
@@ -158,11 +196,12 @@ def link_vectors(
     )
     if codewords is None:  # some 200 vectors a cell
         codewords = int(min(256, max(4, (groups.count() / 200) ** 0.5)))
-    books = fit_codebooks(groups, "vector", codewords)
-    if books is None:
+    points = sample_points(groups, "vector")
+    if points is None:
         return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
 
-    reach = (2 - 2 * least_cosine) ** 0.5
+    books = fit_codebooks(points, codewords)
+    reach = stop_distance(points, books, least_cosine, recall) if recall < 1 else (2 - 2 * least_cosine) ** 0.5
     cells = saved(groups.select("g", "vector").mapInPandas(visit_cells(books, reach), "g long, cell int, home boolean").join(groups, "g"), "cells")
     spot = ["label", "size", "cell"]
     cells = cells.withColumn("size", F.size("vector"))
