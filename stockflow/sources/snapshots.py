@@ -143,9 +143,11 @@ def catalogue_status(pages: DataFrame) -> DataFrame:
     Runs and channels that landed only other kinds of pages (SHOPEE details, TIKTOK
     warehouses) still get a row.
     """
-    facts = page_facts(pages)
-    status = snapshot_status(facts)
-    keys = pages.select("run_id", "channel").distinct()
+    return with_every_channel(pages.select("run_id", "channel").distinct(), snapshot_status(page_facts(pages)))
+
+
+def with_every_channel(keys: DataFrame, status: DataFrame) -> DataFrame:
+    """``status`` (see :func:`status_of_pages`) for all ``keys``, also those without a catalogue page."""
     j = keys.join(status, ["run_id", "channel"], "left")
     # a channel that landed no catalogue page still expects one (SHOPEE's count stays open)
     expected = F.when(F.col("channel") == "SHOPEE", F.col("pages_expected")).otherwise(

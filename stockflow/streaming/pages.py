@@ -1,163 +1,111 @@
 """Tracking landed catalogue pages as a stream, per run and channel.
 
-Each landed page is reduced to a few facts (see ``page_facts``); a stateful operator
-keyed by (run_id, channel) keeps those facts, never the bodies, and evaluates when the
-snapshot became whole. A key holds one fact row per landed catalogue page of one run;
-other pages (per-item detail records, the bulk of a SHOPEE run) only move the earliest
-landing time, so they are not kept.
+The stream's state is a built-in aggregate with one small row per landed copy of a catalogue page,
+never its body, so a channel of any size spreads over all tasks. Other pages (per-item detail
+records, the bulk of a SHOPEE run) only move the earliest landing time: one row for all of them.
+Each trigger adds the rows that it changed to the table ``landed_copies`` of the state folder and
+works out anew, from that table, the runs that it touched.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from stockflow.functions.shipping import ship_by_value
-from stockflow.sources.snapshots import page_facts
-from stockflow.streaming.source import EpochWriter, stream_table
-
-ship_by_value(__name__)
-
-FACT_COLUMNS = ["page", "t", "failed", "catalog", "expected", "more_false", "bad", "n_rows"]
-
-LANDING_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()),
-    T.StructField("channel", T.StringType()),
-    T.StructField("pages_expected", T.LongType()),
-    T.StructField("pages_ok", T.LongType()),
-    T.StructField("complete", T.BooleanType()),
-    T.StructField("first_landed_at", T.TimestampType()),
-    T.StructField("complete_at", T.TimestampType()),
-    T.StructField("newly_complete", T.BooleanType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("facts", T.StringType()),
-    T.StructField("emitted", T.BooleanType()),
-    T.StructField("first_t", T.LongType()),
-])
-
-
-def evaluate(channel: str, facts: list[list]) -> tuple:
-    """(pages_expected, pages_ok, complete, complete_at, first_t) from one key's facts.
-
-    Facts are replayed in landing order; the kept copy of a page is its last landed
-    good copy. complete_at is the first landing time at which the rows landed so far
-    already make the snapshot whole. Runs in O(n log n) for n facts.
+
+from stockflow.sources.snapshots import page_facts, status_of_pages, with_every_channel
+from stockflow.streaming.source import EpochWriter, latest_per_key, stream_table
+
+RUN = ["run_id", "channel"]
+COPY = [*RUN, "page", "at"]
+COPIES = "run_id long, channel string, page long, at timestamp, first_landed_at timestamp, good boolean, expected long, more_false boolean, kept struct<bad: boolean, n_rows: long>"
+COMPLETED = "run_id long, channel string, complete_at timestamp"
+LANDING = "run_id long, channel string, pages_expected long, pages_ok long, complete boolean, first_landed_at timestamp, complete_at timestamp, epoch int"
+
+
+def merged_copies(rows: DataFrame) -> DataFrame:
+    """One row per copy. Merging rows again, or a row twice, changes nothing."""
+    return rows.groupBy(*COPY).agg(
+        F.min("first_landed_at").alias("first_landed_at"), F.bool_or("good").alias("good"), F.max("expected").alias("expected"),
+        F.bool_or("more_false").alias("more_false"), F.max("kept").alias("kept"),
+    )
+
+
+def landed_copies(pages: DataFrame) -> DataFrame:
+    """Facts of each catalogue page's copy by landing time ``at``; both are null for all other pages."""
+    facts = page_facts(pages)
+    catalog, good = F.col("catalog"), F.col("catalog") & ~F.col("failed")
+    return merged_copies(facts.select(
+        *RUN, F.when(catalog, F.col("page")).cast("long").alias("page"), F.when(catalog, F.col("landed_at")).alias("at"),
+        F.col("landed_at").alias("first_landed_at"), good.alias("good"), "expected", "more_false", F.when(good, F.struct("bad", "n_rows")).alias("kept"),
+    ))
+
+
+def completed_at(copies: DataFrame) -> DataFrame:
+    """When each catalogue first was whole, by the copies landed up to then: ``complete_at``.
+
+    What a catalogue still lacks changes only when a good copy lands. At each such time it must have
+    all pages from the first to the last one then expected, and no unreadable count in the copies
+    then kept, each page's newest good one.
     """
-    rows = sorted(facts, key=lambda r: r[1])
-    kept: dict[int, tuple] = {}
-    good_pages: set[int] = set()
-    exp_max, shopee_end = None, None
-    n_bad, n_rows, ok, expected = 0, 0, 0, None
-    seen_catalog = False
-    complete, complete_at = False, None
-    i = 0
-    while i < len(rows):
-        t = rows[i][1]
-        while i < len(rows) and rows[i][1] == t:
-            page, _t, failed, catalog, exp, more_false, bad, nr = rows[i]
-            i += 1
-            if not catalog:
-                continue
-            seen_catalog = True
-            if failed:
-                continue
-            if page not in good_pages:
-                good_pages.add(page)
-                if expected is not None and 1 <= page <= expected:
-                    ok += 1
-            if exp is not None:
-                exp_max = exp if exp_max is None else max(exp_max, exp)
-            if more_false:
-                shopee_end = page if shopee_end is None else min(shopee_end, page)
-            old = kept.get(page)
-            if old is not None:
-                n_bad -= int(old[0])
-                n_rows -= old[1]
-            kept[page] = (bool(bad), int(nr or 0))
-            n_bad += int(bool(bad))
-            n_rows += int(nr or 0)
-        if not seen_catalog:
-            continue
-        new_expected = shopee_end if channel == "SHOPEE" else max(1, exp_max or 1)
-        if new_expected != expected:
-            expected = new_expected
-            ok = 0 if expected is None else sum(1 for p in good_pages if 1 <= p <= expected)
-        complete = (
-            expected is not None and ok == expected and n_bad == 0
-            and (channel != "OPENCART" or n_rows > 0)
-        )
-        if complete and complete_at is None:
-            complete_at = t
-    if expected is None and channel != "SHOPEE":
-        expected = 1  # no catalogue page landed yet: one is still expected
-    first_t = rows[0][1] if rows else None
-    return expected, ok, complete, complete_at, first_t
-
-
-def _to_ts(us):
-    return None if us is None else pd.Timestamp(us, unit="us")
-
-
-def _track(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    run_id, channel = key
-    if state.exists:
-        facts_json, emitted, first_t = state.get
-        facts = json.loads(facts_json)
-        first_t = None if first_t is None or pd.isna(first_t) else int(first_t)
-    else:
-        facts, emitted, first_t = [], False, None
-    for pdf in batches:
-        t = pdf["landed_at"].astype("datetime64[us]").astype("int64")
-        if len(t):
-            first_t = int(t.min()) if first_t is None else min(first_t, int(t.min()))
-        for j, r in enumerate(pdf.itertuples(index=False)):
-            if not r.catalog:
-                continue
-            facts.append([
-                int(r.page), int(t.iloc[j]), bool(r.failed), bool(r.catalog),
-                None if pd.isna(r.expected) else int(r.expected), bool(r.more_false),
-                None if r.bad is None or pd.isna(r.bad) else bool(r.bad),
-                0 if pd.isna(r.n_rows) else int(r.n_rows),
-            ])
-    expected, ok, complete, complete_at, _first_catalog_t = evaluate(channel, facts)
-    newly = complete_at is not None and not emitted
-    state.update((json.dumps(facts), emitted or newly, first_t))
-    yield pd.DataFrame([{
-        "run_id": run_id, "channel": channel,
-        "pages_expected": expected, "pages_ok": ok, "complete": bool(complete),
-        "first_landed_at": _to_ts(first_t), "complete_at": _to_ts(complete_at),
-        "newly_complete": newly,
-    }]).astype({"pages_expected": "Int64", "pages_ok": "Int64"})
-
-
-def page_landing(pages: DataFrame) -> DataFrame:
-    """Per (run_id, channel), updated as pages land: completeness and when it came."""
-    facts = page_facts(pages).select("run_id", "channel", *[c if c != "t" else "landed_at" for c in FACT_COLUMNS])
-    return facts.groupBy("run_id", "channel").applyInPandasWithState(
-        _track, LANDING_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    good = copies.where("good")
+    page_before = F.lag("kept").over(Window.partitionBy(*RUN, "page").orderBy("at"))
+    bad, n_rows = F.col("kept.bad").cast("int"), F.col("kept.n_rows")
+    changes = good.withColumn("before", page_before).groupBy(*RUN, "at").agg(
+        F.sum(bad - F.coalesce(F.col("before.bad").cast("int"), F.lit(0))).alias("bad"),
+        F.sum(n_rows - F.coalesce("before.n_rows", F.lit(0))).alias("n_rows"),
+        F.max("expected").alias("expected"), F.min(F.when(F.col("more_false"), F.col("page"))).alias("end"),
+    )
+    so_far = Window.partitionBy(*RUN).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    announced = F.greatest(F.lit(1), F.max("expected").over(so_far))
+    times = changes.select(
+        *RUN, "at", F.sum("bad").over(so_far).alias("bad"), F.sum("n_rows").over(so_far).alias("n_rows"),
+        F.when(F.col("channel") == "SHOPEE", F.min("end").over(so_far)).otherwise(announced).cast("long").alias("page"),
+    )
+    # the time by which all pages up to this one had landed, where none is missing
+    in_order = Window.partitionBy(*RUN).orderBy("page").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    landed = good.where(F.col("page") >= 1).groupBy(*RUN, "page").agg(F.min("at").alias("landed"))
+    reached = landed.select(*RUN, "page", F.max("landed").over(in_order).alias("reached"), F.count("*").over(in_order).alias("have"))
+    whole = times.join(reached.where(F.col("have") == F.col("page")), [*RUN, "page"]).where(
+        (F.col("reached") <= F.col("at")) & (F.col("bad") == 0) & ((F.col("channel") != "OPENCART") | (F.col("n_rows") > 0))
+    )
+    return whole.groupBy(*RUN).agg(F.min("at").alias("complete_at"))
+
+
+def landing_status(copies: DataFrame) -> DataFrame:
+    """Per run and channel: completeness now, the first landing, and when the catalogue became whole."""
+    catalog = copies.where(F.col("at").isNotNull())
+    per_page = catalog.groupBy(*RUN, "page").agg(
+        F.bool_or("good").alias("good"), F.max("expected").alias("expected"), F.bool_or("more_false").alias("more_false"),
+        F.max_by("kept", F.when(F.col("good"), F.col("at"))).alias("kept"),
     )
+    first = copies.groupBy(*RUN).agg(F.min("first_landed_at").alias("first_landed_at"))
+    status = with_every_channel(first.select(*RUN), status_of_pages(per_page)).drop("any_bad", "n_rows")
+    return status.join(first, RUN).join(completed_at(catalog), RUN, "left")
 
 
 class LandingSink:
-    """Writes each micro-batch's updated keys, and appends snapshots that just became
-    whole to ``completed`` (each (run, channel) is emitted once)."""
+    """Writes the status of the runs that a micro-batch touched, and appends snapshots that just
+    became whole to ``completed_snapshots`` (each (run, channel) is emitted once)."""
 
     def __init__(self, root: str):
+        self.copies = EpochWriter(f"{root}/landed_copies")
         self.updates = EpochWriter(f"{root}/page_landing")
         self.completed = EpochWriter(f"{root}/completed_snapshots")
 
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
-        df = df.persist()
-        self.updates(df.drop("newly_complete"), epoch_id)
-        self.completed(df.where("newly_complete").select("run_id", "channel", "complete_at"), epoch_id)
-        df.unpersist()
+        spark = df.sparkSession
+        self.copies(df, epoch_id)
+        known = self.copies.rows(spark, COPIES)
+        touched = known.where(F.col("epoch") == epoch_id).select(*RUN)
+        ids = touched.agg(F.min("run_id").alias("first"), F.max("run_id").alias("last")).first()
+        near = known.where(F.col("run_id").between(ids["first"], ids["last"]))  # lets the scan skip files of other runs
+        # dealt once by run and channel, which serves every window, aggregate and join of the status
+        copies = merged_copies(near.join(touched.distinct(), RUN, "left_semi").repartition(*RUN)).persist()
+        self.updates(landing_status(copies), epoch_id)
+        copies.unpersist()
+        whole = self.updates.rows(spark, COMPLETED).where((F.col("epoch") == epoch_id) & F.col("complete_at").isNotNull())
+        emitted = self.completed.rows(spark, COMPLETED).where(F.col("epoch") < epoch_id)
+        self.completed(whole.drop("epoch").join(emitted, RUN, "left_anti"), epoch_id)
 
 
 def stream_page_landing(
@@ -166,15 +114,11 @@ def stream_page_landing(
     """Run the landing tracker over all pages available now; return the latest status."""
     pages = stream_table(spark, data_dir, "catalog_pages", max_files)
     q = (
-        page_landing(pages).writeStream.outputMode("update")
+        landed_copies(pages).writeStream.outputMode("update")
         .foreachBatch(LandingSink(state_dir))
         .option("checkpointLocation", f"{state_dir}/page_landing_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    updates = spark.read.parquet(f"{state_dir}/page_landing")
-    cols = [c for c in updates.columns if c not in ("run_id", "channel", "epoch")]
-    return updates.groupBy("run_id", "channel").agg(
-        F.max_by(F.struct(*cols), "epoch").alias("r")
-    ).select("run_id", "channel", *[F.col(f"r.{c}").alias(c) for c in cols])
+    return latest_per_key(spark, f"{state_dir}/page_landing", RUN, LANDING)

@@ -41,6 +41,11 @@ class EpochWriter:
     def __call__(self, df: DataFrame, epoch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch_id}")
 
+    def rows(self, spark: SparkSession, schema: str) -> DataFrame:
+        """All rows written so far, with their ``epoch``; none before the first one."""
+        schema = f"{schema}, epoch long"
+        return spark.read.schema(schema).parquet(self.root) if _is_dir(spark, self.root) else spark.createDataFrame([], schema)
+
 
 def latest_per_key(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
     """The current result of an update-mode aggregation written by :class:`EpochWriter`.

@@ -21,7 +21,7 @@ from stockflow.operators.catalog import Refused
 from stockflow.plans import landed
 from stockflow.plans.state import StateStore
 from stockflow.schemas import TABLES
-from stockflow.streaming.pages import LandingSink, page_landing
+from stockflow.streaming.pages import LandingSink, landed_copies
 from stockflow.streaming.source import EpochWriter, stream_table
 from stockflow.tables import Tables
 
@@ -103,7 +103,7 @@ def stream_sync(spark: SparkSession, data_dir: str, state_dir: str, send=None, m
     """Sync every whole run available now; return the master after the last one."""
     sink = SyncRuns(spark, data_dir, state_dir, send)
     q = (
-        page_landing(stream_table(spark, data_dir, "catalog_pages", max_files))
+        landed_copies(stream_table(spark, data_dir, "catalog_pages", max_files))
         .writeStream.outputMode("update")
         .foreachBatch(sink)
         .option("checkpointLocation", f"{state_dir}/sync_checkpoint")

@@ -48,7 +48,10 @@ def test_push_failures_match_batch(spark, sf001):
 
 def test_page_landing_matches_prefix_checks(spark, odd):
     data = _split_copy(spark, odd, "catalog_pages", 6)
-    got = {(r.run_id, r.channel): r for r in jobs.stream_page_landing(spark, data, tempfile.mkdtemp(), max_files=1).collect()}
+    state = tempfile.mkdtemp()
+    got = {(r.run_id, r.channel): r for r in jobs.stream_page_landing(spark, data, state, max_files=1).collect()}
+    emitted = [(r.run_id, r.channel) for r in spark.read.parquet(f"{state}/completed_snapshots").collect()]
+    assert Counter(emitted) == Counter(key for key, r in got.items() if r.complete_at is not None)  # each once
     pages = ref.load_pages(odd)
     final = {(r[0], r[1]): r[2:] for r in ref.check_snapshot(pages)}
     assert set(got) == set(final)
