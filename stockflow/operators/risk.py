@@ -2,10 +2,14 @@
 
 A write is unconfirmed when the channel accepted it but a read-back showed another
 count (logged with success code '0' and a note). The score is a smoothed rate per pair
-(beta-binomial): the pair's unconfirmed writes plus ``strength`` pseudo-writes at its
-channel's overall rate, over its writes plus ``strength``. A currently flagged baseline
-counts as one more unconfirmed write. Pairs with few writes thus lean on their
-channel's rate, and pairs with a long history on their own.
+(beta-binomial): the pair's unconfirmed writes plus ``strength`` pseudo-writes at the
+rate to expect of it, over its writes plus ``strength``. A currently flagged baseline
+counts as one more unconfirmed write. Pairs with few writes thus lean on the expected
+rate, and pairs with a long history on their own.
+
+The expected rate comes from pairs of the same channel that move as often: a count that
+changes often is likelier to change between a write and its read-back. How often a pair
+moves is its number of journalled changes, in classes that double in width.
 """
 
 from __future__ import annotations
@@ -20,8 +24,13 @@ def _unconfirmed(code, text):
 
 
 def predict_unreliable_pairs(
-    baseline: DataFrame, audit: DataFrame, movements: DataFrame, strength: float = 10.0
+    baseline: DataFrame, audit: DataFrame, movements: DataFrame, strength: float = 10.0, class_strength: float = 100.0
 ) -> DataFrame:
+    """One row per pair with a write or a last known count: its history, ``expected_rate`` and ``score``.
+
+    The rate of a class of equally active pairs is smoothed by ``class_strength`` writes at its
+    channel's overall rate, so that a class with few writes leans on the channel.
+    """
     writes = (
         audit.distinct()
         .where(F.col("error_code") == "0")
@@ -41,16 +50,19 @@ def predict_unreliable_pairs(
         F.coalesce("flagged", F.lit(False)).alias("flagged"),
         F.coalesce("movements", F.lit(0)).alias("movements"),
     )
-    rate = writes.groupBy("channel").agg(
-        (F.sum("unconfirmed") / F.sum("writes")).alias("channel_rate")
+    pairs = pairs.withColumn("activity", F.floor(F.log2(F.col("movements") + 1)))
+    classes = pairs.groupBy("channel", "activity").agg(F.sum("writes").alias("n"), F.sum("unconfirmed").alias("failed"))
+    channel = Window.partitionBy("channel")
+    channel_rate = F.coalesce(F.try_divide(F.sum("failed").over(channel), F.sum("n").over(channel)), F.lit(0.0))
+    rates = classes.withColumn("channel_rate", channel_rate).select(
+        "channel", "activity", "channel_rate",
+        ((F.col("failed") + class_strength * F.col("channel_rate")) / (F.col("n") + class_strength)).alias("expected_rate"),
     )
     f = F.col("flagged").cast("long")
-    score = (F.col("unconfirmed") + f + strength * F.coalesce(F.col("channel_rate"), F.lit(0.0))) / (
-        F.col("writes") + f + strength
-    )
-    return pairs.join(rate, "channel", "left").select(
-        "channel", "sku", "writes", "unconfirmed", "flagged", "movements",
-        F.coalesce(F.col("channel_rate"), F.lit(0.0)).alias("channel_rate"), score.alias("score"),
+    score = (F.col("unconfirmed") + f + strength * F.col("expected_rate")) / (F.col("writes") + f + strength)
+    # at most 63 classes for each sales channel; rows without a channel have a rate of 0
+    return pairs.join(F.broadcast(rates), ["channel", "activity"], "left").fillna(0.0, ["channel_rate", "expected_rate"]).select(
+        "channel", "sku", "writes", "unconfirmed", "flagged", "movements", "channel_rate", "expected_rate", score.alias("score"),
     )
 
 

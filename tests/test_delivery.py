@@ -108,10 +108,27 @@ def test_risk_scores_match_pandas(spark, sf001):
     ok["unc"] = ok.error_text.fillna("").str.strip() != ""
     per = ok.groupby(["channel", "sku"]).agg(writes=("unc", "size"), unconfirmed=("unc", "sum")).reset_index()
     rate = per.groupby("channel").apply(lambda g: g.unconfirmed.sum() / g.writes.sum(), include_groups=False)
-    pairs = per.merge(base, on=["channel", "sku"], how="outer").fillna({"writes": 0, "unconfirmed": 0})
+    moves = con.sql("SELECT channel, sku, count(*) AS moves FROM (SELECT DISTINCT * FROM stock_movements) GROUP BY 1, 2").df()
+    pairs = per.merge(base, on=["channel", "sku"], how="outer").merge(moves, on=["channel", "sku"], how="left")
+    pairs = pairs.fillna({"writes": 0, "unconfirmed": 0, "moves": 0})
+    pairs["activity"] = [int(m + 1).bit_length() - 1 for m in pairs.moves]
+    alike = pairs.groupby(["channel", "activity"])[["writes", "unconfirmed"]].sum()
     for r in pairs.itertuples():
         f = int(r.flagged is True or r.flagged == 1)  # missing (NaN) means not flagged
-        want = (r.unconfirmed + f + 10 * rate.get(r.channel, 0.0)) / (r.writes + f + 10)
+        n, failed = alike.loc[(r.channel, r.activity)]
+        expected = (failed + 100 * rate.get(r.channel, 0.0)) / (n + 100)
+        want = (r.unconfirmed + f + 10 * expected) / (r.writes + f + 10)
         assert abs(got[(r.channel, r.sku)] - want) < 1e-9
     assert len(got) == len(pairs)
     assert pd.notna(list(got.values())).all()
+
+
+def test_pairs_that_move_often_are_scored_by_their_like(spark):
+    # busy pairs (7 changes each) fail every other read-back, quiet ones none; NEW and STILL have no write yet
+    audit = [(b, T0, "LAZADA", f"{kind}{i}", 5, 4, "0", "mismatch" if kind == "BUSY" and b % 2 else None) for kind in ("BUSY", "QUIET") for i in range(9) for b in range(1, 21)]
+    moved = [(b, "LAZADA", sku, 5, 4, -1) for sku in [*(f"BUSY{i}" for i in range(9)), "NEW"] for b in range(1, 8)]
+    baseline = [("LAZADA", sku, 4, 20, False) for sku in ("NEW", "STILL")]
+    d = write_tables(spark, push_audit=audit, stock_movements=moved, stock_baseline=baseline)
+    score = {r.sku: r.score for r in jobs.predict_unreliable_pairs(spark, d).collect()}
+    assert len(score) == 20 and score["NEW"] > 2 * score["STILL"] > 0
+    assert score["BUSY0"] > 0.4 and score["QUIET0"] < 0.1
