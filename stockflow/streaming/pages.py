@@ -96,13 +96,10 @@ class LandingSink:
         spark = df.sparkSession
         self.copies(df, epoch_id)
         known = self.copies.rows(spark, COPIES)
-        touched = known.where(F.col("epoch") == epoch_id).select(*RUN)
+        touched = known.where(F.col("epoch") == epoch_id).select(*RUN).distinct()
         ids = touched.agg(F.min("run_id").alias("first"), F.max("run_id").alias("last")).first()
         near = known.where(F.col("run_id").between(ids["first"], ids["last"]))  # lets the scan skip files of other runs
-        # dealt once by run and channel, which serves every window, aggregate and join of the status
-        copies = merged_copies(near.join(touched.distinct(), RUN, "left_semi").repartition(*RUN)).persist()
-        self.updates(landing_status(copies), epoch_id)
-        copies.unpersist()
+        self.updates(landing_status(merged_copies(near.join(touched, RUN, "left_semi"))), epoch_id)
         whole = self.updates.rows(spark, COMPLETED).where((F.col("epoch") == epoch_id) & F.col("complete_at").isNotNull())
         emitted = self.completed.rows(spark, COMPLETED).where(F.col("epoch") < epoch_id)
         self.completed(whole.drop("epoch").join(emitted, RUN, "left_anti"), epoch_id)
