@@ -8,18 +8,20 @@ A state keeps the probabilities of those words and leaves the rest of its mass t
     P(w | s) = backoff(s) * P(w | parent(s))           for all others
 
 A text's score sums log10 P(w | longest state that ends before w). Written as the root's value plus
-one correction for each state on the path, the sum needs no lookup in order, so what is bounded
-(states, frequent words) is shared with every task and all else is joined by key.
+one correction for each state and edge on the path, the sum needs no lookup in order: every word, pair
+and triple of the text adds what the model holds under its key. Any word can be part of a context or
+follow one. The most frequent words are numbered and their values sent to every task, which saves most
+of the joins; all else is joined by key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark import TaskContext, cloudpickle
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -29,40 +31,37 @@ from stockflow.llm.common import saved, table
 
 SMOOTHING = 0.1
 DISCOUNT = 0.5
-#: No word is empty, so this one can mark the end of a text.
-END = b""
-#: Bits of the filter that keeps most pairs of state and word without an edge from being shuffled.
+#: Marks the end of a text, like a word.
+END = -(1 << 63)
+#: Bits that the number of a frequent word takes at most.
+NUMBER = 20
+PACKED = 1 << 62
+MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: Masks of the first bytes of eight.
+BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+#: Bits of the filter that keeps most keys without a value from being shuffled.
 FILTER_BITS = 1 << 25
 #: Of them, in each of the filter's integers.
 CELL = 62
-REMEMBERED = 300_000
-WORD = (1 << 32) - 1
 Frames = Iterator[pd.DataFrame]
 
 
-@dataclass
-class Level:
-    """States of one context length, by key: the word furthest back and the state of the rest."""
-
-    keys: np.ndarray
-    ids: np.ndarray
-    backoff: np.ndarray  # log10
-
-
 @dataclass
 class SuffixTree:
     """What every task needs of the model. Frequent words are numbered by their place in ``words``."""
 
     words: np.ndarray
+    seen: np.ndarray
     log_p: np.ndarray
-    levels: list[Level] = field(default_factory=list)
-    edge_filter: np.ndarray | None = None
+    backoff: np.ndarray  # log10, of the states of one frequent word
+    known: np.ndarray | None = None  # filter of the keys of pairs and triples
 
 
 @dataclass
 class LanguageModel:
     tree: SuffixTree
-    values: DataFrame  # key, value: log10 P of the other words, corrections of edges
+    values: DataFrame  # key, base, extra, known: log10 P of the other words, corrections of states and edges
     unknown: float
     tokens: int
 
@@ -76,42 +75,47 @@ def received(shared: Broadcast) -> SuffixTree:
     return cloudpickle.loads(shared.value)
 
 
-def word_hash(word: bytes) -> int:
-    """A negative number, so that it never equals the number of a frequent word."""
-    return xxhash.xxh64_intdigest(word) // 2 - (1 << 63)
-
-
-class NumberedWords(dict):
-    """Number of each frequent word, hash of all others."""
-
-    def __init__(self, words: np.ndarray):
-        super().__init__()
-        self.number = {h: i for i, h in enumerate(words.tolist())}
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        h = word_hash(word)
-        self[word] = found = self.number.get(h, h)
-        return found
-
-
-def slices(batches: Frames, column: str = "text", letters: int = 5_000_000) -> Frames:
+def slices(batches: Frames, column: str = "text", letters: int = 2_000_000) -> Frames:
     """The batches in parts of about that many bytes in ``column``, which bounds a task's memory."""
     for batch in batches:
         part = batch[column].map(len, na_action="ignore").fillna(0).cumsum() // letters
         yield from (rows for _, rows in batch.groupby(part, sort=False))
 
 
-def read_words(texts: pd.Series, number: Callable[[bytes], int]) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of all words of the texts, an end after each text's, and how many each text has."""
-    parts, sizes = [], []
-    for text in texts:
-        words = text.lower().split() if text else []
-        words.append(END)
-        parts.append(np.fromiter(map(number, words), np.int64, len(words)))
-        sizes.append(len(words))
-    return np.concatenate(parts) if parts else np.zeros(0, np.int64), np.array(sizes, np.int64)
+def read_words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, an end after each text's, and how many each text has.
+
+    A hash is negative, so that it never equals the number of a frequent word.
+    """
+    texts = [text or b"" for text in texts]
+    raw = b" %b %b" % (b" ".join(texts).lower(), bytes(8))
+    white = WHITE[np.frombuffer(raw, np.uint8)[:-8]]
+    turns = np.flatnonzero(white[1:] != white[:-1]) + 1
+    start, length = turns[::2], turns[1::2] - turns[::2]
+    eights = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))  # the eight bytes from each place on
+    hashes, left = length.astype(np.uint64) * MIX[0], np.arange(len(start))
+    for done in range(0, int(length.max(initial=0)), 8):
+        left = left[length[left] > done]
+        part = eights[start[left] + done] & BYTES[np.minimum(length[left] - done, 8)]
+        x = (hashes[left] ^ part) * MIX[1]
+        hashes[left] = (x ^ x >> np.uint64(32)) * MIX[2]
+    words_before = np.searchsorted(start, np.cumsum([len(text) + 1 for text in texts]) + 1)
+    sizes = np.diff(words_before, prepend=0) + 1
+    found = np.full(len(start) + len(texts), END)
+    found[np.arange(len(start)) + np.repeat(np.arange(len(texts)), sizes - 1)] = (hashes >> np.uint64(1)).astype(np.int64) + END
+    return found, sizes
+
+
+def packed(*words: np.ndarray) -> list[np.ndarray]:
+    """Numbers of frequent words in one column, which makes the rows small; others stay apart."""
+    frequent = np.logical_and.reduce([w >= 0 for w in words])
+    one = sum(w << NUMBER * i for i, w in enumerate(words))
+    return [np.where(frequent, one, words[0]), *(np.where(frequent, PACKED, w) for w in words[1:])]
+
+
+def unpacked(*columns: pd.Series) -> list[np.ndarray]:
+    columns = [c.to_numpy() for c in columns]
+    return [np.where(columns[-1] == PACKED, columns[0] >> NUMBER * i & (1 << NUMBER) - 1, c) for i, c in enumerate(columns)]
 
 
 def numbers_of(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -119,21 +123,33 @@ def numbers_of(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.int64), texts.map(len).to_numpy(np.int64) // 8
 
 
-def follow(levels: list[Level], words: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each level: the positions that have a state of that length, and its index in the level."""
-    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    at, state = np.arange(len(words)), np.zeros(len(words), np.int64)
-    for back, level in enumerate(levels, 1):
-        inside = place[at] >= back
-        at, state = at[inside], state[inside]
-        before = words[at - back]
-        at, state, before = at[before >= 0], state[before >= 0], before[before >= 0]
-        keys = before << 32 | state
-        found = np.searchsorted(level.keys, keys).clip(max=max(0, len(level.keys) - 1))
-        hit = level.keys[found] == keys if len(level.keys) else np.zeros(len(keys), bool)
-        at, found = at[hit], found[hit]
-        yield at, found
-        state = level.ids[found]
+def joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Key of a word after a context: 62 mixed bits, so that it is never that of a single rare word."""
+    x = context.astype(np.uint64) * MIX[0]
+    x = (x ^ x >> np.uint64(32)) + word.astype(np.uint64)
+    x *= MIX[1]
+    x = (x ^ x >> np.uint64(29)) * MIX[2]
+    return ((x ^ x >> np.uint64(32)) >> np.uint64(2)).astype(np.int64)
+
+
+def maybe_known(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = keys % FILTER_BITS
+    return (known[bit // CELL] >> bit % CELL & 1).astype(bool)
+
+
+def filter_of(keys: DataFrame) -> np.ndarray:
+    """A filter of fixed size that passes every ``key``, and few others while it is not full."""
+    bit = F.col("key") % FILTER_BITS
+    one = F.pow(F.lit(2), bit % CELL).cast("long")
+    cells = keys.groupBy(F.floor(bit / CELL).cast("int").alias("cell")).agg(F.bit_or(one).alias("bits")).toPandas()
+    known = np.zeros(FILTER_BITS // CELL + 1, np.int64)
+    known[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
+    return known
+
+
+def places(sizes: np.ndarray) -> np.ndarray:
+    """Of each word, the number of words before it in its text."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 def counted(keys: np.ndarray) -> pd.DataFrame:
@@ -141,22 +157,19 @@ def counted(keys: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"key": values, "n": n.astype(np.int64)})
 
 
-def filter_bit(state, word):
-    """Place of an edge in the filter, for columns and arrays alike."""
-    return (state * 7919 + word) % FILTER_BITS
-
-
 def count_words(batches: Frames) -> Frames:
-    number = NumberedWords(np.zeros(0, np.int64)).__getitem__
     for batch in slices(batches):
-        yield counted(read_words(batch["text"], number)[0])
+        yield counted(read_words(batch["text"])[0])
 
 
 def number_texts(shared) -> Callable[[Frames], Frames]:
     def number(batches: Frames) -> Frames:
-        of_word = NumberedWords(received(shared).words).__getitem__
+        frequent = received(shared).words
         for batch in slices(batches):
-            words, sizes = read_words(batch["text"], of_word)
+            words, sizes = read_words(batch["text"])
+            if len(frequent):
+                number = np.searchsorted(frequent, words).clip(max=len(frequent) - 1)
+                words = np.where(frequent[number] == words, number, words)
             ends = (8 * np.cumsum(sizes)).tolist()
             raw = words.tobytes()
             yield batch.drop(columns="text").assign(words=[raw[a:b] for a, b in zip([0, *ends], ends)])
@@ -164,51 +177,60 @@ def number_texts(shared) -> Callable[[Frames], Frames]:
     return number
 
 
-def count_edges(shared) -> Callable[[Frames], Frames]:
-    """Occurrences of frequent words after each state of the last level."""
+def count_pairs(batches: Frames) -> Frames:
+    for batch in slices(batches, "words"):
+        words, sizes = numbers_of(batch["words"])
+        at = np.flatnonzero(places(sizes) >= 1)
+        _, first, n = np.unique(joined(words[at - 1], words[at]), return_index=True, return_counts=True)
+        at = at[first]
+        context, word = packed(words[at - 1], words[at])
+        yield pd.DataFrame({"context": context, "word": word, "n": n})
+
+
+def count_triples(shared) -> Callable[[Frames], Frames]:
+    """Occurrences of three words whose two pairs may both be frequent."""
     def count(batches: Frames) -> Frames:
-        tree = received(shared)
+        known = received(shared).known
         for batch in slices(batches, "words"):
             words, sizes = numbers_of(batch["words"])
-            *_, (at, found) = follow(tree.levels, words, sizes)
-            frequent = words[at] >= 0
-            yield counted(tree.levels[-1].ids[found[frequent]] << 32 | words[at[frequent]])
+            pairs = joined(words[:-1], words[1:])  # of the word at the same place and the next
+            often = maybe_known(known, pairs)
+            at = np.flatnonzero(places(sizes) >= 2)
+            at = at[often[at - 2] & often[at - 1]]
+            _, first, n = np.unique(joined(pairs[at - 2], words[at]), return_index=True, return_counts=True)
+            at = at[first]
+            first, second, word = packed(words[at - 2], words[at - 1], words[at])
+            yield pd.DataFrame({"first": first, "second": second, "word": word, "n": n})
 
     return count
 
 
-@dataclass
-class NewStates:
-    """Of the states of the last level, in order: occurrences, suffix state and log10 of its backoff."""
+def with_word_counts(shared) -> Callable[[Frames], Frames]:
+    """Each pair's key, and how often its words occur, if they are frequent."""
+    def attach(batches: Frames) -> Frames:
+        seen = np.append(received(shared).seen, 0).astype(float)  # the last one is for all others
+        for batch in batches:
+            context, word = unpacked(batch["context"], batch["word"])
+            yield batch.assign(context=context, word=word, key=joined(context, word), seen=seen[context.clip(-1)], of_word=seen[word.clip(-1)])
 
-    first_id: int
-    seen: np.ndarray
-    suffix: np.ndarray
-    suffix_backoff: np.ndarray
+    return attach
 
 
-def with_probabilities(shared, states: NewStates) -> Callable[[Frames], Frames]:
-    """Each edge's probability, and its word's after the suffix, if no edge there tells otherwise."""
+def with_backoff(shared) -> Callable[[Frames], Frames]:
     def attach(batches: Frames) -> Frames:
-        log_p = received(shared).log_p
+        backoff = received(shared).backoff
         for batch in batches:
-            key = batch["key"].to_numpy()
-            state, word = (key >> 32) - states.first_id, key & WORD
-            yield pd.DataFrame({
-                "key": key, "n": batch["n"], "state": state, "up": states.suffix[state] << 32 | word,
-                "p": (batch["n"] - DISCOUNT) / states.seen[state], "parent": 10 ** (log_p[word] + states.suffix_backoff[state]),
-            })
+            yield batch.assign(backoff=backoff[batch["context"]])
 
     return attach
 
 
-def corrections(backoff: np.ndarray) -> Callable[[Frames], Frames]:
-    """What an edge adds to the logarithm that its state's parent and backoff give."""
-    def correct(batches: Frames) -> Frames:
-        for batch in batches:
-            yield pd.DataFrame({"key": batch["key"], "value": np.log10(batch["p"] / batch["parent"]) - backoff[batch["state"]]})
-
-    return correct
+def with_keys(batches: Frames) -> Frames:
+    """Keys of each triple, of the context that its first two words are, and of its last two words."""
+    for batch in batches:
+        first, second, word = unpacked(batch["first"], batch["second"], batch["word"])
+        context = joined(first, second)
+        yield pd.DataFrame({"key": joined(context, word), "context": context, "up": joined(second, word), "n": batch["n"]})
 
 
 @dataclass
@@ -216,21 +238,25 @@ class Vocabulary:
     """Words of the training texts: the root of the tree, and how often each occurs."""
 
     tree: SuffixTree
-    seen: np.ndarray
-    values: DataFrame  # key, value: log10 P of the words that are not frequent
-    unknown: float
+    others: DataFrame  # key, n: the words that are not frequent
+    scale: float  # of the smoothed distribution
     tokens: int
 
+    def probability(self, n):
+        return (n + SMOOTHING) / self.scale
+
 
 def count_vocabulary(texts: DataFrame, shared_words: int = 250_000) -> Vocabulary:
     """Count the words in all rows of the binary column ``text``.
 
-    At most ``shared_words`` words, the most frequent, are sent to every task.
+    At most ``shared_words`` words, the most frequent, are sent to every task; the others are joined.
+    That changes the work, not the model.
     """
+    if shared_words > 1 << NUMBER:
+        raise ValueError(f"at most {1 << NUMBER} words can be shared")
     counts = saved(texts.mapInPandas(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = total + SMOOTHING * (distinct + 1)
-    log_p = F.log10((F.col("n") + SMOOTHING) / F.lit(scale))
 
     # the smallest count, in eighths of a doubling, that at most shared_words words reach
     step = F.floor(F.log2("n") * 8)
@@ -242,9 +268,8 @@ def count_vocabulary(texts: DataFrame, shared_words: int = 250_000) -> Vocabular
             break
     frequent = counts.where(step >= floor).toPandas().sort_values("key")
     words, n = frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
-    tree = SuffixTree(words, np.log10((n + SMOOTHING) / scale))
-    values = counts.where(step < floor).select("key", log_p.alias("value"))
-    return Vocabulary(tree, n, values, float(np.log10(SMOOTHING / scale)), int(total))
+    tree = SuffixTree(words, n, np.log10((n + SMOOTHING) / scale), np.zeros(len(words)))
+    return Vocabulary(tree, counts.where(step < floor), float(scale), int(total))
 
 
 def number_words(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -257,65 +282,75 @@ def number_words(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return saved(texts.mapInPandas(number_texts(shared), ", ".join([*fields, "words binary"])), "numbered-words")
 
 
-def learn(
-    texts: DataFrame, vocabulary: Vocabulary, least_share: float = 1e-5, least_count: int = 5, ratio: float = 2.0
-) -> LanguageModel:
+def kept_edges(edges: DataFrame, ratio: float) -> tuple[DataFrame, DataFrame]:
+    """Edges with their probability ``p`` and whether it passes the divergence test; log10 backoff of the states."""
+    edges = edges.withColumn("p", (F.col("n") - DISCOUNT) / F.col("seen"))
+    edges = saved(edges.withColumn("kept", F.col("p") >= ratio * F.col("parent")), "edges")
+    left = (1 - F.sum("p")) / (1 - F.sum("parent"))
+    return edges, edges.where("kept").groupBy("context").agg(F.log10(F.greatest(left, F.lit(1e-9))).alias("backoff"))
+
+
+def word_pairs(texts: DataFrame, vocabulary: Vocabulary, least_count: int) -> DataFrame:
+    """All pairs of words in a row that occur ``least_count`` times, with what the root says of them."""
+    pairs = texts.mapInPandas(count_pairs, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+    shared = share(texts.sparkSession, vocabulary.tree)
+    fields = "context long, word long, n long, key long, seen double, of_word double"
+    pairs = saved(pairs.where(F.col("n") >= least_count).mapInPandas(with_word_counts(shared), fields), "pairs")
+    rare = pairs.where("context < 0 or word < 0")
+    for column, count in (("context", "seen"), ("word", "of_word")):
+        # a frequent word looks for the pair's own key, which no word has, so that it does not gather in one task
+        wanted = F.when(F.col(column) < 0, F.col(column)).otherwise(F.col("key"))
+        others = vocabulary.others.select(F.col("key").alias("wanted"), F.col("n").alias("found"))
+        rare = rare.withColumn("wanted", wanted).join(others, "wanted", "left").withColumn(count, F.coalesce("found", count)).drop("wanted", "found")
+    pairs = pairs.where("context >= 0 and word >= 0").unionByName(rare)
+    return pairs.select("key", "context", "n", "seen", vocabulary.probability(F.col("of_word")).alias("parent"))
+
+
+def learn(texts: DataFrame, vocabulary: Vocabulary, least_count: int = 5, ratio: float = 2.0) -> LanguageModel:
     """Learn from all ``texts``, as :func:`number_words` gives them.
 
-    ``least_share``: the least share of all words that a context must have, which bounds the states
-    by its inverse for each length. A next word passes the divergence test if it follows the context
-    ``least_count`` times and ``ratio`` times as often as after the shorter context. Only the
-    vocabulary's frequent words can be next words of a state; all others keep the root's probability.
+    A next word passes the divergence test if it follows the context ``least_count`` times and
+    ``ratio`` times as often as after the shorter context. Both hold for any word and context, however
+    large the corpus.
     """
-    spark = texts.sparkSession
-    words, n, values, total = vocabulary.tree.words, vocabulary.seen, vocabulary.values, vocabulary.tokens
-    tree = SuffixTree(words, vocabulary.tree.log_p)
-
-    context = np.flatnonzero((n >= max(least_count, least_share * total)) & (words != word_hash(END)))
-    keys, seen, first_id = context << 32, n[context], 0
-    suffix, suffix_backoff = np.zeros(len(context), np.int64), np.zeros(len(context))
-    above = None  # edges of the level before
-    for depth in (1, 2):
-        if not len(keys):
-            break
-        ids = first_id + np.arange(len(keys))
-        tree.levels.append(Level(keys, ids, np.zeros(len(keys))))
-        shared = share(spark, tree)
-        edges = texts.mapInPandas(count_edges(shared), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
-        edges = edges.mapInPandas(
-            with_probabilities(shared, NewStates(first_id, seen, suffix, suffix_backoff)), "key long, n long, state long, up long, p double, parent double"
-        )
-        if above is not None:
-            edges = edges.join(above, "up", "left").withColumn("parent", F.coalesce("above", "parent"))
-        edges = saved(edges.select("key", "n", "state", "p", "parent"), "edges")
-        shared.unpersist()
-        kept = edges.where(F.col("p") >= ratio * F.col("parent"))
-        mass = kept.groupBy("state").agg(((1 - F.sum("p")) / (1 - F.sum("parent"))).alias("backoff"))  # one row a state at most
-        mass = mass.toPandas().sort_values("state")
-        retained = mass["state"].to_numpy(np.int64)
-        backoff = np.zeros(len(keys))
-        backoff[retained] = np.log10(np.maximum(mass["backoff"], 1e-9))
-        tree.levels[-1] = Level(keys[retained], ids[retained], backoff[retained])
-        values = values.unionByName(kept.mapInPandas(corrections(backoff), "key long, value double"))
-        if depth == 1:
-            # longer contexts: frequent edges whose word is itself a retained state
-            often = edges.where(F.col("n") >= max(least_count, least_share * total)).select("key", "n").toPandas().sort_values("key")
-            before, last = context[often["key"].to_numpy(np.int64) >> 32], often["key"].to_numpy(np.int64) & WORD
-            place = np.searchsorted(context, last).clip(max=max(0, len(context) - 1))
-            fits = (context[place] == last) & np.isin(place, retained)
-            keys, seen, suffix = before[fits] << 32 | place[fits], often["n"].to_numpy(np.int64)[fits], place[fits]
-            order = np.argsort(keys)
-            keys, seen, suffix = keys[order], seen[order], suffix[order]
-            suffix_backoff, first_id = backoff[suffix], len(ids)
-            above = kept.select(F.col("key").alias("up"), F.col("p").alias("above"))
-
-    values = saved(values, "model")
-    bit = filter_bit(F.shiftright("key", 32), F.col("key").bitwiseAND(F.lit(WORD)))
-    one = F.pow(F.lit(2), bit % CELL).cast("long")
-    cells = values.where("key >= 0").groupBy(F.floor(bit / CELL).alias("cell")).agg(F.bit_or(one).alias("bits")).toPandas()
-    tree.edge_filter = np.zeros(FILTER_BITS // CELL + 1, np.int64)
-    tree.edge_filter[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
-    return LanguageModel(tree, values, vocabulary.unknown, total)
+    words = vocabulary.tree
+    edges, states = kept_edges(word_pairs(texts, vocabulary, least_count), ratio)
+    states = saved(states, "states")
+    own = states.where("context >= 0").toPandas()  # one row for each frequent word at most
+    tree = SuffixTree(words.words, words.seen, words.log_p, np.zeros(len(words.words)))
+    tree.backoff[own["context"].to_numpy(np.int64)] = own["backoff"]
+    shared = share(texts.sparkSession, tree)
+    frequent = edges.where("context >= 0")
+    frequent = frequent.mapInPandas(with_backoff(shared), ", ".join(f"{c} {kind}" for c, kind in [*frequent.dtypes, ("backoff", "double")]))
+    other_states = states.where("context < 0")
+    edges = frequent.unionByName(edges.where("context < 0").join(other_states, "context", "left").fillna(0.0, ["backoff"]))
+    after = F.when(F.col("kept"), F.col("p")).otherwise(F.col("parent") * F.pow(F.lit(10.0), "backoff"))
+    correction = F.log10(F.col("p") / F.col("parent")) - F.col("backoff")
+    edges = saved(edges.select("key", "n", after.alias("after"), F.when(F.col("kept"), correction).alias("extra")), "edges")
+
+    tree.known = filter_of(edges)
+    shared = share(texts.sparkSession, tree)
+    triples = texts.mapInPandas(count_triples(shared), "first long, second long, word long, n long")
+    triples = triples.groupBy("first", "second", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    triples = triples.mapInPandas(with_keys, "key long, context long, up long, n long")
+    # both pairs of a triple are at least as frequent, so they are among the edges
+    triples = triples.join(edges.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context")
+    triples = triples.join(edges.select(F.col("key").alias("up"), F.col("after").alias("parent")), "up")
+    longer, longer_states = kept_edges(triples, ratio)
+    longer_states = saved(longer_states, "states")
+    longer = longer.where("kept").join(longer_states, "context")
+
+    none = F.lit(0.0)
+    parts = [
+        vocabulary.others.select("key", F.log10(vocabulary.probability(F.col("n"))).alias("base"), none.alias("extra"), F.lit(1).alias("known")),
+        *(rows.select("key", none.alias("base"), extra.alias("extra"), F.lit(0).alias("known")) for rows, extra in (
+            (other_states.withColumnRenamed("context", "key"), F.col("backoff")), (edges.where("extra is not null"), F.col("extra")),
+            (longer_states.withColumnRenamed("context", "key"), F.col("backoff")), (longer, correction),
+        )),
+    ]
+    values = saved(reduce(DataFrame.unionByName, parts), "model")
+    tree.known = filter_of(values.where("key >= 0"))
+    return LanguageModel(tree, values, float(np.log10(SMOOTHING / vocabulary.scale)), vocabulary.tokens)
 
 
 def score_parts(shared) -> Callable[[Frames], Frames]:
@@ -328,28 +363,26 @@ def score_parts(shared) -> Callable[[Frames], Frames]:
         row = TaskContext.get().partitionId() << 36
         for batch in slices(batches, "words"):
             words, sizes = numbers_of(batch["words"])
-            text = np.repeat(np.arange(len(sizes)), sizes)
+            text, place = np.repeat(np.arange(len(sizes)), sizes), places(sizes)
             frequent = words >= 0
             base = np.bincount(text[frequent], tree.log_p[words[frequent]], minlength=len(sizes))
-            extra = np.zeros(len(sizes))
+            extra = np.bincount(text[frequent], tree.backoff[words[frequent]], minlength=len(sizes))
+            pairs = joined(words[:-1], words[1:])
+            second, third = np.flatnonzero(place >= 1), np.flatnonzero(place >= 2)
             found = [(text[~frequent], words[~frequent])]
-            for level, (at, state) in zip(tree.levels, follow(tree.levels, words, sizes)):
-                extra += np.bincount(text[at], level.backoff[state], minlength=len(sizes))
-                at, state = at[words[at] >= 0], state[words[at] >= 0]
-                ids, word = level.ids[state], words[at]
-                bit = filter_bit(ids, word)
-                maybe = (tree.edge_filter[bit // CELL] >> bit % CELL & 1).astype(bool)
-                found.append((text[at[maybe]], ids[maybe] << 32 | word[maybe]))
+            for at, keys in ((second, pairs[second - 1]), (third, joined(pairs[third - 2], words[third]))):
+                maybe = maybe_known(tree.known, keys)
+                found.append((text[at[maybe]], keys[maybe]))
             rows = row + np.arange(len(sizes))
             row += len(sizes)
             yield pd.DataFrame({
                 "row": rows, "key": rows | 1 << 62, "times": 0, "doc": batch["doc"], "n_tokens": sizes,
-                "n_known": np.bincount(text[frequent], minlength=len(sizes)), "base": base, "extra": extra,
+                "n_known": np.bincount(text[frequent], minlength=len(sizes)), "here": base, "more": extra,
             })
             keys = pd.DataFrame({"row": np.concatenate([f[0] for f in found]), "key": np.concatenate([f[1] for f in found])})
             keys = keys.groupby(["row", "key"], sort=False).size().reset_index(name="times")
             yield pd.DataFrame({
-                "row": rows[keys["row"]], "key": keys["key"], "times": keys["times"], "doc": None, "n_tokens": 0, "n_known": 0, "base": 0.0, "extra": 0.0,
+                "row": rows[keys["row"]], "key": keys["key"], "times": keys["times"], "doc": None, "n_tokens": 0, "n_known": 0, "here": 0.0, "more": 0.0,
             })
 
     return parts
@@ -368,15 +401,15 @@ def score(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> DataFra
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("doc"), "words")
     parts = rows.mapInPandas(
-        score_parts(shared), f"row long, key long, times long, doc {kind}, n_tokens long, n_known long, base double, extra double"
+        score_parts(shared), f"row long, key long, times long, doc {kind}, n_tokens long, n_known long, here double, more double"
     ).join(model.values, "key", "left")
-    word = F.col("key") < 0
-    value = F.coalesce("value", F.when(word, F.lit(model.unknown)).otherwise(0.0)) * F.col("times")
+    # several values of one key add up; a word without any is unknown
+    unknown = F.when((F.col("key") < 0) & F.col("known").isNull(), F.lit(model.unknown)).otherwise(0.0)
     sums = parts.groupBy("row").agg(
         F.max("doc").alias("doc"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(word & F.col("value").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + F.when(word, value).otherwise(0.0)).alias("base_score"),
-        F.sum(F.col("extra") + F.when(word, 0.0).otherwise(value)).alias("extra"),
+        F.sum(F.col("n_known") + F.col("times") * F.coalesce("known", F.lit(0))).alias("n_known"),
+        F.sum(F.col("here") + F.col("times") * F.coalesce("base", unknown)).alias("base_score"),
+        F.sum(F.col("more") + F.col("times") * F.coalesce("extra", F.lit(0.0))).alias("extra"),
     )
     return sums.select(F.col("doc").alias(key), "n_tokens", "n_known", "base_score", (F.col("base_score") + F.col("extra")).alias("score"))
 
