@@ -60,7 +60,12 @@ def listing_churn(whole: DataFrame, listed: DataFrame) -> DataFrame:
 
 def whole_runs(pages: DataFrame, channels: ChannelSet) -> DataFrame:
     """Runs whose catalogue is whole on every enabled channel."""
-    ready = snapshots.check_snapshot(pages).where(F.col("complete") & channels.enabled_filter())
+    return whole_of(snapshots.check_snapshot(pages), channels)
+
+
+def whole_of(status: DataFrame, channels: ChannelSet) -> DataFrame:
+    """:func:`whole_runs` from the completeness of each run and channel."""
+    ready = status.where(F.col("complete") & channels.enabled_filter())
     per_run = ready.groupBy("run_id").agg(F.count("*").alias("n"))
     return per_run.where(F.col("n") == len(channels.enabled)).select("run_id")
 

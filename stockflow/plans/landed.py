@@ -15,7 +15,7 @@ from stockflow.plans import sync
 from stockflow.plans.state import StateStore
 from stockflow.schemas import TABLES
 from stockflow.sources.pages import classify_responses, default_warehouse
-from stockflow.sources.snapshots import READ_CHANNELS, all_listings
+from stockflow.sources.snapshots import READ_CHANNELS, all_listings, whole_listings
 from stockflow.tables import ChannelSet
 
 LISTING_COLUMNS = TABLES["channel_listings"].names
@@ -82,9 +82,8 @@ def rebuild_state(
     require_readers(channels)
     if store.committed():
         raise ValueError("the state folder already holds committed batches")
-    wanted = runs.whole_runs(pages, channels)
-    rows = all_listings(pages).where(~F.col("bad_count")).join(wanted, "run_id", "left_semi")
-    rows = store.write(rows, "landed_listings")
+    rows, wanted = whole_listings(pages, lambda status: runs.whole_of(status, channels))
+    rows = store.write(rows.where(~F.col("bad_count")), "landed_listings", folders="run_id")
     master = spark.createDataFrame([], TABLES["stock_master"])
     baseline = spark.createDataFrame([], TABLES["stock_baseline"])
     counts = "run_id long, sku string, base long, net_delta long, stock long"

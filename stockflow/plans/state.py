@@ -138,9 +138,14 @@ class StateStore:
             reader = reader.schema(schema)
         return reader.parquet(self.path(table, batch_id))
 
-    def write(self, df: DataFrame, table: str, batch_id: int | None = None, mode: str = "overwrite") -> DataFrame:
-        """Write ``df`` and return it read back, which also cuts its lineage."""
-        df.write.mode(mode).parquet(self.path(table, batch_id))
+    def write(
+        self, df: DataFrame, table: str, batch_id: int | None = None, mode: str = "overwrite", folders: str | None = None
+    ) -> DataFrame:
+        """Write ``df`` and return it read back, which also cuts its lineage.
+
+        ``folders`` names a column whose values get a folder each, so that reading one skips the rest.
+        """
+        df.write.mode(mode).parquet(self.path(table, batch_id), partitionBy=folders)
         return self.read(table, batch_id, schema=df.schema)
 
     def write_once(self, df: DataFrame, table: str, batch_id: int | None = None) -> DataFrame:

@@ -233,6 +233,16 @@ def all_listings(pages: DataFrame) -> DataFrame:
     return _apart(_listed(staged(parse_pages(pages), "parsed-pages")))
 
 
+def whole_listings(pages: DataFrame, pick) -> tuple[DataFrame, DataFrame]:
+    """Every channel's listings of the runs that ``pick`` finds in the catalogues' status, and those runs.
+
+    The page bodies are read once, for the listings and the status alike.
+    """
+    parsed = staged(parse_pages(pages), "parsed-pages")
+    wanted = pick(status_of_pages(parsed.where("catalog")))
+    return _apart(_listed(parsed.join(wanted, "run_id", "left_semi"))), wanted
+
+
 def landed_listings(pages: DataFrame) -> DataFrame:
     """Every channel's listings with whether their (run_id, channel) catalogue is whole.
 

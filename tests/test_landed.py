@@ -8,6 +8,7 @@ import pytest
 from stockflow import jobs
 from stockflow.plans.state import StateStore
 from stockflow.schemas import TABLES
+from stockflow.sources import snapshots
 from stockflow.streaming.sync import refused_runs
 from tests import pages_reference as ref
 from tests.builders import CHANNELS, page, write_tables
@@ -71,6 +72,16 @@ def test_rebuild_applies_every_whole_run_in_order(spark, landed):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_rebuild_reads_page_bodies_once_and_each_run_apart(spark, tmp_path, monkeypatch):
+    parsed = []
+    facts = snapshots.page_facts
+    monkeypatch.setattr(snapshots, "page_facts", lambda pages, *more: parsed.append(more) or facts(pages, *more))
+    jobs.rebuild_state(spark, f"{data_root()}/sf0.001", str(tmp_path / "state"))
+    assert parsed == [("body",)]
+    applied = {p.name.split("=")[1] for p in (tmp_path / "state" / "stock_master").glob("batch=*")}
+    assert applied and {p.name for p in (tmp_path / "state" / "landed_listings").glob("run_id=*")} == {f"run_id={r}" for r in applied}
+
+
 def test_refused_runs_name_every_reason(spark, landed):
     data_dir, pages = landed
     status = {r[:2]: r[2:] for r in ref.check_snapshot(pages)}
