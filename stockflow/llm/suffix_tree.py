@@ -27,7 +27,7 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm.common import saved, table
+from stockflow.llm.common import saved, saved_meanwhile, shuffles_removed, table
 
 SMOOTHING = 0.1
 DISCOUNT = 0.5
@@ -40,11 +40,13 @@ MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.
 WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 #: Masks of the first bytes of eight.
 BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
-#: Bits of the filter that keeps most keys without a value from being shuffled.
-FILTER_BITS = 1 << 25
-#: Of them, in each of the filter's integers.
+#: Two primes: a key sets the bits of its remainders in the filter that keeps most keys without a value
+#: from being shuffled.
+FILTER_BITS = (33_554_393, 33_554_383)
+#: Bits in each of the filter's integers.
 CELL = 62
 Frames = Iterator[pd.DataFrame]
+Save = Callable[[DataFrame, str], DataFrame]
 
 
 @dataclass
@@ -109,13 +111,14 @@ def read_words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 def packed(*words: np.ndarray) -> list[np.ndarray]:
     """Numbers of frequent words in one column, which makes the rows small; others stay apart."""
     frequent = np.logical_and.reduce([w >= 0 for w in words])
-    one = sum(w << NUMBER * i for i, w in enumerate(words))
+    one = sum(w << NUMBER * i for i, w in enumerate(reversed(words)))
     return [np.where(frequent, one, words[0]), *(np.where(frequent, PACKED, w) for w in words[1:])]
 
 
 def unpacked(*columns: pd.Series) -> list[np.ndarray]:
     columns = [c.to_numpy() for c in columns]
-    return [np.where(columns[-1] == PACKED, columns[0] >> NUMBER * i & (1 << NUMBER) - 1, c) for i, c in enumerate(columns)]
+    last = len(columns) - 1
+    return [np.where(columns[-1] == PACKED, columns[0] >> NUMBER * (last - i) & (1 << NUMBER) - 1, c) for i, c in enumerate(columns)]
 
 
 def numbers_of(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -124,26 +127,41 @@ def numbers_of(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 
 
 def joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Key of a word after a context: 62 mixed bits, so that it is never that of a single rare word."""
+    """Key of a word after a context, which is a word or the key of two.
+
+    The numbers of frequent words stand in it one after the other, behind a leading 1. Sorted, such keys
+    differ in few bytes, so they take little room in a shuffle. All others are 61 mixed bits, above those.
+    """
     x = context.astype(np.uint64) * MIX[0]
     x = (x ^ x >> np.uint64(32)) + word.astype(np.uint64)
     x *= MIX[1]
     x = (x ^ x >> np.uint64(29)) * MIX[2]
-    return ((x ^ x >> np.uint64(32)) >> np.uint64(2)).astype(np.int64)
+    mixed = ((x ^ x >> np.uint64(32)) >> np.uint64(3)).astype(np.int64) | 1 << 61
+    frequent = (context >= 0) & (context < 2 << 2 * NUMBER) & (word >= 0)
+    start = np.where(context < 1 << NUMBER, context | 1 << NUMBER, context)
+    return np.where(frequent, start << NUMBER | word, mixed)
 
 
 def maybe_known(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = keys % FILTER_BITS
-    return (known[bit // CELL] >> bit % CELL & 1).astype(bool)
+    """Whether each key passes the filter that :func:`filter_of` made."""
+    passed = np.ones(len(keys), bool)
+    for bits in FILTER_BITS:
+        left = np.flatnonzero(passed)
+        bit = keys[left] % bits
+        passed[left] = known[bit // CELL] >> bit % CELL & 1
+    return passed
 
 
 def filter_of(keys: DataFrame) -> np.ndarray:
-    """A filter of fixed size that passes every ``key``, and few others while it is not full."""
-    bit = F.col("key") % FILTER_BITS
-    one = F.pow(F.lit(2), bit % CELL).cast("long")
-    cells = keys.groupBy(F.floor(bit / CELL).cast("int").alias("cell")).agg(F.bit_or(one).alias("bits")).toPandas()
-    known = np.zeros(FILTER_BITS // CELL + 1, np.int64)
-    known[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
+    """A filter of fixed size that passes every ``key``, and few others while it is not full.
+
+    Its integers are gathered as columns: as rows they would take a hundred times their size.
+    """
+    bit = F.explode(F.array(*(F.col("key") % bits for bits in FILTER_BITS))).alias("bit")
+    one = F.pow(F.lit(2), F.col("bit") % CELL).cast("long")
+    cells = keys.select(bit).groupBy(F.floor(F.col("bit") / CELL).cast("int").alias("cell")).agg(F.bit_or(one).alias("bits")).toArrow()
+    known = np.zeros(max(FILTER_BITS) // CELL + 1, np.int64)
+    known[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return known
 
 
@@ -165,6 +183,7 @@ def count_words(batches: Frames) -> Frames:
 def number_texts(shared) -> Callable[[Frames], Frames]:
     def number(batches: Frames) -> Frames:
         frequent = received(shared).words
+        row = TaskContext.get().partitionId() << 36
         for batch in slices(batches):
             words, sizes = read_words(batch["text"])
             if len(frequent):
@@ -172,7 +191,9 @@ def number_texts(shared) -> Callable[[Frames], Frames]:
                 words = np.where(frequent[number] == words, number, words)
             ends = (8 * np.cumsum(sizes)).tolist()
             raw = words.tobytes()
-            yield batch.drop(columns="text").assign(words=[raw[a:b] for a, b in zip([0, *ends], ends)])
+            words = [raw[a:b] for a, b in zip([0, *ends], ends)]
+            yield batch.drop(columns="text").assign(words=words, row=np.arange(row, row + len(words)))
+            row += len(words)
 
     return number
 
@@ -254,7 +275,9 @@ def count_vocabulary(texts: DataFrame, shared_words: int = 250_000) -> Vocabular
     """
     if shared_words > 1 << NUMBER:
         raise ValueError(f"at most {1 << NUMBER} words can be shared")
-    counts = saved(texts.mapInPandas(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
+    counts = texts.mapInPandas(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    with shuffles_removed(texts.sparkSession):
+        counts = saved(counts, "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = total + SMOOTHING * (distinct + 1)
 
@@ -266,8 +289,8 @@ def count_vocabulary(texts: DataFrame, shared_words: int = 250_000) -> Vocabular
         if reached > shared_words:
             floor = row["step"] + 1
             break
-    frequent = counts.where(step >= floor).toPandas().sort_values("key")
-    words, n = frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
+    frequent = counts.where(step >= floor).toArrow().sort_by("key")
+    words, n = frequent["key"].to_numpy(), frequent["n"].to_numpy()
     tree = SuffixTree(words, n, np.log10((n + SMOOTHING) / scale), np.zeros(len(words)))
     return Vocabulary(tree, counts.where(step < floor), float(scale), int(total))
 
@@ -275,27 +298,29 @@ def count_vocabulary(texts: DataFrame, shared_words: int = 250_000) -> Vocabular
 def number_words(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the binary column ``text`` by ``words``: 64-bit numbers, an end after the last one.
 
+    A further column, ``row``, tells all rows apart.
+
     The result is saved, so that texts are split into words once for all that follows.
     """
     shared = share(texts.sparkSession, vocabulary.tree)
     fields = [f"`{c}` {kind}" for c, kind in texts.dtypes if c != "text"]
-    return saved(texts.mapInPandas(number_texts(shared), ", ".join([*fields, "words binary"])), "numbered-words")
+    return saved(texts.mapInPandas(number_texts(shared), ", ".join([*fields, "words binary", "row long"])), "numbered-words", compression="zstd")
 
 
-def kept_edges(edges: DataFrame, ratio: float) -> tuple[DataFrame, DataFrame]:
+def kept_edges(edges: DataFrame, ratio: float, save: Save) -> tuple[DataFrame, DataFrame]:
     """Edges with their probability ``p`` and whether it passes the divergence test; log10 backoff of the states."""
     edges = edges.withColumn("p", (F.col("n") - DISCOUNT) / F.col("seen"))
-    edges = saved(edges.withColumn("kept", F.col("p") >= ratio * F.col("parent")), "edges")
+    edges = save(edges.withColumn("kept", F.col("p") >= ratio * F.col("parent")), "edges")
     left = (1 - F.sum("p")) / (1 - F.sum("parent"))
     return edges, edges.where("kept").groupBy("context").agg(F.log10(F.greatest(left, F.lit(1e-9))).alias("backoff"))
 
 
-def word_pairs(texts: DataFrame, vocabulary: Vocabulary, least_count: int) -> DataFrame:
+def word_pairs(texts: DataFrame, vocabulary: Vocabulary, least_count: int, save: Save) -> DataFrame:
     """All pairs of words in a row that occur ``least_count`` times, with what the root says of them."""
     pairs = texts.mapInPandas(count_pairs, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
     shared = share(texts.sparkSession, vocabulary.tree)
     fields = "context long, word long, n long, key long, seen double, of_word double"
-    pairs = saved(pairs.where(F.col("n") >= least_count).mapInPandas(with_word_counts(shared), fields), "pairs")
+    pairs = save(pairs.where(F.col("n") >= least_count).mapInPandas(with_word_counts(shared), fields), "pairs")
     rare = pairs.where("context < 0 or word < 0")
     for column, count in (("context", "seen"), ("word", "of_word")):
         # a frequent word looks for the pair's own key, which no word has, so that it does not gather in one task
@@ -313,12 +338,18 @@ def learn(texts: DataFrame, vocabulary: Vocabulary, least_count: int = 5, ratio:
     ``ratio`` times as often as after the shorter context. Both hold for any word and context, however
     large the corpus.
     """
+    with saved_meanwhile(texts.sparkSession) as save:
+        return learn_edges(texts, vocabulary, least_count, ratio, save)
+
+
+def learn_edges(texts: DataFrame, vocabulary: Vocabulary, least_count: int, ratio: float, save: Save) -> LanguageModel:
+    """The work of :func:`learn`. What it saves by ``save`` is of no use once the model is there."""
     words = vocabulary.tree
-    edges, states = kept_edges(word_pairs(texts, vocabulary, least_count), ratio)
-    states = saved(states, "states")
-    own = states.where("context >= 0").toPandas()  # one row for each frequent word at most
+    edges, states = kept_edges(word_pairs(texts, vocabulary, least_count, save), ratio, save)
+    states = save(states, "states")
+    own = states.where("context >= 0").toArrow()  # one row for each frequent word at most
     tree = SuffixTree(words.words, words.seen, words.log_p, np.zeros(len(words.words)))
-    tree.backoff[own["context"].to_numpy(np.int64)] = own["backoff"]
+    tree.backoff[own["context"].to_numpy()] = own["backoff"].to_numpy()
     shared = share(texts.sparkSession, tree)
     frequent = edges.where("context >= 0")
     frequent = frequent.mapInPandas(with_backoff(shared), ", ".join(f"{c} {kind}" for c, kind in [*frequent.dtypes, ("backoff", "double")]))
@@ -326,7 +357,7 @@ def learn(texts: DataFrame, vocabulary: Vocabulary, least_count: int = 5, ratio:
     edges = frequent.unionByName(edges.where("context < 0").join(other_states, "context", "left").fillna(0.0, ["backoff"]))
     after = F.when(F.col("kept"), F.col("p")).otherwise(F.col("parent") * F.pow(F.lit(10.0), "backoff"))
     correction = F.log10(F.col("p") / F.col("parent")) - F.col("backoff")
-    edges = saved(edges.select("key", "n", after.alias("after"), F.when(F.col("kept"), correction).alias("extra")), "edges")
+    edges = save(edges.select("key", "n", after.alias("after"), F.when(F.col("kept"), correction).alias("extra")), "edges")
 
     tree.known = filter_of(edges)
     shared = share(texts.sparkSession, tree)
@@ -336,8 +367,8 @@ def learn(texts: DataFrame, vocabulary: Vocabulary, least_count: int = 5, ratio:
     # both pairs of a triple are at least as frequent, so they are among the edges
     triples = triples.join(edges.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context")
     triples = triples.join(edges.select(F.col("key").alias("up"), F.col("after").alias("parent")), "up")
-    longer, longer_states = kept_edges(triples, ratio)
-    longer_states = saved(longer_states, "states")
+    longer, longer_states = kept_edges(triples, ratio, save)
+    longer_states = save(longer_states, "states")
     longer = longer.where("kept").join(longer_states, "context")
 
     none = F.lit(0.0)
@@ -353,45 +384,47 @@ def learn(texts: DataFrame, vocabulary: Vocabulary, least_count: int = 5, ratio:
     return LanguageModel(tree, values, float(np.log10(SMOOTHING / vocabulary.scale)), vocabulary.tokens)
 
 
-def score_parts(shared) -> Callable[[Frames], Frames]:
-    """One row per text with what the shared part of the model gives, and the keys left to look up.
-
-    A text's own row has a key that no value has; ``row`` tells the texts of all tasks apart.
-    """
-    def parts(batches: Frames) -> Frames:
+def score_frequent(shared) -> Callable[[Frames], Frames]:
+    """What the shared part of the model gives for each text, and how many of its words are frequent."""
+    def score(batches: Frames) -> Frames:
         tree = received(shared)
-        row = TaskContext.get().partitionId() << 36
         for batch in slices(batches, "words"):
+            words, sizes = numbers_of(batch["words"])
+            text, frequent = np.repeat(np.arange(len(sizes)), sizes), words >= 0
+            log_p, backoff = (np.bincount(text[frequent], x[words[frequent]], minlength=len(sizes)) for x in (tree.log_p, tree.backoff))
+            known = np.bincount(text[frequent], minlength=len(sizes))
+            yield batch.drop(columns="words").assign(n_tokens=sizes, frequent=known, here=log_p, more=backoff)
+
+    return score
+
+
+def find_keys(shared) -> Callable[[Frames], Frames]:
+    """The keys to look up for each text: its other words, and the pairs and triples that may have a value."""
+    def find(batches: Frames) -> Frames:
+        tree = received(shared)
+        for batch in slices(batches, "words", 4_000_000):
             words, sizes = numbers_of(batch["words"])
             text, place = np.repeat(np.arange(len(sizes)), sizes), places(sizes)
-            frequent = words >= 0
-            base = np.bincount(text[frequent], tree.log_p[words[frequent]], minlength=len(sizes))
-            extra = np.bincount(text[frequent], tree.backoff[words[frequent]], minlength=len(sizes))
             pairs = joined(words[:-1], words[1:])
-            second, third = np.flatnonzero(place >= 1), np.flatnonzero(place >= 2)
-            found = [(text[~frequent], words[~frequent])]
+            second, third, rare = np.flatnonzero(place >= 1), np.flatnonzero(place >= 2), np.flatnonzero(words < 0)
+            found = [(text[rare], words[rare])]
             for at, keys in ((second, pairs[second - 1]), (third, joined(pairs[third - 2], words[third]))):
                 maybe = maybe_known(tree.known, keys)
                 found.append((text[at[maybe]], keys[maybe]))
-            rows = row + np.arange(len(sizes))
-            row += len(sizes)
-            yield pd.DataFrame({
-                "row": rows, "key": rows | 1 << 62, "times": 0, "doc": batch["doc"], "n_tokens": sizes,
-                "n_known": np.bincount(text[frequent], minlength=len(sizes)), "here": base, "more": extra,
-            })
-            keys = pd.DataFrame({"row": np.concatenate([f[0] for f in found]), "key": np.concatenate([f[1] for f in found])})
-            keys = keys.groupby(["row", "key"], sort=False).size().reset_index(name="times")
-            yield pd.DataFrame({
-                "row": rows[keys["row"]], "key": keys["key"], "times": keys["times"], "doc": None, "n_tokens": 0, "n_known": 0, "here": 0.0, "more": 0.0,
-            })
+            text, keys = (np.concatenate(f) for f in zip(*found))
+            order = np.argsort(keys, kind="stable")  # sorted keys take less room in the shuffle
+            text, keys = text[order], keys[order]
+            first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1]))[:len(keys)])
+            rows = batch["row"].to_numpy()[text[first]]
+            yield pd.DataFrame({"row": rows, "key": keys[first], "times": np.diff(first, append=len(keys))})
 
-    return parts
+    return find
 
 
 def score(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> DataFrame:
     """log10 probability of every whole text: by single words (``base_score``) and by the tree (``score``).
 
-    ``docs`` holds ``key`` and ``words``, as :func:`number_words` gives them.
+    ``docs`` holds ``key``, ``words`` and ``row``, as :func:`number_words` gives them.
 
     Returns one row per input row: ``key``, ``n_tokens`` (words and the end), ``n_known`` (those seen
     in training) and the two scores. A null or empty text is an end alone. Repeated rows are scored
@@ -399,19 +432,19 @@ def score(docs: DataFrame, model: LanguageModel, key: str = "doc_id") -> DataFra
     """
     shared = share(docs.sparkSession, model.tree)
     kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(F.col(key).alias("doc"), "words")
-    parts = rows.mapInPandas(
-        score_parts(shared), f"row long, key long, times long, doc {kind}, n_tokens long, n_known long, here double, more double"
-    ).join(model.values, "key", "left")
-    # several values of one key add up; a word without any is unknown
-    unknown = F.when((F.col("key") < 0) & F.col("known").isNull(), F.lit(model.unknown)).otherwise(0.0)
-    sums = parts.groupBy("row").agg(
-        F.max("doc").alias("doc"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.col("times") * F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.sum(F.col("here") + F.col("times") * F.coalesce("base", unknown)).alias("base_score"),
-        F.sum(F.col("more") + F.col("times") * F.coalesce("extra", F.lit(0.0))).alias("extra"),
+    rows = docs.select("row", F.col(key).alias("doc"), "words")
+    texts = rows.mapInPandas(score_frequent(shared), f"row long, doc {kind}, n_tokens long, frequent long, here double, more double")
+    # several values of one key add up
+    found = docs.select("row", "words").mapInPandas(find_keys(shared), "row long, key long, times long")
+    found = found.join(model.values.hint("shuffle_hash"), "key").groupBy("row").agg(
+        *(F.sum(F.col("times") * F.col(c)).alias(c) for c in ("known", "base", "extra"))
+    )
+    known, base, extra = (F.coalesce(c, F.lit(0)) for c in ("known", "base", "extra"))
+    sums = texts.join(found, "row", "left").select(
+        F.col("doc").alias(key), "n_tokens", (F.col("frequent") + known).alias("n_known"), (F.col("here") + base).alias("seen"), (F.col("more") + extra).alias("extra")
     )
-    return sums.select(F.col("doc").alias(key), "n_tokens", "n_known", "base_score", (F.col("base_score") + F.col("extra")).alias("score"))
+    base_score = F.col("seen") + (F.col("n_tokens") - F.col("n_known")) * F.lit(model.unknown)
+    return sums.select(key, "n_tokens", "n_known", base_score.alias("base_score"), (base_score + F.col("extra")).alias("score"))
 
 
 def held_out(key: str):
