upsert_baseline: compute the merge once and replace rows in one shuffle

Symptom: settling the baseline shuffled 441 MB and read 688 MB back for 1.5 million listings and 1.3 million baseline rows.
Evidence: the plan had 26 exchanges. Targets, writes and refreshed pairs each computed the merge again, the anti-join did so once more for its keys, and every grouping of listings carried product references that only writes need.
Fix: match all pairs to their receipts in one pass, let new rows displace stored ones in one window per pair, and aggregate a listing's count apart from its references so that unused ones are pruned.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1664 -> 623 s, shuffle 4.78 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.63 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 503 -> 604 MB; at 6 GB of input CPU 7749 -> 2387 s, shuffle 29.21 -> 13.15 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 3.80 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1700 -> 843 s, shuffle 4.22 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.62 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -235,9 +235,10 @@ def confirm_pushes(spark, data_dir):
 def upsert_baseline(spark, data_dir, state_dir: str | None = None):
     """The settled baseline of the next run, written whole for that batch."""
     t = Tables(spark, data_dir)
-    p, confirmed = _confirmed(t)
+    pairs = _checked_plan(t).pairs
+    pending = settle.open_receipts(t.push_receipts, t.sync_batches)
     b = settle.next_batch_id(t.sync_batches)
-    rows = settle.upsert_baseline(p.deltas, p.targets, confirmed, t.stock_baseline, b)
+    rows = settle.upsert_baseline(pairs, pending, t.stock_baseline, b)
     return _store(spark, state_dir, "upsert_baseline").write(rows, "stock_baseline", b)
 
 

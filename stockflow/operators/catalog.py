@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from stockflow.functions import blank_sku, fold_sku, valid_sku
 from stockflow.tables import ChannelSet
 
-_LISTING_FIELDS = ["stock", "reserved", "product_ref", "variant_ref", "seq"]
+# What a write to the channel needs besides the count.
+_WRITE_FIELDS = ["reserved", "product_ref", "variant_ref"]
 
 
 def valid_listings(listings: DataFrame, channels: ChannelSet) -> DataFrame:
@@ -30,18 +31,27 @@ def resolve_duplicates(listings: DataFrame, channels: ChannelSet, count_listings
     Distinct listings have distinct seq, so a pair is repeated exactly when its smallest
     and largest seq differ; that needs one shuffle. The exact ``n_listings`` (a distinct
     count, a second shuffle) is computed only when ``count_listings`` is set.
+
+    The count is aggregated apart from the references that only writes need, so a caller
+    that uses just the count neither shuffles the references nor sorts for them.
     """
-    first = F.min_by(F.struct(*_LISTING_FIELDS), F.col("seq"))
-    aggs = [first.alias("first"), F.max("seq").alias("last_seq")]
+    aggs = [
+        F.min_by("stock", "seq").alias("first_stock"),
+        F.min_by(F.struct(*_WRITE_FIELDS), F.col("seq")).alias("first"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+    ]
     if count_listings:
         aggs.append(F.count_distinct("seq").alias("n_listings"))
     grouped = valid_listings(listings, channels).groupBy("channel", "sku").agg(*aggs)
-    repeated = F.col("first.seq") != F.col("last_seq")
+    repeated = F.col("first_seq") != F.col("last_seq")
     ambiguous = repeated & ~channels.policy_is_first()
     extra = ["n_listings"] if count_listings else []
     return grouped.select(
         "channel", "sku", *extra, ambiguous.alias("ambiguous"),
-        *[F.when(~ambiguous, F.col(f"first.{c}")).alias(c) for c in _LISTING_FIELDS],
+        F.when(~ambiguous, F.col("first_stock")).alias("stock"),
+        *[F.when(~ambiguous, F.col(f"first.{c}")).alias(c) for c in _WRITE_FIELDS],
+        F.when(~ambiguous, F.col("first_seq")).alias("seq"),
     )
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.operators.reconcile import TARGETS_CTE
@@ -62,8 +62,12 @@ def receipts_landed_at(receipts: DataFrame, batches: DataFrame) -> dt.datetime |
     return pending.agg(F.max("received_at").alias("t")).first()["t"]
 
 
-def confirm_pushes(pushes: DataFrame, pending: DataFrame) -> DataFrame:
-    """Assign each planned write its outcome from its receipt and read-back."""
+def confirm_pushes(pushes: DataFrame, pending: DataFrame, *carried: str) -> DataFrame:
+    """Assign each planned write its outcome from its receipt and read-back.
+
+    Pairs given along that need no write get none. ``carried`` names further columns of
+    ``pushes`` to keep.
+    """
     r = pending.withColumn("has_receipt", F.lit(True))
     j = pushes.join(r, ["channel", "sku"], "left")
     unknown = (
@@ -78,12 +82,14 @@ def confirm_pushes(pushes: DataFrame, pending: DataFrame) -> DataFrame:
         .when(F.col("error_code") == "0", "applied")
         .otherwise("rejected")
     )
+    outcome = F.when(F.col("observed_stock") != F.col("target"), outcome)
     known = outcome != "unknown"
     return j.select(
         "channel", "sku", "observed_stock", "target", outcome.alias("outcome"),
         F.when(known, F.col("error_code")).alias("error_code"),
         F.when(known, F.col("error_text")).alias("error_text"),
         F.when(known, F.col("readback_stock")).alias("readback_stock"),
+        *carried,
     )
 
 
@@ -123,25 +129,27 @@ def flag_unreliable(in_sync: Column, outcome: Column, was_flagged: Column) -> Co
     )
 
 
-def upsert_baseline(
-    deltas: DataFrame,
-    target_frame: DataFrame,
-    confirmed: DataFrame,
-    baseline: DataFrame,
-    batch_id: int,
-) -> DataFrame:
-    """New baseline after a run: pairs of SKUs with a target replace their rows, the rest stay."""
-    return settle_baseline(deltas.join(target_frame.select("sku", "target"), "sku"), confirmed, baseline, batch_id)
+def upsert_baseline(pairs: DataFrame, pending: DataFrame, baseline: DataFrame, batch_id: int) -> DataFrame:
+    """New baseline after a run: pairs of SKUs with a target replace their rows, the rest stay.
+
+    ``pairs`` carry their SKU's target. All are matched to the receipts at once, written or
+    not: picking the writes first would compute the merge behind the pairs twice.
+    """
+    confirmed = confirm_pushes(pairs, pending, "ambiguous", "was_flagged")
+    return settle_baseline(confirmed, None, baseline, batch_id)
 
 
-def settle_baseline(pairs: DataFrame, confirmed: DataFrame, baseline: DataFrame, batch_id: int) -> DataFrame:
+def settle_baseline(
+    pairs: DataFrame, confirmed: DataFrame | None, baseline: DataFrame, batch_id: int
+) -> DataFrame:
     """New baseline from pairs that carry their SKU's target (null: the pair is not refreshed).
 
+    ``confirmed`` holds the outcomes of the writes, or is None when the pairs carry them.
     Ambiguous pairs are not refreshed either; other baseline rows stay, exact repeats once.
     """
-    refreshed = pairs.where(~F.col("ambiguous") & F.col("target").isNotNull())
-    out = confirmed.select("channel", "sku", "outcome")
-    j = refreshed.join(out, ["channel", "sku"], "left")
+    j = pairs.where(~F.col("ambiguous") & F.col("target").isNotNull())
+    if confirmed is not None:
+        j = j.join(confirmed.select("channel", "sku", "outcome"), ["channel", "sku"], "left")
     obs, tgt, o = F.col("observed_stock"), F.col("target"), F.col("outcome")
     in_sync = obs == tgt
     stock = F.when(in_sync, obs).when(o.isin("applied", "unconfirmed"), tgt).otherwise(obs)
@@ -150,12 +158,24 @@ def settle_baseline(pairs: DataFrame, confirmed: DataFrame, baseline: DataFrame,
         "channel", "sku", stock.cast("long").alias("stock"),
         F.lit(batch_id).cast("long").alias("batch_id"), flag.alias("unreliable"),
     )
-    kept = (
-        baseline.select("channel", "sku", "stock", "batch_id", "unreliable")
-        .distinct()
-        .join(refreshed.select("channel", "sku"), ["channel", "sku"], "left_anti")
-    )
-    return new_rows.unionByName(kept)
+    return replace_pairs(baseline.select(*new_rows.columns), new_rows)
+
+
+def replace_pairs(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """``new_rows`` and the stored rows of all other pairs, exact repeats once.
+
+    New and stored rows meet in one shuffle by pair, new ones first, which displace stored
+    ones. An anti-join would compute ``new_rows`` a second time for its keys.
+    """
+    rows = stored.withColumn("is_new", F.lit(False)).unionByName(new_rows.withColumn("is_new", F.lit(True)))
+    of_pair = Window.partitionBy("channel", "sku").orderBy(F.desc("is_new"), "stock", "batch_id", "unreliable")
+    ranked = rows.withColumns({
+        "refreshed": F.first("is_new").over(of_pair),
+        "place": F.row_number().over(of_pair),
+        "rank": F.rank().over(of_pair),  # equal rows share the place of the first of them
+    })
+    kept = (F.col("is_new") == F.col("refreshed")) & (F.col("place") == F.col("rank"))
+    return ranked.where(kept).select(*stored.columns)
 
 
 def upsert_master(master: DataFrame, target_frame: DataFrame, batch_id: int) -> DataFrame:

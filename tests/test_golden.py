@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from stockflow import jobs
 from stockflow.operators.reconcile import Plan
+from stockflow.plans.state import StateStore
 from stockflow.tables import Tables
 from tests.builders import T0, page, write_tables
 
@@ -125,6 +126,30 @@ def test_settle_outcomes(spark):
     assert "read-back" in logged["ok-readback-differs"].error_text
 
 
+def test_settling_keeps_the_rows_of_other_pairs(spark):
+    listings = [("OPENCART", "A", 5, None, None, None, 1), ("OPENCART", "A", 5, None, None, None, 1)]
+    new = [("OPENCART", "A", 5, 2, True)]
+    replaced = [("OPENCART", "A", 4, 1, False), ("OPENCART", "A", 5, 1, True)]  # conflicting counts
+    kept = [
+        ("OPENCART", "a", 5, 1, False),  # another SKU: text is exact
+        ("LAZADA", "A", 7, 1, False), ("LAZADA", "A", 8, 1, False),  # not listed, conflicting
+        ("OPENCART", None, 3, 1, False), (None, "A", 3, 1, False), (None, None, None, None, None),
+    ]
+    d = write_tables(
+        spark, channel_listings=listings, stock_master=[("A", 5, 1)], sync_batches=[(1, T0, "test")],
+        stock_baseline=replaced + kept + kept,
+    )
+    assert Counter(tuple(r) for r in jobs.upsert_baseline(spark, d).collect()) == Counter(new + kept)
+
+
+def test_settling_reads_the_catalogue_once_without_the_references_of_writes(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(StateStore, "write", lambda _self, rows, *_a, **_k: written.append(rows))
+    jobs.upsert_baseline(spark, write_tables(spark, channel_listings=[("OPENCART", "A", 5, None, None, None, 1)]))
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("seq:bigint") == 1 and "product_ref" not in plan
+
+
 REPORT_CASES = {
     "all-equal": (["O5", "L5", "S5"], False, False, False),
     "one-differs": (["O5", "L4", "S5"], True, True, False),
