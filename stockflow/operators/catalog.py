sku_variants: carry each code's channels along instead of joining them back

Symptom: finding code variants among 1.5 million listings shuffled 166 MB, and read the listings twice.
Evidence: the plan had 6 exchanges: two for distinct values, two for a join of codes back to their pairs, and two for distinct counts over doubled rows. The filter on the folded form was moved below the grouping, so Python folded every listing.
Fix: group by SKU with the set of its channels, fold each distinct SKU once, then group by the folded form. The filter on blank codes stays above the groupings.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 928 -> 461 s, shuffle 1.81 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 268 -> 0 MB; at 6 GB of input CPU 4090 -> 1411 s, shuffle 11.10 -> 2.73 GB, spill 3.96 -> 0.00 GB, read 1.32 -> 0.67 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 403 -> 0 MB; with hot keys, at 1 GB of input CPU 743 -> 413 s, shuffle 1.62 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.10 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 235 -> 0 MB.

@@ -177,19 +177,24 @@ def sku_variants(listings: DataFrame) -> DataFrame:
     """Codes that differ only in case, surrounding space or Unicode form.
 
     Folding runs once per distinct raw SKU, so the Python step sees the code list,
-    not the listings.
+    not the listings. Each code carries its few channels, so nothing is joined back.
     """
-    pairs = listings.where(valid_sku(F.col("sku"))).select("sku", "channel").distinct()
-    folded = (
-        pairs.select("sku").distinct().select("sku", fold_sku(F.col("sku")).alias("folded"))
+    codes = (
+        listings.where(valid_sku(F.col("sku")))
+        .groupBy("sku")
+        .agg(F.collect_set("channel").alias("channels"))
+        .withColumn("folded", fold_sku(F.col("sku")))
+    )
+    listed = codes.select("folded", "sku", F.explode_outer("channels").alias("channel"))
+    out = listed.groupBy("folded").agg(
+        F.array_sort(F.collect_set("sku")).alias("variants"), F.collect_set("channel").alias("channels")
     )
-    joined = pairs.join(folded, "sku").where(F.col("folded") != "")
-    out = joined.groupBy("folded").agg(
-        F.count_distinct("sku").alias("n_variants"),
-        F.array_sort(F.collect_set("sku")).alias("variants"),
-        F.count_distinct("channel").alias("n_channels"),
+    # blank codes have no variants; a filter on ``folded`` alone would move down and fold every listing
+    n_variants = F.when(F.col("folded") != "", F.size("variants"))
+    return out.where(n_variants >= 2).select(
+        "folded", F.size("variants").cast("long").alias("n_variants"), "variants",
+        F.size("channels").cast("long").alias("n_channels"),
     )
-    return out.where(F.col("n_variants") >= 2)
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) -------------

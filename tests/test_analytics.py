@@ -128,6 +128,20 @@ def test_sku_variants_match_python_folding(spark, data_dir):
     assert got == want
 
 
+def test_sku_variants_shuffle_codes_once_by_sku_and_once_by_folded_form(spark):
+    codes = [
+        ("LAZADA", "ab"), ("LAZADA", "ab"), ("SHOPEE", "AB"), ("LAZADA", " Ab"),  # one product on two channels
+        (None, "x"), ("LAZADA", "X"),  # a listing without a channel still counts as a variant
+        ("LAZADA", " "), ("LAZADA", "\t"), ("LAZADA", ""), ("LAZADA", None), ("LAZADA", "alone"),
+    ]
+    listings = [(channel, sku, 1, None, None, None, i) for i, (channel, sku) in enumerate(codes)]
+    got = jobs.sku_variants(spark, write_tables(spark, channel_listings=listings))
+    assert sorted(tuple(r) for r in got.collect()) == [("ab", 3, [" Ab", "AB", "ab"], 2), ("x", 2, ["X", "x"], 1)]
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Expand" not in plan
+    assert plan.count("ArrowEvalPython") == 1  # after the grouping by SKU, not on every listing
+
+
 # ---- forecasting ----------------------------------------------------------------------
 
 def demand_rates(con, alpha):
