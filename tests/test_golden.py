@@ -150,6 +150,12 @@ def test_settling_reads_the_catalogue_once_without_the_references_of_writes(spar
     assert plan.count("seq:bigint") == 1 and "product_ref" not in plan
 
 
+def test_confirming_writes_reads_the_catalogue_once(spark):
+    d = write_tables(spark, channel_listings=[("OPENCART", "A", 5, None, None, None, 1)])
+    plan = jobs.confirm_pushes(spark, d)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("seq:bigint") == 1
+
+
 REPORT_CASES = {
     "all-equal": (["O5", "L5", "S5"], False, False, False),
     "one-differs": (["O5", "L4", "S5"], True, True, False),
